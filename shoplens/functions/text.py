@@ -24,10 +24,11 @@ MISSING_TOKENS = [
     "#N/A N/A", "#NA", "<NA>", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-# An optional sign, digits, and an optional fraction of digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# An optional sign, digits, and an optional fraction of digits (\z: a
+# trailing line break does not count as the end).
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An optional sign followed by digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -76,7 +76,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, (list, tuple)):
@@ -87,7 +87,15 @@ def norm(v):
 
 
 def sort_key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of(df) -> list[tuple]:
@@ -105,7 +113,7 @@ def assert_same_rows(df, folder: str, sql: str, ordered: bool = False):
     if not ordered:
         got, want = sorted(got, key=sort_key), sorted(want, key=sort_key)
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert same_value(g, w), f"{g} != {w}"
 
 
 def schema_of(df) -> list[tuple[str, str]]:
