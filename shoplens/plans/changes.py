@@ -118,14 +118,29 @@ FROM shop_products
 # ------------------------------------------------------------ rules of an order send
 
 
-class _Sends:
-    """The incoming sends of one data folder, with the stored keys they are
-    checked against."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF):
-        self.orders = incoming_orders_filled(spark, data_dir, as_of)
-        self.lines = incoming_lines_filled(spark, data_dir)
-        self.adjustments = read_table(spark, data_dir, "stock_adjustments")
+class OrderSends:
+    """Incoming sends with the stored keys they are checked against.
+
+    ``orders_in`` (defaults filled), ``lines_in`` (defaults filled) and
+    ``adjustments`` are the sends; ``customers``, ``orders``, ``items`` and
+    ``products`` are the stored tables.  ``stock_delta`` (product_id, delta)
+    adds changes already applied on top of the stored stock.
+    """
+
+    def __init__(
+        self,
+        orders_in: DataFrame,
+        lines_in: DataFrame,
+        adjustments: DataFrame,
+        customers: DataFrame,
+        orders: DataFrame,
+        items: DataFrame,
+        products: DataFrame,
+        stock_delta: DataFrame | None = None,
+    ):
+        self.orders = orders_in
+        self.lines = lines_in
+        self.adjustments = adjustments
         self.keys = (
             self.orders.select(*SEND)
             .unionByName(self.lines.select(*SEND))
@@ -133,14 +148,30 @@ class _Sends:
             .distinct()
         )
         self.send_orders = self.keys.join(self.orders, SEND, "left")
-        self.stored_customers = read_table(spark, data_dir, "shop_customers").select("customer_id").distinct()
-        self.stored_orders = read_table(spark, data_dir, "shop_orders").select("order_id").distinct()
-        self.stored_items = read_table(spark, data_dir, "shop_order_items").select("item_id").distinct()
-        products = read_table(spark, data_dir, "shop_products")
+        self.stored_customers = customers.select("customer_id").distinct()
+        self.stored_orders = orders.select("order_id").distinct()
+        self.stored_items = items.select("item_id").distinct()
         self.stored_products = products.select("product_id").distinct()
         stock_values = products.select("product_id", "stock_qty").distinct()
-        self.stock = stock_values.groupBy("product_id").agg(
-            (F.count(F.lit(1)) > 1).alias("disagree"), F.max("stock_qty").alias("stock")
+        stock = stock_values.groupBy("product_id").agg(
+            (F.count(F.lit(1)) > 1).alias("disagree"), F.max("stock_qty").cast("bigint").alias("stock")
+        )
+        if stock_delta is not None:
+            stock = stock.join(stock_delta, "product_id", "left").select(
+                "product_id", "disagree", (F.col("stock") + F.coalesce(F.col("delta"), F.lit(0))).alias("stock")
+            )
+        self.stock = stock
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str, as_of=AS_OF) -> OrderSends:
+        return cls(
+            incoming_orders_filled(spark, data_dir, as_of),
+            incoming_lines_filled(spark, data_dir),
+            read_table(spark, data_dir, "stock_adjustments"),
+            read_table(spark, data_dir, "shop_customers"),
+            read_table(spark, data_dir, "shop_orders"),
+            read_table(spark, data_dir, "shop_order_items"),
+            read_table(spark, data_dir, "shop_products"),
         )
 
     def order_failures(self, with_stored_order_key: bool = True) -> DataFrame:
@@ -202,7 +233,7 @@ class _Sends:
 def incoming_order_checks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """For each send, checked alone against the stored tables: the sorted
     names of the rules it breaks (empty when it would apply)."""
-    sends = _Sends(spark, data_dir, as_of)
+    sends = OrderSends.from_folder(spark, data_dir, as_of)
     failures = (
         sends.order_failures()
         .unionByName(sends.line_failures())
@@ -266,7 +297,7 @@ def _commit(spark: SparkSession, out_dir: str) -> None:
     spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(f"{out_dir}/_committed")
 
 
-def decide_order_sends(spark: SparkSession, sends: _Sends, work_dir: str) -> DataFrame:
+def decide_order_sends(spark: SparkSession, sends: OrderSends, work_dir: str) -> DataFrame:
     """(send, seq, applied) for every send, in (received_at, batch_id) order."""
     static = (
         sends.order_failures(with_stored_order_key=True)
@@ -301,7 +332,7 @@ def apply_order_sends(
     then a commit marker.  Returns the outcomes.
     """
     if not _committed(spark, out_dir):
-        sends = _Sends(spark, data_dir, as_of)
+        sends = OrderSends.from_folder(spark, data_dir, as_of)
         decided = decide_order_sends(spark, sends, f"{out_dir}/rounds")
         outcomes = decided.join(sends.n_lines(), SEND, "left").select(
             *SEND, "applied", F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("n_lines")

@@ -121,7 +121,7 @@ def test_order_sends_match_sequential_replay(spark, folder, tmp_path):
 def test_resume_from_stored_rounds(spark, tmp_path):
     d = data_dir("sf0.001")
     out = str(tmp_path / "apply")
-    sends = P._Sends(spark, d)
+    sends = P.OrderSends.from_folder(spark, d)
     first = P.decide_order_sends(spark, sends, f"{out}/rounds")
     # Stopping after the rounds and starting again finds them and agrees.
     resumed = P.order_change_batches_apply(spark, d, out_dir=out)

@@ -85,3 +85,25 @@ def test_clustered_write_prunes(spark, tmp_path):
     assert "GreaterThanOrEqual(order_date" in plan
     # Every stored row, NULL status included, is in the written folder.
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{d}/shop_orders.parquet").count()
+
+
+def test_stream_apply_matches_batch_apply(spark, tmp_path):
+    from shoplens.plans import changes as C
+    from shoplens.streaming import orders as O
+
+    d = data_dir("odd")
+    batch = C.order_change_batches_apply(spark, d, out_dir=str(tmp_path / "batch"))
+    out = str(tmp_path / "stream")
+    streamed = O.order_change_stream_apply(spark, d, out_dir=out)
+    assert schema_of(streamed) == [("batch_id", "bigint"), ("received_at", "timestamp_ntz"), ("applied", "boolean"),
+                                   ("n_lines", "bigint"), ("epoch", "int")]
+    # All sends arrive in one micro-batch here, so the stream decides like the batch job.
+    headers = spark.read.parquet(f"{d}/incoming_orders.parquet").select("batch_id", "received_at")
+    want = sorted(rows_of(batch.join(headers, ["batch_id", "received_at"], "left_semi")))
+    assert sorted(r[:4] for r in rows_of(streamed)) == want
+    # A restart finds nothing new and changes nothing.
+    again = O.order_change_stream_apply(spark, d, out_dir=out)
+    assert sorted(rows_of(again)) == sorted(rows_of(streamed))
+    tables = O.current_tables(spark, d, out)
+    applied = sum(1 for r in want if r[2])
+    assert tables["orders"].count() == spark.read.parquet(f"{d}/shop_orders.parquet").count() + applied
