@@ -190,11 +190,22 @@ def decide_in_order(
             break
         states, start = stored, start + 1
     if states is None:
+        # Pin the inputs of the rounds once, so every round (and a resumed
+        # run) reads the same small files instead of re-deriving them.
+        for i, (claims, _) in enumerate(key_claims):
+            claims.write.mode("overwrite").parquet(f"{work_dir}/claims={i}")
+        if stock_changes is not None:
+            stock_changes.write.mode("overwrite").parquet(f"{work_dir}/stock_changes")
+            stock.write.mode("overwrite").parquet(f"{work_dir}/stock")
         initial = units.select(
             *unit, "seq", F.when(F.col("ok"), F.lit(OPEN)).otherwise(F.lit(FAILED)).alias("state")
         )
         initial.write.mode("overwrite").parquet(f"{work_dir}/round=00000")
         states, start = spark.read.parquet(f"{work_dir}/round=00000"), 1
+    key_claims = [(spark.read.parquet(f"{work_dir}/claims={i}"), key) for i, (_, key) in enumerate(key_claims)]
+    if stock_changes is not None:
+        stock_changes = spark.read.parquet(f"{work_dir}/stock_changes")
+        stock = spark.read.parquet(f"{work_dir}/stock")
 
     for r in range(start, max_rounds):
         if states.where(F.col("state") == OPEN).isEmpty():

@@ -25,6 +25,7 @@ from shoplens.functions.text import (
     parse_decimal_text,
     strip_whitespace,
 )
+from shoplens.sources.tables import literal_rows
 
 
 def profile_shape(df: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def profile_shape(df: DataFrame) -> DataFrame:
 def profile_schema(df: DataFrame) -> DataFrame:
     """One row per column: 1-based position, name and Spark type name."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
+    return literal_rows(df.sparkSession, "position int, column_name string, data_type string", rows)
 
 
 def missing_flag(field: T.StructField) -> F.Column:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import with_fold_key
+from shoplens.sources.tables import literal_rows
 
 VIOLATION_COLUMNS = ["table_name", "key_value", "column_name", "n_rows"]
 
@@ -52,9 +53,7 @@ def _per_column_flags(df: DataFrame, table: str, key: str, flags: Mapping[str, C
 
 
 def empty_report(spark) -> DataFrame:
-    return spark.createDataFrame(
-        [], "table_name string, key_value bigint, column_name string, n_rows bigint"
-    )
+    return literal_rows(spark, "table_name string, key_value bigint, column_name string, n_rows bigint", [])
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

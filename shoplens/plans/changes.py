@@ -28,12 +28,10 @@ from shoplens.functions.pricing import as_date
 from shoplens.functions.text import with_fold_key
 from shoplens.operators import changes as X
 from shoplens.sources import schemas as S
-from shoplens.sources.tables import fresh_dir, read_table, run_dir
+from shoplens.sources.tables import fresh_dir, literal_rows, read_table, run_dir
 
 AS_OF = dt.date(2026, 4, 1)
 SEND = ["batch_id", "received_at"]
-ORDER_RULES = ["order_key", "customer", "status", "total"]
-LINE_RULES = ["item_key", "line_order", "product", "quantity", "price", "discount"]
 
 
 # ------------------------------------------------------------ defaults and plain changes
@@ -118,6 +116,12 @@ FROM shop_products
 # ------------------------------------------------------------ rules of an order send
 
 
+def _stored_among(stored: DataFrame, key: str, sent: DataFrame) -> DataFrame:
+    """Distinct values of ``stored.key`` that also occur in ``sent.key``."""
+    wanted = sent.select(key).where(F.col(key).isNotNull()).distinct()
+    return stored.select(key).join(wanted, key, "left_semi").distinct()
+
+
 class OrderSends:
     """Incoming sends with the stored keys they are checked against.
 
@@ -148,11 +152,17 @@ class OrderSends:
             .distinct()
         )
         self.send_orders = self.keys.join(self.orders, SEND, "left")
-        self.stored_customers = customers.select("customer_id").distinct()
-        self.stored_orders = orders.select("order_id").distinct()
-        self.stored_items = items.select("item_id").distinct()
-        self.stored_products = products.select("product_id").distinct()
-        stock_values = products.select("product_id", "stock_qty").distinct()
+        # Stored keys are narrowed to those the sends mention before any
+        # de-duplication: a semi-join against the (small) set of sent keys,
+        # which adaptive execution broadcasts when its runtime size allows,
+        # so the large stored tables are scanned and filtered, not shuffled.
+        self.stored_customers = _stored_among(customers, "customer_id", self.orders)
+        self.stored_orders = _stored_among(orders, "order_id", self.orders)
+        self.stored_items = _stored_among(items, "item_id", self.lines)
+        sent_products = self.lines.select("product_id").unionByName(self.adjustments.select("product_id"))
+        touched = products.join(sent_products.distinct(), "product_id", "left_semi")
+        self.stored_products = touched.select("product_id").distinct()
+        stock_values = touched.select("product_id", "stock_qty").distinct()
         stock = stock_values.groupBy("product_id").agg(
             (F.count(F.lit(1)) > 1).alias("disagree"), F.max("stock_qty").cast("bigint").alias("stock")
         )
@@ -294,7 +304,7 @@ def _committed(spark: SparkSession, out_dir: str) -> bool:
 
 
 def _commit(spark: SparkSession, out_dir: str) -> None:
-    spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(f"{out_dir}/_committed")
+    literal_rows(spark, "committed boolean", [(True,)]).write.mode("overwrite").parquet(f"{out_dir}/_committed")
 
 
 def decide_order_sends(spark: SparkSession, sends: OrderSends, work_dir: str) -> DataFrame:

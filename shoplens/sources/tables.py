@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.sources.schemas import SCHEMAS
 
@@ -94,3 +95,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if single_file:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
+
+
+def literal_rows(spark: SparkSession, schema: str | T.StructType, rows: list[tuple]) -> DataFrame:
+    """A small frame of literal rows, built on the JVM (no Python worker)."""
+    struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    if not rows:
+        return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    values = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*values)))

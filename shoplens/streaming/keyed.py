@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shoplens.sources.tables import literal_rows
+
 
 def run_keyed_aggregate(
     stream: DataFrame,
@@ -62,7 +64,7 @@ def latest_per_key(spark: SparkSession, sink_dir: str, keys: Sequence[str], sche
     except AnalysisException:
         if schema is None:
             raise
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, schema, [])
     values = [c for c in changes.columns if c not in set(keys) | {"epoch"}]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

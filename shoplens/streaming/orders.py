@@ -31,7 +31,7 @@ from shoplens.plans.changes import (
     incoming_lines_filled,
 )
 from shoplens.sources import schemas as S
-from shoplens.sources.tables import read_table, run_dir, stream_table
+from shoplens.sources.tables import literal_rows, read_table, run_dir, stream_table
 
 
 def _epochs_before(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFrame:
@@ -39,7 +39,7 @@ def _epochs_before(spark: SparkSession, path: str, epoch: int, schema: str) -> D
         df = spark.read.parquet(path)
         _ = df.schema
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, schema, [])
     return df.where(F.col("epoch") < epoch).drop("epoch")
 
 
@@ -136,7 +136,7 @@ def order_change_stream_apply(
         outcomes = spark.read.parquet(f"{base}/outcomes")
         _ = outcomes.schema
     except AnalysisException:
-        return spark.createDataFrame(
-            [], "batch_id bigint, received_at timestamp_ntz, applied boolean, n_lines bigint, epoch int"
+        return literal_rows(
+            spark, "batch_id bigint, received_at timestamp_ntz, applied boolean, n_lines bigint, epoch int", []
         )
     return outcomes.select(*SEND, "applied", "n_lines", "epoch")
