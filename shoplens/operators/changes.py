@@ -34,6 +34,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shoplens.functions.text import with_fold_key
+from shoplens.operators import quality as Q
+from shoplens.sources import schemas as S
+
 OPEN, APPLIED, FAILED = 0, 1, 2
 FAIL, WAIT, PASS = 0, 1, 2
 
@@ -232,3 +236,109 @@ def decide_in_order(
     else:
         raise RuntimeError("batches left undecided after the round limit")
     return states.select(*unit, "seq", (F.col("state") == APPLIED).alias("applied"))
+
+
+# ------------------------------------------------------------ single checked batches
+
+
+def batch_violations(tables: Mapping[str, DataFrame], name: str, rows: DataFrame) -> DataFrame:
+    """Every declared rule a batch of new rows for table ``name`` would break.
+
+    ``tables`` maps stored table names (``shop_customers``, ...) to frames.
+    Keys are checked inside the batch and against stored keys (the stored
+    side narrowed by a semi-join on the batch's keys first); references
+    against the parent tables; emails (customers) against stored emails and
+    each other, ignoring case and accents.  Returns (rule, table_name,
+    key_value, column_name, n_rows); empty means the batch may be inserted.
+    """
+    key = S.PRIMARY_KEYS[name]
+    stored = tables[name]
+    parts = []
+
+    def tag(rule: str, df: DataFrame) -> None:
+        parts.append(df.select(F.lit(rule).alias("rule"), *Q.VIOLATION_COLUMNS))
+
+    tag("primary_key", Q.check_primary_key(rows, name, key))
+    taken = rows.join(stored.select(key).join(rows.select(key), key, "left_semi").distinct(), key, "left_semi")
+    tag("primary_key", Q.count_report(taken, name, key, key))
+    tag("required", Q.check_not_null(rows, name, key, S.REQUIRED.get(name, [])))
+    tag("range", Q.check_range(rows, name, key, S.RANGES.get(name, [])))
+    tag("length", Q.check_types(rows, name, key, S.SCHEMAS[name], S.WIDTHS.get(name, {})))
+    if name == "shop_orders":
+        tag("status_domain", Q.check_domain(rows, name, key, "status", S.ORDER_STATUSES))
+    for child, column, parent, parent_key in S.REFERENCES:
+        if child == name:
+            tag("foreign_key", Q.check_foreign_key(rows, name, key, column, tables[parent], parent_key))
+    if name == "shop_customers":
+        new = with_fold_key(rows.where(F.col("email").isNotNull()).select(key, "email"), "email", "_k")
+        old = with_fold_key(stored.where(F.col("email").isNotNull()).select("email"), "email", "_k")
+        old_keys = old.select("_k").join(new.select("_k"), "_k", "left_semi").distinct()
+        in_batch = new.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_k")
+        clash = new.join(old_keys.unionByName(in_batch).distinct(), "_k", "left_semi")
+        tag("unique_email", Q.count_report(clash, name, key, "email"))
+    return Q.union_all(parts)
+
+
+def checked_insert(
+    tables: Mapping[str, DataFrame], name: str, rows: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Append ``rows`` to table ``name`` only if no row breaks a rule.
+
+    Omitted columns take their declared defaults first.  Returns the new
+    table (or the unchanged one) and the violations; one action decides.
+    Pass a materialised ``rows`` so the validated rows are the rows written.
+    """
+    stored = tables[name]
+    filled = Q.apply_defaults(rows, S.DEFAULTS.get(name, {}))
+    filled = filled.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields])
+    violations = batch_violations(tables, name, filled)
+    if violations.isEmpty():
+        return append_rows(stored, filled), violations
+    return stored, violations
+
+
+def apply_change_batch(
+    tables: Mapping[str, DataFrame],
+    order_rows: DataFrame,
+    item_rows: DataFrame,
+    stock_changes: DataFrame,
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """One shop transaction, all or nothing: insert orders and their lines
+    and change stock (``stock_changes``: product_id, qty_change).
+
+    Lines are checked against the candidate orders (stored plus the new
+    ones); changed stock must stay at least 0.  Returns the new tables when
+    nothing is violated, otherwise the original tables, plus the violations.
+    """
+    def filled(name: str, rows: DataFrame) -> DataFrame:
+        rows = Q.apply_defaults(rows, S.DEFAULTS.get(name, {}))
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in tables[name].schema.fields])
+
+    orders_new = filled("shop_orders", order_rows)
+    items_new = filled("shop_order_items", item_rows)
+    candidate = dict(tables)
+    candidate["shop_orders"] = append_rows(tables["shop_orders"], orders_new)
+    delta = stock_changes.groupBy("product_id").agg(F.sum("qty_change").alias("_delta"))
+    changed = tables["shop_products"].join(delta, "product_id", "left_semi")
+    products = tables["shop_products"].join(delta, "product_id", "left")
+    products = update_where(
+        products, F.col("_delta").isNotNull(), {"stock_qty": F.col("stock_qty") + F.col("_delta")}
+    ).select(*tables["shop_products"].columns)
+    changed_after = products.join(changed.select("product_id"), "product_id", "left_semi")
+    stock_rule = [r for r in S.RANGES["shop_products"] if r[0] == "stock_qty"]
+    violations = Q.union_all(
+        [
+            batch_violations(tables, "shop_orders", orders_new),
+            batch_violations(candidate, "shop_order_items", items_new),
+            Q.check_range(changed_after, "shop_products", "product_id", stock_rule).select(
+                F.lit("range").alias("rule"), *Q.VIOLATION_COLUMNS
+            ),
+        ]
+    )
+    if not violations.isEmpty():
+        return dict(tables), violations
+    out = dict(tables)
+    out["shop_orders"] = candidate["shop_orders"]
+    out["shop_order_items"] = append_rows(tables["shop_order_items"], items_new)
+    out["shop_products"] = products
+    return out, violations

@@ -168,3 +168,17 @@ def near_duplicate_groups(df: DataFrame, order_key: str) -> DataFrame:
 def parse_price(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """Text price to double (plain decimal after trimming spaces, else NULL)."""
     return df.withColumn(name or column, parse_decimal_text(column))
+
+
+def clean_pipeline(
+    df: DataFrame, price: str, order_key: str, deduplicate: bool = True, quantity: str = "quantity"
+) -> DataFrame:
+    """Drop rows with a missing value, optionally keep one row per group of
+    repeats (lowest ``order_key``), read ``price`` as a number (rows whose
+    price is not a plain decimal are dropped as missing), set ``quantity``
+    to 1 and derive ``total_amount`` = price * quantity."""
+    kept = drop_missing(df)
+    if deduplicate:
+        kept = drop_duplicates(kept, order_key)
+    priced = parse_price(kept, price).where(F.col(price).isNotNull())
+    return derived_amount(constant_column(priced, quantity, 1, "int"), price, quantity)

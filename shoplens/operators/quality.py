@@ -26,7 +26,7 @@ from shoplens.sources.tables import literal_rows
 VIOLATION_COLUMNS = ["table_name", "key_value", "column_name", "n_rows"]
 
 
-def _report(df: DataFrame, table: str, key: str, column: Column | str) -> DataFrame:
+def count_report(df: DataFrame, table: str, key: str, column: Column | str) -> DataFrame:
     """Count rows per (key value, column name) in the shared report shape."""
     column = F.lit(column) if isinstance(column, str) else column
     return (
@@ -49,7 +49,7 @@ def _per_column_flags(df: DataFrame, table: str, key: str, flags: Mapping[str, C
         F.array(*[F.when(cond, F.lit(name)) for name, cond in flags.items()]), lambda x: x.isNotNull()
     )
     exploded = df.where(any_failed).select(key, F.explode(failed).alias("_column"))
-    return _report(exploded, table, key, F.col("_column"))
+    return count_report(exploded, table, key, F.col("_column"))
 
 
 def empty_report(spark) -> DataFrame:
@@ -149,7 +149,7 @@ def check_range(df: DataFrame, table: str, key: str, rules: Sequence[tuple]) ->
 def check_domain(df: DataFrame, table: str, key: str, column: str, allowed: Sequence[str]) -> DataFrame:
     """Rows whose ``column`` is present and not one of ``allowed`` (byte for byte)."""
     bad = df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(allowed)))
-    return _report(bad, table, key, column)
+    return count_report(bad, table, key, column)
 
 
 def check_width(df: DataFrame, table: str, key: str, widths: Mapping[str, int]) -> DataFrame:
@@ -159,6 +159,24 @@ def check_width(df: DataFrame, table: str, key: str, widths: Mapping[str, int])
     )
 
 
+def check_types(df: DataFrame, table: str, key: str, schema, widths: Mapping[str, int] | None = None) -> DataFrame:
+    """Values that do not fit their declared type or width.
+
+    ``schema`` is a StructType (or list of fields): a present value violates
+    when ``try_cast`` to the declared type gives NULL (wrong format, or too
+    many integer digits for a decimal); ``widths`` adds character limits.
+    """
+    flags = {}
+    for field in schema.fields if hasattr(schema, "fields") else schema:
+        if field.name in df.columns and field.dataType != df.schema[field.name].dataType:
+            c = F.col(field.name)
+            flags[field.name] = c.isNotNull() & c.try_cast(field.dataType).isNull()
+    for column, n in (widths or {}).items():
+        over = F.coalesce(F.char_length(column) > F.lit(n), F.lit(False))
+        flags[column] = (flags[column] | over) if column in flags else over
+    return _per_column_flags(df, table, key, flags)
+
+
 def check_foreign_key(
     child: DataFrame, table: str, key: str, column: str, parent: DataFrame, parent_key: str
 ) -> DataFrame:
@@ -166,7 +184,7 @@ def check_foreign_key(
     refs = child.select(key, column).where(F.col(column).isNotNull())
     parents = parent.select(F.col(parent_key).alias(column))
     orphans = refs.join(parents, column, "left_anti")
-    return _report(orphans, table, key, column)
+    return count_report(orphans, table, key, column)
 
 
 def apply_defaults(df: DataFrame, defaults: Mapping[str, object], omitted_is_null: bool = False) -> DataFrame:

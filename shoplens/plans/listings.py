@@ -44,16 +44,12 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
-def clean_listings(df: DataFrame) -> DataFrame:
+def clean_listings(df: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Drop lines with a missing field or an unreadable final price, keep the
     lowest line of each group of byte-equal lines, add quantity 1 and
     total_amount = final_price * quantity."""
-    kept = C.drop_duplicates(C.drop_missing(df), ORDER_KEY)
-    priced = kept.withColumn("final_price", parse_decimal_text("final_price")).where(
-        F.col("final_price").isNotNull()
-    )
-    with_quantity = C.constant_column(priced, "quantity", 1, "int")
-    return C.derived_amount(with_quantity, "final_price", "quantity").select(*CLEAN_SCHEMA.fieldNames())
+    cleaned = C.clean_pipeline(df, "final_price", ORDER_KEY, deduplicate=deduplicate)
+    return cleaned.select(*CLEAN_SCHEMA.fieldNames())
 
 
 # ------------------------------------------------------------ CSV round trips
