@@ -593,25 +593,36 @@ GROUP BY customer_id
 # ------------------------------------------------------------ estimates
 
 
-def distinct_buyers_per_product_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per product (HyperLogLog++).
-
-    ``rsd`` 0.01 keeps the 5% error bound five standard errors away; sketches
-    merge map-side, so the best seller's lines never meet in one task.
+def distinct_buyers_per_product_approx(
+    spark: SparkSession, data_dir: str, rsd: float | None = None
+) -> DataFrame:
+    """Distinct customers per product, exact by default (well within the 5%
+    bound) or estimated with HyperLogLog++ when ``rsd`` is given.
+
+    There are many products and most have few buyers, so a fixed-size sketch
+    per product (about 13 KB at rsd 0.01) outweighs the (product, customer)
+    pairs it would replace.  The exact form de-duplicates pairs first, hashed
+    on both columns so the best seller's buyers spread over all tasks, then
+    counts per product with map-side partial counts.
     """
     items = read_table(spark, data_dir, "shop_order_items").select("order_id", "product_id")
     orders = read_table(spark, data_dir, "shop_orders").select("order_id", "customer_id")
     joined = items.join(orders, "order_id", "inner")
-    return joined.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers")
-    )
+    if rsd is not None:
+        return joined.groupBy("product_id").agg(
+            F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers")
+        )
+    pairs = joined.select("product_id", "customer_id").distinct()
+    return pairs.groupBy("product_id").agg(F.count("customer_id").cast("double").alias("approx_buyers"))
 
 
 def distinct_customers_per_state_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per state.
+    """Estimated distinct ordering customers per state (HyperLogLog++).
 
     Customer-state pairs are narrowed with a semi-join to ids that ordered,
-    then sketched per state.
+    then sketched per state.  States are few and customers many, so each
+    task emits one small sketch per state and the sketches merge map-side;
+    ``rsd`` 0.01 keeps the 5% bound five standard errors away.
     """
     pairs = read_table(spark, data_dir, "shop_customers").select("customer_id", "state").distinct()
     buyers = read_table(spark, data_dir, "shop_orders").select("customer_id")

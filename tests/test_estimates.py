@@ -16,8 +16,9 @@ def _rows(spark, d, name):
     return spark.read.parquet(f"{d}/{name}.parquet").collect()
 
 
+@pytest.mark.parametrize("rsd", [None, 0.01])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_distinct_buyers_within_bound(spark, folder):
+def test_distinct_buyers_within_bound(spark, folder, rsd):
     d = data_dir(folder)
     buyer_of = defaultdict(set)
     for o in _rows(spark, d, "shop_orders"):
@@ -29,7 +30,7 @@ def test_distinct_buyers_within_bound(spark, folder):
                 exact[it.product_id].add(c)
         if it.order_id in buyer_of:
             exact.setdefault(it.product_id, exact[it.product_id])
-    got = R.distinct_buyers_per_product_approx(spark, d)
+    got = R.distinct_buyers_per_product_approx(spark, d, rsd=rsd)
     assert schema_of(got) == [("product_id", "bigint"), ("approx_buyers", "double")]
     est = {r.product_id: r.approx_buyers for r in got.collect()}
     assert set(est) == set(exact)
