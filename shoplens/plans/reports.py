@@ -649,3 +649,55 @@ def category_price_quantiles_approx(
         F.col("q")[1].cast("decimal(10,2)").alias("p90"),
         "n_prices",
     )
+
+# ------------------------------------------------------------ reconciliation
+
+
+def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored order totals against the amounts of their lines.
+
+    Totals are stored values and need not match the lines; this report shows
+    by how much they differ.  One row per distinct (order_id, total_amount)
+    of the stored orders that has at least one stored line: n_lines,
+    lines_gross (sum of quantity * line price), lines_net (after discount,
+    NULL discount read as 0, rounded half up to cents) and the two gaps
+    (total minus lines).  Lines are aggregated per order before the join.
+    """
+    orders = read_table(spark, data_dir, "shop_orders").select("order_id", "total_amount").distinct()
+    items = read_table(spark, data_dir, "shop_order_items")
+    gross = F.col("quantity") * F.col("unit_price")
+    discount = F.coalesce(F.col("discount_pct"), F.lit(0))
+    per_order = items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(gross).cast("decimal(38,2)").alias("lines_gross"),
+        F.sum(gross * (F.lit(100) - discount)).alias("_net_x"),
+    )
+    joined = orders.join(per_order, "order_id", "inner")
+    net = F.round(F.col("_net_x") * F.lit(0.01).cast("decimal(2,2)"), 2).cast("decimal(38,2)")
+    return joined.select(
+        "order_id",
+        "total_amount",
+        "n_lines",
+        "lines_gross",
+        net.alias("lines_net"),
+        (F.col("total_amount") - F.col("lines_gross")).cast("decimal(38,2)").alias("gross_gap"),
+        (F.col("total_amount") - net).cast("decimal(38,2)").alias("net_gap"),
+    )
+
+
+ORDER_TOTAL_RECONCILIATION_SQL = """
+WITH o AS (SELECT DISTINCT order_id, total_amount FROM shop_orders),
+l AS (SELECT order_id, COUNT(*) AS n_lines,
+             CAST(SUM(quantity * unit_price) AS DECIMAL(38,2)) AS lines_gross,
+             SUM(CAST(quantity AS HUGEINT) * CAST(unit_price * 100 AS BIGINT)
+                 * CAST((100 - COALESCE(discount_pct, 0)) * 100 AS BIGINT)) AS net_x
+      FROM shop_order_items GROUP BY order_id),
+j AS (SELECT o.order_id, o.total_amount, l.n_lines, l.lines_gross,
+             CAST(CAST(sign(l.net_x) * ((abs(l.net_x) + 5000) // 10000) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))
+               AS lines_net
+      FROM o JOIN l ON o.order_id = l.order_id)
+SELECT order_id, total_amount, n_lines, lines_gross, lines_net,
+       CAST(total_amount - lines_gross AS DECIMAL(38,2)) AS gross_gap,
+       CAST(total_amount - lines_net AS DECIMAL(38,2)) AS net_gap
+FROM j
+"""

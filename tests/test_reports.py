@@ -89,6 +89,10 @@ CASES = {
     "order_lines_with_products": (R.order_lines_with_products, R.ORDER_LINES_WITH_PRODUCTS_SQL,
                                   [("order_id", "bigint"), ("product_name", "string"), ("quantity", "int"),
                                    ("unit_price", "decimal(10,2)"), ("discount_pct", "decimal(5,2)")]),
+    "order_total_reconciliation": (R.order_total_reconciliation, R.ORDER_TOTAL_RECONCILIATION_SQL,
+                                   [("order_id", "bigint"), ("total_amount", "decimal(12,2)"), ("n_lines", "bigint"),
+                                    ("lines_gross", "decimal(38,2)"), ("lines_net", "decimal(38,2)"),
+                                    ("gross_gap", "decimal(38,2)"), ("net_gap", "decimal(38,2)")]),
     "customers_without_orders": (R.customers_without_orders, R.CUSTOMERS_WITHOUT_ORDERS_SQL,
                                  [("customer_id", "bigint"), ("n_versions", "bigint")]),
 }
