@@ -9,6 +9,7 @@ reach the Parquet scan.
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +52,30 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def _code_digest() -> str:
+    """Digest of this package's source, so results of other code are not reused."""
+    global _CODE_DIGEST
+    if _CODE_DIGEST is None:
+        root = pathlib.Path(__file__).resolve().parent.parent
+        h = hashlib.sha1()
+        for path in sorted(root.rglob("*.py")):
+            h.update(path.relative_to(root).as_posix().encode())
+            h.update(path.read_bytes())
+        _CODE_DIGEST = h.hexdigest()[:12]
+    return _CODE_DIGEST
+
+
+_CODE_DIGEST: str | None = None
+
+
 def run_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     """A folder for one job over given inputs, stable across restarts.
 
-    The folder name is derived from the inputs, so rerunning the job over the
-    same data finds the earlier run's progress, while other inputs get their
-    own folder.
+    The folder name is derived from the inputs and the code version, so
+    rerunning the same job over the same data finds the earlier run's
+    progress, while other inputs or changed code get their own folder.
     """
-    digest = hashlib.sha1("|".join(map(str, inputs)).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join(map(str, (*inputs, _code_digest()))).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/shoplens/{job}/{digest}"
 
 
