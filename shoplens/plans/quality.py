@@ -249,18 +249,14 @@ FROM f
 def order_lines_quarantine_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write valid lines and quarantined lines (with reasons) as two tables.
 
-    The classification is materialised once, so both tables come from the
-    same rows; the returned frame is both tables read back.
+    One pass writes the classified lines partitioned by ``quarantined``:
+    ``<out_dir>/lines/quarantined=false`` is the valid table and
+    ``quarantined=true`` the quarantine.  Returns both read back.
     """
     out_dir = out_dir or fresh_dir(spark, "order_lines_quarantine_split")
-    classified_path = f"{out_dir}/_classified"
-    classify_order_lines(spark, data_dir).write.mode("overwrite").parquet(classified_path)
-    classified = spark.read.parquet(classified_path)
-    valid = classified.where(F.size("reasons") == 0)
-    quarantine = classified.where(F.size("reasons") > 0)
-    valid.write.mode("overwrite").parquet(f"{out_dir}/valid")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/valid").unionByName(spark.read.parquet(f"{out_dir}/quarantine"))
+    classified = classify_order_lines(spark, data_dir).withColumn("quarantined", F.size("reasons") > 0)
+    classified.write.mode("overwrite").partitionBy("quarantined").parquet(f"{out_dir}/lines")
+    return spark.read.parquet(f"{out_dir}/lines").select(*S.ORDER_ITEMS.fieldNames(), "reasons")
 
 
 def build_customer_dimension(customers: DataFrame) -> DataFrame:
@@ -298,15 +294,15 @@ FROM g JOIN (SELECT DISTINCT ON (customer_id) * FROM d) d ON g.customer_id = d.c
 
 def customer_dimension_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the customer dimension (clean ids) and the quarantine of ids
-    whose stored versions disagree; return both read back."""
+    whose stored versions disagree; return both read back.
+
+    One pass writes the rows partitioned by ``in_conflict``:
+    ``<out_dir>/customers/in_conflict=false`` is the dimension and
+    ``in_conflict=true`` the quarantine (id and number of versions).
+    """
     out_dir = out_dir or fresh_dir(spark, "customer_dimension_build")
-    dim_path = f"{out_dir}/_all"
-    build_customer_dimension(read_table(spark, data_dir, "shop_customers")).write.mode("overwrite").parquet(dim_path)
-    built = spark.read.parquet(dim_path)
-    built.where(F.col("n_versions") == 1).write.mode("overwrite").parquet(f"{out_dir}/customer_dimension")
-    built.where(F.col("n_versions") > 1).select("customer_id", "n_versions").write.mode("overwrite").parquet(
-        f"{out_dir}/customer_quarantine"
-    )
-    dimension = spark.read.parquet(f"{out_dir}/customer_dimension")
-    quarantine = spark.read.parquet(f"{out_dir}/customer_quarantine")
-    return dimension.unionByName(quarantine, allowMissingColumns=True).select(*S.CUSTOMERS.fieldNames(), "n_versions")
+    built = build_customer_dimension(read_table(spark, data_dir, "shop_customers"))
+    built.withColumn("in_conflict", F.col("n_versions") > 1).write.mode("overwrite").partitionBy(
+        "in_conflict"
+    ).parquet(f"{out_dir}/customers")
+    return spark.read.parquet(f"{out_dir}/customers").select(*S.CUSTOMERS.fieldNames(), "n_versions")

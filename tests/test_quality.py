@@ -141,8 +141,8 @@ def test_quarantine_split_writes_both_tables(spark, tmp_path):
     d = data_dir("odd")
     out = str(tmp_path / "split")
     both = P.order_lines_quarantine_split(spark, d, out)
-    valid = spark.read.parquet(f"{out}/valid")
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    valid = spark.read.parquet(f"{out}/lines/quarantined=false")
+    quarantine = spark.read.parquet(f"{out}/lines/quarantined=true")
     assert valid.where("size(reasons) > 0").count() == 0
     assert quarantine.where("size(reasons) = 0").count() == 0
     assert valid.count() + quarantine.count() == both.count()
@@ -153,8 +153,8 @@ def test_dimension_tables(spark, tmp_path):
     d = data_dir("odd")
     out = str(tmp_path / "dim")
     P.customer_dimension_build(spark, d, out)
-    dim = spark.read.parquet(f"{out}/customer_dimension")
-    quarantine = spark.read.parquet(f"{out}/customer_quarantine")
+    dim = spark.read.parquet(f"{out}/customers/in_conflict=false")
+    quarantine = spark.read.parquet(f"{out}/customers/in_conflict=true")
     assert dim.where("n_versions <> 1").count() == 0
     assert quarantine.where("n_versions < 2").count() == 0
     assert dim.select("customer_id").distinct().count() == dim.count()
