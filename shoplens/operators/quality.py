@@ -52,6 +52,29 @@ def _per_column_flags(df: DataFrame, table: str, key: str, flags: Mapping[str, C
     return count_report(exploded, table, key, F.col("_column"))
 
 
+def check_value_rules(df: DataFrame, table: str, key: str, flags: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """Several row rules of one table in a single scan.
+
+    ``flags`` maps (rule, column) to a condition that is TRUE when violated.
+    Failing rows are exploded to one row per failed (rule, column) and
+    counted per key: (rule, table_name, key_value, column_name, n_rows).
+    """
+    any_failed = F.lit(False)
+    for cond in flags.values():
+        any_failed = any_failed | cond
+    failed = F.filter(
+        F.array(
+            *[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column")))
+              for (rule, column), cond in flags.items()]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    exploded = df.where(any_failed).select(key, F.explode(failed).alias("_f"))
+    counted = exploded.groupBy(F.col("_f.rule").alias("rule"), F.col(key).cast("bigint").alias("key_value"),
+                               F.col("_f.column").alias("column_name")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.select("rule", F.lit(table).alias("table_name"), "key_value", "column_name", "n_rows")
+
+
 def empty_report(spark) -> DataFrame:
     return literal_rows(spark, "table_name string, key_value bigint, column_name string, n_rows bigint", [])
 

@@ -171,11 +171,32 @@ AUDIT_RULES = [
 ]
 
 
+def value_rule_flags(table: str) -> dict[tuple[str, str], F.Column]:
+    """(rule, column) -> violation condition for every row-level rule of ``table``."""
+    flags = {("required", c): F.col(c).isNull() for c in S.REQUIRED.get(table, [])}
+    for rule in S.RANGES.get(table, []):
+        flags[("range", rule[0])] = Q.range_violation(*rule)
+    if table == "shop_orders":
+        status = F.col("status")
+        flags[("status_domain", "status")] = status.isNotNull() & ~status.isin(S.ORDER_STATUSES)
+    for c, n in S.WIDTHS.get(table, {}).items():
+        flags[("length", c)] = F.coalesce(F.char_length(c) > F.lit(n), F.lit(False))
+    return flags
+
+
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared rule's violations in one frame, tagged by rule."""
+    """Every declared rule's violations in one frame, tagged by rule.
+
+    The row-level rules (required, range, status domain, length) of a table
+    are evaluated together in one scan of it; keys, emails and references
+    need their own aggregation or join.
+    """
     parts = [
-        job(spark, data_dir).select(F.lit(rule).alias("rule"), *Q.VIOLATION_COLUMNS) for rule, job in AUDIT_RULES
+        Q.check_value_rules(read_table(spark, data_dir, t), t, _first_column(t), value_rule_flags(t)) for t in SHOP
     ]
+    for rule, job in (("primary_key", primary_key_violations), ("unique_email", email_duplicates),
+                      ("foreign_key", foreign_key_orphans)):
+        parts.append(job(spark, data_dir).select(F.lit(rule).alias("rule"), *Q.VIOLATION_COLUMNS))
     return Q.union_all(parts)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import pathlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach: the session's ``spark.checkpoint.dir``.
 
     Jobs that write tables or cut lineage put their output below it.  It is
-    read from the session; a cluster sets it to shared storage.
+    read from the session; a cluster sets it to shared storage.  Only a
+    local-mode session without one gets a scratch folder.
     """
     value = None
     try:
@@ -45,6 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may use a scratch folder of its own.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

@@ -160,3 +160,15 @@ def test_dimension_tables(spark, tmp_path):
     assert dim.select("customer_id").distinct().count() == dim.count()
     assert dim.join(quarantine, "customer_id").count() == 0
     _ = dt
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_audit_equals_rules_one_by_one(spark, folder):
+    from pyspark.sql import functions as F
+
+    d = data_dir(folder)
+    one_by_one = None
+    for rule, job in P.AUDIT_RULES:
+        part = job(spark, d).select(F.lit(rule).alias("rule"), *Q.VIOLATION_COLUMNS)
+        one_by_one = part if one_by_one is None else one_by_one.unionByName(part)
+    assert sorted(rows_of(P.integrity_report(spark, d)), key=str) == sorted(rows_of(one_by_one), key=str)
