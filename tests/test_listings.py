@@ -125,3 +125,20 @@ def test_type_inference_rules(spark):
     )
     got = {r.column_name: (r.inferred_type, r.n_values) for r in C.infer_types(df).collect()}
     assert got == {"a": ("bigint", 2), "b": ("double", 2), "c": ("string", 3), "d": ("double", 0), "e": ("string", 3)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_missing_and_duplicates_agree_with_pandas(spark, folder):
+    import numpy as np
+    import pandas as pd
+
+    d = data_dir(folder)
+    frame = pd.read_parquet(f"{d}/product_listings.parquet")
+    as_nan = frame.replace({c: {t: np.nan for t in MISSING_TOKENS} for c in L._TEXT_COLUMNS})
+    want_missing = set(as_nan.dropna(how="any")["line_no"])
+    got_missing = {r.line_no for r in L.listing_drop_missing(spark, d).select("line_no").collect()}
+    assert got_missing == want_missing
+    ordered = frame.sort_values("line_no")
+    want_dups = set(ordered.drop_duplicates(subset=L._TEXT_COLUMNS, keep="first")["line_no"])
+    got_dups = {r.line_no for r in L.listing_drop_duplicates(spark, d).select("line_no").collect()}
+    assert got_dups == want_dups

@@ -140,3 +140,12 @@ def test_price_tier_boundaries(spark):
     df = spark.createDataFrame([(p,) for p in prices], "p decimal(10,2)")
     got = [r[0] for r in df.select(price_tier("p")).collect()]
     assert got == ["Budget", "Mid-Range", "Mid-Range", "Premium", "Premium", "Budget"]
+
+
+@pytest.mark.parametrize("year", [2023, 2024, 2025])
+def test_year_range_equals_extracted_year(spark, odd, year):
+    from pyspark.sql import functions as F
+
+    ranged = R.customers_joined_in_year(spark, odd, year=year)
+    extracted = R.customers_full_scan(spark, odd).where(F.year("join_date") == year)
+    assert sorted(rows_of(ranged), key=str) == sorted(rows_of(extracted), key=str)
