@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -204,12 +204,12 @@ class OrderSends:
         """(send, rule) for failed line rules (item key against stored items
         and within the send)."""
         send_order = self.send_orders.select(*SEND, F.col("order_id").alias("_send_order"))
-        repeats = Window.partitionBy(*SEND, "item_id")
+        repeats = self.lines.groupBy(*SEND, "item_id").agg(F.count(F.lit(1)).alias("_repeats"))
         flagged = (
             self.lines.join(send_order, SEND, "left")
             .join(self.stored_items.withColumn("_stored_item", F.lit(True)), "item_id", "left")
             .join(self.stored_products.withColumn("_known_product", F.lit(True)), "product_id", "left")
-            .withColumn("_repeats", F.count(F.lit(1)).over(repeats))
+            .join(repeats, [*SEND, "item_id"], "left")
         )
         d = F.col("discount_pct")
         checks = {
@@ -393,25 +393,31 @@ def decide_signup_batches(spark: SparkSession, data_dir: str, work_dir: str) ->
     signups = read_table(spark, data_dir, "customer_signups")
     stored = read_table(spark, data_dir, "shop_customers")
     keyed = with_fold_key(signups, "email", "email_key")
-    stored_ids = stored.select("customer_id").distinct().withColumn("_stored_id", F.lit(True))
+    stored_ids = _stored_among(stored, "customer_id", signups).withColumn("_stored_id", F.lit(True))
+    sent_keys = keyed.select("email_key").where(F.col("email_key").isNotNull()).distinct()
     stored_keys = (
         with_fold_key(stored.where(F.col("email").isNotNull()).select("email"), "email", "email_key")
         .select("email_key")
+        .join(sent_keys, "email_key", "left_semi")
         .distinct()
         .withColumn("_stored_email", F.lit(True))
     )
     widths = S.WIDTHS["shop_customers"]
+    id_rows = signups.groupBy("batch_id", "customer_id").agg(F.count(F.lit(1)).alias("_id_rows"))
+    email_rows = keyed.where(F.col("email_key").isNotNull()).groupBy("batch_id", "email_key").agg(
+        F.count(F.lit(1)).alias("_email_rows")
+    )
     flagged = (
         keyed.join(stored_ids, "customer_id", "left")
         .join(stored_keys, "email_key", "left")
-        .withColumn("_id_rows", F.count(F.lit(1)).over(Window.partitionBy("batch_id", "customer_id")))
-        .withColumn("_email_rows", F.count(F.lit(1)).over(Window.partitionBy("batch_id", "email_key")))
+        .join(id_rows, ["batch_id", "customer_id"], "left")
+        .join(email_rows, ["batch_id", "email_key"], "left")
     )
     bad = (
         F.coalesce(F.col("_stored_id"), F.lit(False))
-        | (F.col("_id_rows") > 1)
+        | F.coalesce(F.col("_id_rows") > 1, F.lit(False))
         | F.coalesce(F.col("_stored_email"), F.lit(False))
-        | (F.col("email_key").isNotNull() & (F.col("_email_rows") > 1))
+        | F.coalesce(F.col("_email_rows") > 1, F.lit(False))
     )
     for c in S.REQUIRED["shop_customers"]:
         bad = bad | F.col(c).isNull()
