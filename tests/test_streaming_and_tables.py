@@ -107,3 +107,28 @@ def test_stream_apply_matches_batch_apply(spark, tmp_path):
     tables = O.current_tables(spark, d, out)
     applied = sum(1 for r in want if r[2])
     assert tables["orders"].count() == spark.read.parquet(f"{d}/shop_orders.parquet").count() + applied
+
+
+def test_keyed_aggregate_snapshots_over_many_epochs(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shoplens.sources.schemas import STOCK_ADJUSTMENTS
+    from shoplens.streaming.keyed import latest_per_key, run_keyed_aggregate
+
+    d = data_dir("odd")
+    rows = spark.read.parquet(f"{d}/stock_adjustments.parquet")
+    parts = str(tmp_path / "parts")
+    rows.repartition(5).write.parquet(parts)
+    stream = spark.readStream.schema(STOCK_ADJUSTMENTS).option("maxFilesPerTrigger", 1).parquet(parts)
+    sink = str(tmp_path / "sink")
+    run_keyed_aggregate(stream, [F.col("product_id")],
+                        [F.count(F.lit(1)).alias("n"), F.sum("qty_change").cast("bigint").alias("net")],
+                        sink, str(tmp_path / "ck"), snapshot_every=2)
+    import os
+
+    assert len(os.listdir(f"{sink}/changes")) >= 5
+    assert any(name.startswith("epoch=") for name in os.listdir(f"{sink}/snapshots"))
+    got = sorted(rows_of(latest_per_key(spark, sink, ["product_id"])))
+    want = sorted(rows_of(rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"),
+                                                          F.sum("qty_change").cast("bigint").alias("net"))))
+    assert got == want
