@@ -106,7 +106,7 @@ def prior_sums(
 # ------------------------------------------------------------ ordered decisions
 
 
-def key_verdicts(claims: DataFrame, states: DataFrame, unit: Sequence[str], key: str) -> DataFrame:
+def key_verdicts(claims: DataFrame, states: DataFrame, unit: Sequence[str], key: str | Sequence[str]) -> DataFrame:
     """Verdict per OPEN unit on 'the key it claims is not taken earlier'.
 
     ``claims`` has (unit..., seq, key); ``states`` (unit..., state).  Per key,
@@ -114,8 +114,9 @@ def key_verdicts(claims: DataFrame, states: DataFrame, unit: Sequence[str], key:
     APPLIED claim fails the unit, no earlier non-FAILED claim passes it,
     anything else waits.
     """
+    key = [key] if isinstance(key, str) else list(key)
     live = claims.join(states, list(unit), "inner").where(F.col("state") != FAILED)
-    per_key = live.groupBy(key).agg(
+    per_key = live.groupBy(*key).agg(
         F.min(F.when(F.col("state") == APPLIED, F.col("seq"))).alias("_first_applied"),
         F.min("seq").alias("_first_live"),
     )
@@ -195,9 +196,15 @@ def decide_in_order(
         states, start = stored, start + 1
     if states is None:
         # Pin the inputs of the rounds once, so every round (and a resumed
-        # run) reads the same small files instead of re-deriving them.
-        for i, (claims, _) in enumerate(key_claims):
-            claims.write.mode("overwrite").parquet(f"{work_dir}/claims={i}")
+        # run) reads the same small files instead of re-deriving them.  All
+        # key claims go into one table tagged by kind, so each round needs a
+        # single key aggregation.
+        tagged = [
+            claims.select(*unit, "seq", F.lit(str(i)).alias("kind"), F.col(key).cast("string").alias("key"))
+            for i, (claims, key) in enumerate(key_claims)
+        ]
+        if tagged:
+            Q.union_all(tagged).write.mode("overwrite").parquet(f"{work_dir}/claims")
         if stock_changes is not None:
             stock_changes.write.mode("overwrite").parquet(f"{work_dir}/stock_changes")
             stock.write.mode("overwrite").parquet(f"{work_dir}/stock")
@@ -206,7 +213,7 @@ def decide_in_order(
         )
         initial.write.mode("overwrite").parquet(f"{work_dir}/round=00000")
         states, start = spark.read.parquet(f"{work_dir}/round=00000"), 1
-    key_claims = [(spark.read.parquet(f"{work_dir}/claims={i}"), key) for i, (_, key) in enumerate(key_claims)]
+    claims = spark.read.parquet(f"{work_dir}/claims").where(F.col("key").isNotNull()) if key_claims else None
     if stock_changes is not None:
         stock_changes = spark.read.parquet(f"{work_dir}/stock_changes")
         stock = spark.read.parquet(f"{work_dir}/stock")
@@ -215,14 +222,15 @@ def decide_in_order(
         if states.where(F.col("state") == OPEN).isEmpty():
             break
         just_states = states.select(*unit, "state")
-        parts = [key_verdicts(claims, just_states, unit, key) for claims, key in key_claims]
+        parts = [key_verdicts(claims, just_states, unit, ["kind", "key"])] if claims is not None else []
         if stock_changes is not None:
             parts.append(stock_verdicts(stock_changes, just_states, unit, stock))
-        verdicts = parts[0]
-        for p in parts[1:]:
-            verdicts = verdicts.unionByName(p)
-        per_unit = verdicts.groupBy(*unit).agg(F.min("verdict").alias("verdict"))
-        moved = states.join(per_unit, list(unit), "left").select(
+        if parts:
+            per_unit = Q.union_all(parts).groupBy(*unit).agg(F.min("verdict").alias("verdict"))
+            joined = states.join(per_unit, list(unit), "left")
+        else:
+            joined = states.withColumn("verdict", F.lit(None).cast("int"))
+        moved = joined.select(
             *unit,
             "seq",
             F.when(F.col("state") != OPEN, F.col("state"))
