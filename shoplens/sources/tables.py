@@ -104,17 +104,23 @@ def checkpoint(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Read stored table ``name`` as a stream of its files, typed as declared.
 
     A table stored as one file is picked out of its folder with a file-name
-    filter; a table stored as a folder of part files is streamed as is.
+    filter; a table stored as a folder of part files is streamed as is, new
+    files arriving as new micro-batches (at most ``max_files_per_trigger``
+    files each, when given).
     """
     schema = SCHEMAS[name]
     path = table_path(data_dir, name)
     files = spark.read.parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if single_file:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)

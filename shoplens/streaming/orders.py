@@ -74,6 +74,7 @@ def order_change_stream_apply(
     out_dir: str | None = None,
     as_of=AS_OF,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply incoming order sends continuously as they arrive, each wholly or
     not at all; returns every decided send with its micro-batch epoch.
@@ -124,7 +125,7 @@ def order_change_stream_apply(
         ).write.mode("overwrite").parquet(f"{base}/stock_delta/epoch={epoch}")
 
     writer = (
-        stream_table(spark, data_dir, "incoming_orders")
+        stream_table(spark, data_dir, "incoming_orders", max_files_per_trigger)
         .writeStream.option("checkpointLocation", f"{base}/checkpoint")
         .foreachBatch(apply_epoch)
     )

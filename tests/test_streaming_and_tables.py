@@ -132,3 +132,34 @@ def test_keyed_aggregate_snapshots_over_many_epochs(spark, tmp_path):
     want = sorted(rows_of(rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"),
                                                           F.sum("qty_change").cast("bigint").alias("net"))))
     assert got == want
+
+
+def test_stream_apply_across_micro_batches(spark, tmp_path):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import changes as C
+    from shoplens.streaming import orders as O
+
+    src = data_dir("odd")
+    d = tmp_path / "data"
+    d.mkdir()
+    for name in ["shop_customers", "shop_products", "shop_orders", "shop_order_items",
+                 "incoming_order_items", "stock_adjustments"]:
+        shutil.copy(f"{src}/{name}.parquet", d / f"{name}.parquet")
+    headers = spark.read.parquet(f"{src}/incoming_orders.parquet")
+    cuts = headers.selectExpr("percentile_approx(received_at, array(0.33, 0.66))").collect()[0][0]
+    bounds = [None, *cuts, None]
+    for i in range(3):
+        part = headers
+        if bounds[i] is not None:
+            part = part.where(F.col("received_at") >= F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("received_at") < F.lit(bounds[i + 1]))
+        part.coalesce(1).write.mode("append").parquet(str(d / "incoming_orders.parquet"))
+    streamed = O.order_change_stream_apply(spark, str(d), out_dir=str(tmp_path / "stream"), max_files_per_trigger=1)
+    assert streamed.select("epoch").distinct().count() == 3
+    batch = C.order_change_batches_apply(spark, str(d), out_dir=str(tmp_path / "batch"))
+    with_header = batch.join(headers.select("batch_id", "received_at"), ["batch_id", "received_at"], "left_semi")
+    assert sorted(r[:4] for r in rows_of(streamed)) == sorted(rows_of(with_header))
