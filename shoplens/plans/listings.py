@@ -263,3 +263,36 @@ def listing_last_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
 LISTING_LAST_ROWS_SQL = (
     "SELECT * FROM (SELECT * FROM product_listings ORDER BY line_no DESC LIMIT 5) ORDER BY line_no"
 )
+
+
+def listing_category_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how deeply listings are discounted, per category.
+
+    Over the cleaned listing lines, grouped by category byte for byte:
+    n_lines; n_priced, the lines whose initial price reads as a plain
+    decimal above 0; n_discounted, the priced lines whose final price is
+    below the initial price; avg_discount_pct, the mean of
+    (initial - final) / initial * 100 over the priced lines.
+    """
+    cleaned = clean_listings(listings(spark, data_dir))
+    initial = parse_decimal_text("initial_price")
+    priced = F.when(initial > 0, initial)
+    return cleaned.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(priced).alias("n_priced"),
+        F.count_if(priced.isNotNull() & (F.col("final_price") < priced)).alias("n_discounted"),
+        F.avg((priced - F.col("final_price")) / priced * 100).alias("avg_discount_pct"),
+    )
+
+
+LISTING_CATEGORY_DISCOUNTS_SQL = f"""
+WITH c AS ({LISTING_CSV_CLEANING_SQL}),
+p AS (SELECT category, final_price,
+             CASE WHEN regexp_full_match(trim(initial_price, ' '), '[+-]?[0-9]+(\\.[0-9]+)?')
+                  THEN CAST(trim(initial_price, ' ') AS DOUBLE) END AS initial FROM c),
+q AS (SELECT category, final_price, CASE WHEN initial > 0 THEN initial END AS priced FROM p)
+SELECT category, COUNT(*) AS n_lines, COUNT(priced) AS n_priced,
+       COUNT(*) FILTER (WHERE priced IS NOT NULL AND final_price < priced) AS n_discounted,
+       AVG((priced - final_price) / priced * 100) AS avg_discount_pct
+FROM q GROUP BY category
+"""

@@ -36,6 +36,9 @@ CASES = {
     "listing_brand_price_stats": (L.listing_brand_price_stats, L.LISTING_BRAND_PRICE_STATS_SQL,
                                   [("brand", "string"), ("n_lines", "bigint"), ("min_price", "double"),
                                    ("max_price", "double"), ("avg_price", "double")], False),
+    "listing_category_discounts": (L.listing_category_discounts, L.LISTING_CATEGORY_DISCOUNTS_SQL,
+                                   [("category", "string"), ("n_lines", "bigint"), ("n_priced", "bigint"),
+                                    ("n_discounted", "bigint"), ("avg_discount_pct", "double")], False),
     "listing_first_rows": (L.listing_first_rows, L.LISTING_FIRST_ROWS_SQL, RAW, True),
     "listing_last_rows": (L.listing_last_rows, L.LISTING_LAST_ROWS_SQL, RAW, True),
 }
