@@ -98,8 +98,3 @@ def with_fold_key(df, column: str, key: str = "fold_key"):
         key, fold_key_any(column)
     )
     return ascii_rows.unionByName(other_rows)
-
-
-def fold_text(text: str | None) -> str | None:
-    """Python form of the fold key, for small driver-side values."""
-    return None if text is None else _fold(text)

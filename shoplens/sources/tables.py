@@ -90,20 +90,6 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shoplens/{job}/run-{uuid.uuid4().hex}"
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
-def checkpoint(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Materialise ``df`` as Parquet at ``path`` and read it back.
-
-    Cuts the lineage (a lost executor recomputes from the written files, not
-    from the whole plan) and pins the exact rows for later steps.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Listing export jobs: reference SQL, CSV round trips, a brute-force
+"""Listing export jobs: their SQL statements, CSV round trips, a brute-force
 near-duplicate check and small hand-built edge cases."""
 
 from __future__ import annotations

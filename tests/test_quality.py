@@ -1,4 +1,4 @@
-"""Integrity rules: against reference SQL, a brute-force email check, and
+"""Integrity rules: against their SQL statements, a brute-force email check, and
 small hand-built tables with planted violations."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL (run by DuckDB on the same files),
+"""Report jobs against their SQL statements (run by DuckDB on the same files),
 on the regular tables and on the small copy with nulls, repeated rows and
 repeated keys; plus output schemas and row order where it is promised."""
 
