@@ -104,14 +104,20 @@ def check_primary_key(df: DataFrame, table: str, key: str) -> DataFrame:
 def check_key_versions(df: DataFrame, table: str, key: str) -> DataFrame:
     """Keys whose stored rows differ in some column (not mere exact repeats).
 
-    Rows are first grouped whole (NULLs equal), so a key's versions are
-    counted without collecting its rows anywhere.
+    Keys held by one row cannot conflict, so the rows are first counted per
+    key (only the key column is shuffled, combined map-side) and only the
+    rows of repeated keys are grouped whole (NULLs equal) to count versions.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = versions.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
+    repeated = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
     )
-    return per_key.where(F.col("n_versions") >= 2).select(
+    candidates = df.join(repeated.select(key), key, "left_semi")
+    versions = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = versions.groupBy(key).agg(F.count(F.lit(1)).alias("n_versions")).where(F.col("n_versions") >= 2)
+    return per_key.join(repeated, key, "inner").select(
         F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), "n_rows", "n_versions"
     )
 

@@ -442,7 +442,10 @@ def category_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("gross").cast("decimal(38,2)").alias("gross"),
         F.sum("net_x").alias("net_x"),
     )
-    net = (F.col("net_x") * F.lit(0.01).cast("decimal(2,2)")).cast("double")
+    # net_x is 100 * net at scale 4, so net_x * 10^4 is net in millionths, an
+    # exact integer; one conversion to double and one division give the net.
+    millionths = (F.col("net_x") * F.lit(10000)).cast("decimal(38,0)")
+    net = millionths.cast("double") / F.lit(1_000_000.0)
     return out.select("category", "n_lines", "units", "gross", net.alias("net"))
 
 
@@ -577,11 +580,14 @@ JOIN shop_products p ON i.product_id = p.product_id
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids with no order, and their number of distinct stored rows."""
-    customers = read_table(spark, data_dir, "shop_customers").distinct()
-    versions = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_versions"))
+    """Customer ids with no order, and their number of distinct stored rows.
+
+    The anti-join runs first, so only customers without orders reach the
+    whole-row de-duplication.
+    """
     buyers = read_table(spark, data_dir, "shop_orders").select("customer_id")
-    return versions.join(buyers, "customer_id", "left_anti")
+    idle = read_table(spark, data_dir, "shop_customers").join(buyers, "customer_id", "left_anti")
+    return idle.distinct().groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_versions"))
 
 
 CUSTOMERS_WITHOUT_ORDERS_SQL = """
