@@ -163,3 +163,33 @@ def test_stream_apply_across_micro_batches(spark, tmp_path):
     batch = C.order_change_batches_apply(spark, str(d), out_dir=str(tmp_path / "batch"))
     with_header = batch.join(headers.select("batch_id", "received_at"), ["batch_id", "received_at"], "left_semi")
     assert sorted(r[:4] for r in rows_of(streamed)) == sorted(rows_of(with_header))
+
+
+def test_stream_apply_restarts_after_stop(spark, tmp_path):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import changes as C
+    from shoplens.streaming import orders as O
+
+    src = data_dir("sf0.001")
+    d = tmp_path / "data"
+    d.mkdir()
+    for name in ["shop_customers", "shop_products", "shop_orders", "shop_order_items",
+                 "incoming_order_items", "stock_adjustments"]:
+        shutil.copy(f"{src}/{name}.parquet", d / f"{name}.parquet")
+    headers = spark.read.parquet(f"{src}/incoming_orders.parquet")
+    cut = headers.selectExpr("percentile_approx(received_at, 0.5)").collect()[0][0]
+    target = str(d / "incoming_orders.parquet")
+    out = str(tmp_path / "stream")
+    headers.where(F.col("received_at") < F.lit(cut)).coalesce(1).write.parquet(target)
+    first = O.order_change_stream_apply(spark, str(d), out_dir=out)
+    assert first.select("epoch").distinct().count() == 1
+    # The stream stops; later sends arrive; the restarted stream takes only those.
+    headers.where(F.col("received_at") >= F.lit(cut)).coalesce(1).write.mode("append").parquet(target)
+    resumed = O.order_change_stream_apply(spark, str(d), out_dir=out)
+    assert resumed.select("epoch").distinct().count() == 2
+    assert resumed.count() == headers.count()
+    batch = C.order_change_batches_apply(spark, str(d), out_dir=str(tmp_path / "batch"))
+    assert sorted(r[:4] for r in rows_of(resumed)) == sorted(rows_of(batch))
