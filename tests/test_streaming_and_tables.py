@@ -193,3 +193,20 @@ def test_stream_apply_restarts_after_stop(spark, tmp_path):
     assert resumed.count() == headers.count()
     batch = C.order_change_batches_apply(spark, str(d), out_dir=str(tmp_path / "batch"))
     assert sorted(r[:4] for r in rows_of(resumed)) == sorted(rows_of(batch))
+
+
+def test_keyed_stream_restarts_after_stop(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    src = data_dir("odd")
+    d = tmp_path / "data"
+    d.mkdir()
+    headers = spark.read.parquet(f"{src}/incoming_orders.parquet")
+    cut = headers.selectExpr("percentile_approx(received_at, 0.5)").collect()[0][0]
+    target = str(d / "incoming_orders.parquet")
+    out = str(tmp_path / "job")
+    headers.where(F.col("received_at") < F.lit(cut)).coalesce(1).write.parquet(target)
+    S.incoming_orders_per_day_stream(spark, str(d), out_dir=out)
+    headers.where(F.col("received_at") >= F.lit(cut)).coalesce(1).write.mode("append").parquet(target)
+    got = S.incoming_orders_per_day_stream(spark, str(d), out_dir=out)
+    assert_same_rows(got, src, S.INCOMING_ORDERS_PER_DAY_STREAM_SQL)
