@@ -297,7 +297,7 @@ FROM k
 
 def _committed(spark: SparkSession, out_dir: str) -> bool:
     try:
-        spark.read.parquet(f"{out_dir}/_committed").schema
+        _ = spark.read.parquet(f"{out_dir}/_committed").schema
         return True
     except AnalysisException:
         return False
