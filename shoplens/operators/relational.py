@@ -10,7 +10,7 @@ re-checked at run time by adaptive execution).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,3 +116,15 @@ def stamp_date(df: DataFrame, column: str, as_of: dt.date | None = None) -> Data
     """Fill ``column`` with ``as_of``, or with the current date when not given."""
     value = F.lit(as_of) if as_of is not None else F.current_date()
     return df.withColumn(column, value)
+
+
+def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named table: table_name and row_count (repeats included)."""
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

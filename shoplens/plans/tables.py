@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.pricing import as_date
-from shoplens.operators.quality import union_all
+from shoplens.operators.relational import table_row_counts
 from shoplens.sources.schemas import NAMESPACE_NAMES, ORDERS
 from shoplens.sources.tables import fresh_dir, read_table, run_dir
 
@@ -42,11 +42,7 @@ def shop_tables_load(spark: SparkSession, data_dir: str, database: str = "shop")
     """Load the typed shop tables into ``database`` and report each one's row
     count (read from the stored tables, so it counts what was written)."""
     stored = load_typed_tables(spark, data_dir, database)
-    counts = [
-        spark.table(q).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-        for n, q in stored.items()
-    ]
-    return union_all(counts)
+    return table_row_counts({name: spark.table(qualified) for name, qualified in stored.items()})
 
 
 def clustered_write(df: DataFrame, path: str, partition_by: str, sort_by: str, n_ranges: int | None = None) -> None:
