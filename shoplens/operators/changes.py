@@ -75,10 +75,21 @@ def append_rows(base: DataFrame, rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ running sums
 
 
+def time_bucket(ts: str | Column, width_seconds: int = 3600) -> Column:
+    """Index of the ``width_seconds`` slot of a timestamp without time zone.
+
+    Computed from the calendar date and clock fields, so it is monotone in
+    the timestamp (no time-zone shift can reorder two values).
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.floor(seconds / F.lit(width_seconds)).cast("bigint")
+
+
 def hour_bucket(ts: str | Column) -> Column:
     """Hours since 1970-01-01 of a timestamp without time zone (monotone)."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 24 + F.hour(ts)
+    return time_bucket(ts, 3600)
 
 
 def prior_sums(

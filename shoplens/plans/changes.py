@@ -307,8 +307,14 @@ def _commit(spark: SparkSession, out_dir: str) -> None:
     literal_rows(spark, "committed boolean", [(True,)]).write.mode("overwrite").parquet(f"{out_dir}/_committed")
 
 
-def decide_order_sends(spark: SparkSession, sends: OrderSends, work_dir: str) -> DataFrame:
-    """(send, seq, applied) for every send, in (received_at, batch_id) order."""
+def decide_order_sends(
+    spark: SparkSession, sends: OrderSends, work_dir: str, bucket_seconds: int = 3600
+) -> DataFrame:
+    """(send, seq, applied) for every send, in (received_at, batch_id) order.
+
+    Running stock sums are split into ``bucket_seconds`` slots of arrival
+    time; narrower slots spread a very busy product over more tasks.
+    """
     static = (
         sends.order_failures(with_stored_order_key=True)
         .unionByName(sends.line_failures())
@@ -324,7 +330,7 @@ def decide_order_sends(spark: SparkSession, sends: OrderSends, work_dir: str) ->
     order_claims = sends.send_orders.where(F.col("order_id").isNotNull()).select(*SEND, seq.alias("seq"), "order_id")
     item_claims = sends.lines.select(*SEND, seq.alias("seq"), "item_id")
     stock_changes = sends.changes_per_product().select(
-        *SEND, seq.alias("seq"), X.hour_bucket("received_at").alias("bucket"), "product_id", "change"
+        *SEND, seq.alias("seq"), X.time_bucket("received_at", bucket_seconds).alias("bucket"), "product_id", "change"
     )
     stock = sends.stock.where(~F.col("disagree") & F.col("stock").isNotNull()).select("product_id", "stock")
     return X.decide_in_order(

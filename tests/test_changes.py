@@ -210,3 +210,15 @@ def test_prior_sums_two_level(spark):
     df = spark.createDataFrame(rows, "k bigint, bucket int, s int, v bigint")
     got = sorted(rows_of(X.prior_sums(df, "k", "bucket", ["s"], ["v"]).select("bucket", "s", "prior_v")))
     assert got == [(b, s, 6 * b + [0, 1, 3][s]) for b in range(3) for s in range(3)]
+
+
+def test_time_bucket_is_monotone(spark):
+    import datetime as dt
+
+    stamps = [dt.datetime(2026, 3, 29, 1, 59, 59), dt.datetime(2026, 3, 29, 2, 30), dt.datetime(2026, 3, 29, 3, 10),
+              dt.datetime(2026, 10, 25, 2, 30), dt.datetime(2027, 1, 1, 0, 0, 1)]
+    df = spark.createDataFrame([(s,) for s in stamps], "ts timestamp_ntz")
+    for width in (60, 3600, 86400):
+        got = [r[0] for r in df.select(X.time_bucket("ts", width)).collect()]
+        assert got == sorted(got)
+        assert got[0] == int((stamps[0] - dt.datetime(1970, 1, 1)).total_seconds()) // width
