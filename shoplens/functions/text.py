@@ -10,8 +10,6 @@ by ``lower`` on the JVM.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,14 +59,27 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
 
 
-def _fold(text: str) -> str:
-    decomposed = unicodedata.normalize("NFD", text.casefold())
-    return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+def _make_fold_udf():
+    """Build the fold-key pandas UDF.
+
+    The function is created in a closure and imports only the standard
+    library, so it is shipped to the executors by value: they need no copy
+    of this package to run it.
+    """
+
+    def fold_series(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def fold(text: str) -> str:
+            decomposed = unicodedata.normalize("NFD", text.casefold())
+            return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+
+        return values.map(lambda v: None if v is None else fold(v))
+
+    return F.pandas_udf(fold_series, T.StringType())
 
 
-@F.pandas_udf(T.StringType())
-def _fold_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else _fold(v))
+_fold_udf = _make_fold_udf()
 
 
 def is_ascii(c: str | Column) -> Column:
