@@ -77,7 +77,10 @@ def listing_csv_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or fresh_dir(spark, "listing_csv_cleaning")
     write_csv(listings(spark, data_dir), f"{out_dir}/input_csv")
-    raw = read_csv(spark, f"{out_dir}/input_csv", LISTINGS)
+    # Parse the CSV once into a columnar copy; the profile and the cleaning
+    # both read that copy instead of parsing the text twice.
+    read_csv(spark, f"{out_dir}/input_csv", LISTINGS).write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    raw = spark.read.parquet(f"{out_dir}/parsed")
     write_csv(clean_listings(raw), f"{out_dir}/cleaned_csv")
     cleaned = read_csv(spark, f"{out_dir}/cleaned_csv", CLEAN_SCHEMA)
     before = C.profile_missing(raw).withColumn("stage", F.lit("before"))
