@@ -145,3 +145,40 @@ def test_missing_and_duplicates_agree_with_pandas(spark, folder):
     want_dups = set(ordered.drop_duplicates(subset=L._TEXT_COLUMNS, keep="first")["line_no"])
     got_dups = {r.line_no for r in L.listing_drop_duplicates(spark, d).select("line_no").collect()}
     assert got_dups == want_dups
+
+
+def _clean_in_python(rows):
+    """The cleaning rules written out in plain Python, for comparison."""
+    text = L._TEXT_COLUMNS
+    kept = {}
+    for r in sorted(rows, key=lambda r: r["line_no"]):
+        if r["line_no"] is None or any(r[c] is None or r[c] in MISSING_TOKENS for c in text):
+            continue
+        kept.setdefault(tuple(r[c] for c in text), r)
+    out = []
+    for r in kept.values():
+        price = r["final_price"].strip(" ")
+        if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", price):
+            out.append(dict(r, final_price=float(price), quantity=1, total_amount=float(price)))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_profile_report_brute_force(spark, folder):
+    d = data_dir(folder)
+    raw = [r.asDict() for r in spark.read.parquet(f"{d}/product_listings.parquet").collect()]
+    clean = _clean_in_python(raw)
+
+    def missing(rows, column):
+        return sum(
+            1 for r in rows
+            if r[column] is None or (isinstance(r[column], str) and r[column] in MISSING_TOKENS)
+            or (isinstance(r[column], float) and r[column] != r[column])
+        )
+
+    want = set()
+    for stage, rows, schema in (("raw", raw, RAW), ("clean", clean, CLEAN)):
+        for i, (name, kind) in enumerate(schema):
+            want.add((stage, i + 1, name, kind, missing(rows, name), len(rows), len(schema)))
+    got = set(rows_of(L.listing_profile_report(spark, d)))
+    assert got == want
