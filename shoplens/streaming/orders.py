@@ -83,16 +83,18 @@ def order_change_stream_apply(
     otherwise it keeps running (and the outcomes so far are returned).
     """
     base = out_dir or run_dir(spark, "order_change_stream_apply", data_dir, as_date(as_of))
-    lines_all = incoming_lines_filled(spark, data_dir)
-    adjustments_all = read_table(spark, data_dir, "stock_adjustments")
-    customers = read_table(spark, data_dir, "shop_customers")
-    stored_orders = read_table(spark, data_dir, "shop_orders")
-    stored_items = read_table(spark, data_dir, "shop_order_items")
-    products = read_table(spark, data_dir, "shop_products")
     as_of_date = as_date(as_of)
 
     def apply_epoch(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
+        # Read the other tables per micro-batch: a read lists its files when
+        # it is created, and lines of new sends may arrive in new files.
+        lines_all = incoming_lines_filled(session, data_dir)
+        adjustments_all = read_table(session, data_dir, "stock_adjustments")
+        customers = read_table(session, data_dir, "shop_customers")
+        stored_orders = read_table(session, data_dir, "shop_orders")
+        stored_items = read_table(session, data_dir, "shop_order_items")
+        products = read_table(session, data_dir, "shop_products")
         headers = X.fill_omitted(batch, {"status": S.DEFAULTS["shop_orders"]["status"], "order_date": as_of_date})
         keys = headers.select(*SEND).distinct()
         lines = lines_all.join(keys, SEND, "left_semi")
