@@ -1,0 +1 @@
+"""DataFrame building blocks: relational steps, integrity rules, cleaning, validated changes."""
