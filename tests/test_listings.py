@@ -62,7 +62,7 @@ def test_schema_rows(spark, sf0001):
 def _norm(v):
     if v is None:
         return None
-    t = re.sub(r"^\s+|\s+$", "", v)
+    t = v.strip()
     return None if t in MISSING_TOKENS else t.lower()
 
 
@@ -182,3 +182,12 @@ def test_profile_report_brute_force(spark, folder):
             want.add((stage, i + 1, name, kind, missing(rows, name), len(rows), len(schema)))
     got = set(rows_of(L.listing_profile_report(spark, d)))
     assert got == want
+
+
+def test_strip_whitespace_matches_python(spark):
+    from shoplens.functions.text import strip_whitespace
+
+    values = ["　 a b\x1c", "\t\nx ", "plain", "", None, "   "]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(strip_whitespace("v")).collect()]
+    assert got == [None if v is None else v.strip() for v in values]
