@@ -1,13 +1,17 @@
 """Streaming jobs over the incoming change tables.
 
 Each job reads its table as a stream, keeps a keyed aggregate exactly once
-(:mod:`shoplens.streaming.keyed`), and returns the current result.  The job
+(:mod:`shoplens.streaming.keyed`), and returns the current result.  By
+default a job processes what has arrived and stops; with ``trigger_every``
+its stream keeps running (named ``shoplens_...`` in ``spark.streams``).  The job
 folder (checkpoint and sink) is derived from the inputs, so running a job
 again continues from where it stopped and counts no row twice.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +20,19 @@ from shoplens.sources.tables import read_table, run_dir, stream_table
 from shoplens.streaming.keyed import latest_per_key, run_keyed_aggregate
 
 
+def _name(sink: str) -> str:
+    """Query name of a job's stream, unique per job folder."""
+    return "shoplens_" + re.sub(r"[^0-9A-Za-z]+", "_", sink)[-80:]
+
+
 def _folders(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
     base = out_dir or run_dir(spark, job, data_dir)
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-def incoming_orders_per_day_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incoming_orders_per_day_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger_every: str | None = None
+) -> DataFrame:
     """Sends, distinct batches and exact amount per day of arrival.
 
     The stream keeps one group per (day, batch_id); distinct batches per day
@@ -36,6 +47,8 @@ def incoming_orders_per_day_stream(spark: SparkSession, data_dir: str, out_dir:
         [F.count(F.lit(1)).alias("n_sends"), F.sum("total_amount").alias("amount")],
         sink,
         checkpoint,
+        trigger_every,
+        _name(sink),
     )
     per_batch = latest_per_key(spark, sink, ["day", "batch_id"])
     return per_batch.groupBy("day").agg(
@@ -52,7 +65,9 @@ FROM incoming_orders GROUP BY 1
 """
 
 
-def incoming_status_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incoming_status_counts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger_every: str | None = None
+) -> DataFrame:
     """Running sends, exact amount and latest arrival per status, omitted
     status counted as Pending."""
     sink, checkpoint = _folders(spark, "incoming_status_counts_stream", data_dir, out_dir)
@@ -67,6 +82,8 @@ def incoming_status_counts_stream(spark: SparkSession, data_dir: str, out_dir: s
         ],
         sink,
         checkpoint,
+        trigger_every,
+        _name(sink),
     )
     return latest_per_key(spark, sink, ["status"])
 
@@ -78,7 +95,9 @@ FROM incoming_orders GROUP BY 1
 """
 
 
-def product_stock_running_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def product_stock_running_balance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger_every: str | None = None
+) -> DataFrame:
     """Each product's stock kept current as stock changes stream in.
 
     The stream sums changes per product; the stored stock is joined when the
@@ -93,6 +112,8 @@ def product_stock_running_balance(spark: SparkSession, data_dir: str, out_dir: s
         [F.count(F.lit(1)).alias("n_changes"), F.sum("qty_change").cast("bigint").alias("net_change")],
         sink,
         checkpoint,
+        trigger_every,
+        _name(sink),
     )
     balance = latest_per_key(spark, sink, ["product_id"])
     stock = (
@@ -118,7 +139,9 @@ FROM a LEFT JOIN s ON a.product_id = s.product_id
 """
 
 
-def signup_email_first_seen_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def signup_email_first_seen_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger_every: str | None = None
+) -> DataFrame:
     """Streamed sign-ups de-duplicated by email (case and accents ignored,
     spaces count), keeping the earliest arrival; NULL emails are dropped.
 
@@ -137,6 +160,8 @@ def signup_email_first_seen_stream(spark: SparkSession, data_dir: str, out_dir:
         ],
         sink,
         checkpoint,
+        trigger_every,
+        _name(sink),
     )
     latest = latest_per_key(spark, sink, ["email_key"])
     return latest.select(

@@ -77,12 +77,17 @@ def run_keyed_aggregate(
     aggregates: Sequence[Column],
     sink_dir: str,
     checkpoint_dir: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
+    trigger_every: str | None = None,
+    query_name: str | None = None,
     snapshot_every: int = 50,
 ):
-    """Start (and, with ``available_now``, run to completion) a keyed
-    streaming aggregate whose changed groups land in ``sink_dir``."""
+    """Run a keyed streaming aggregate whose changed groups land in ``sink_dir``.
+
+    Without ``trigger_every`` it processes everything that has arrived and
+    stops.  With it (for example ``"1 minute"``) it keeps running on that
+    trigger: the call returns once the rows present at start are processed,
+    and the running query (named ``query_name``) stays in ``spark.streams``.
+    """
     grouped = stream.groupBy(*keys).agg(*aggregates)
     key_names = grouped.columns[: len(keys)]
 
@@ -97,8 +102,18 @@ def run_keyed_aggregate(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_epoch)
     )
-    if available_now:
+    if query_name:
+        writer = writer.queryName(query_name)
+    return start_stream(writer, trigger_every)
+
+
+def start_stream(writer, trigger_every: str | None = None):
+    """Start a stream: to completion of what has arrived, or continuously on
+    ``trigger_every`` after processing what is already there."""
+    if trigger_every is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
-    return writer.trigger(processingTime=processing_time or "1 minute").start()
+    query = writer.trigger(processingTime=trigger_every).start()
+    query.processAllAvailable()
+    return query

@@ -17,6 +17,8 @@ none.  The current shop tables are the stored tables plus all epochs
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -32,6 +34,7 @@ from shoplens.plans.changes import (
 )
 from shoplens.sources import schemas as S
 from shoplens.sources.tables import literal_rows, read_table, run_dir, stream_table
+from shoplens.streaming.keyed import start_stream
 
 
 def _epochs_before(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFrame:
@@ -73,14 +76,16 @@ def order_change_stream_apply(
     data_dir: str,
     out_dir: str | None = None,
     as_of=AS_OF,
-    available_now: bool = True,
+    trigger_every: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply incoming order sends continuously as they arrive, each wholly or
     not at all; returns every decided send with its micro-batch epoch.
 
-    With ``available_now`` the stream processes what has arrived and stops;
-    otherwise it keeps running (and the outcomes so far are returned).
+    Without ``trigger_every`` the stream processes what has arrived and
+    stops; with it (for example ``"1 minute"``) it keeps running on that
+    trigger, and the outcomes so far are returned once the sends present at
+    start are decided.
     """
     base = out_dir or run_dir(spark, "order_change_stream_apply", data_dir, as_date(as_of))
     as_of_date = as_date(as_of)
@@ -129,12 +134,10 @@ def order_change_stream_apply(
     writer = (
         stream_table(spark, data_dir, "incoming_orders", max_files_per_trigger)
         .writeStream.option("checkpointLocation", f"{base}/checkpoint")
+        .queryName("shoplens_" + re.sub(r"[^0-9A-Za-z]+", "_", base)[-80:])
         .foreachBatch(apply_epoch)
     )
-    if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.trigger(processingTime="1 minute").start()
+    start_stream(writer, trigger_every)
     try:
         outcomes = spark.read.parquet(f"{base}/outcomes")
         _ = outcomes.schema

@@ -210,3 +210,16 @@ def test_keyed_stream_restarts_after_stop(spark, tmp_path):
     headers.where(F.col("received_at") >= F.lit(cut)).coalesce(1).write.mode("append").parquet(target)
     got = S.incoming_orders_per_day_stream(spark, str(d), out_dir=out)
     assert_same_rows(got, src, S.INCOMING_ORDERS_PER_DAY_STREAM_SQL)
+
+
+def test_continuous_stream_keeps_running(spark, tmp_path):
+    d = data_dir("sf0.001")
+    got = S.incoming_status_counts_stream(spark, d, out_dir=str(tmp_path / "job"), trigger_every="1 second")
+    running = [q for q in spark.streams.active if q.name and q.name.startswith("shoplens_")]
+    try:
+        assert len(running) == 1 and running[0].isActive
+        assert_same_rows(got, d, S.INCOMING_STATUS_COUNTS_STREAM_SQL)
+    finally:
+        for q in running:
+            q.stop()
+    assert not [q for q in spark.streams.active if q.name and q.name.startswith("shoplens_")]
