@@ -497,13 +497,39 @@ FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
 """
 
 
+def _customer_order_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Matched (customer, order) pairs, customers without orders, and orders
+    without a stored customer, which together make every outer join of the
+    two tables.
+
+    Adaptive execution can split a skewed key only on certain sides of a join
+    (never in a full outer join), and a marketplace account may hold a large
+    share of all orders.  So pairs come from an inner join, which it can
+    split, and the unmatched rows from anti-joins against the other table's
+    distinct keys, where de-duplication collapses a hot key to one row.
+    """
+    customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "first_name")
+    orders = read_table(spark, data_dir, "shop_orders").select("customer_id", "order_id", "total_amount")
+    matched = customers.join(orders, "customer_id", "inner")
+    buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    customers_only = customers.join(buyers, "customer_id", "left_anti").select(
+        "customer_id",
+        "first_name",
+        F.lit(None).cast("bigint").alias("order_id"),
+        F.lit(None).cast("decimal(12,2)").alias("total_amount"),
+    )
+    orders_only = orders.join(known, "customer_id", "left_anti").select(
+        "customer_id", F.lit(None).cast("string").alias("first_name"), "order_id", "total_amount"
+    )
+    return matched.select("customer_id", "first_name", "order_id", "total_amount"), customers_only, orders_only
+
+
 def customers_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row with each of its orders; customers without orders
-    get NULL order columns (left outer join)."""
-    customers = read_table(spark, data_dir, "shop_customers").alias("c")
-    orders = read_table(spark, data_dir, "shop_orders").alias("o")
-    joined = customers.join(orders, F.col("c.customer_id") == F.col("o.customer_id"), "left")
-    return joined.select("c.customer_id", "c.first_name", "o.order_id", "o.total_amount")
+    get NULL order columns (left outer join, built skew-safe from its parts)."""
+    matched, customers_only, _ = _customer_order_parts(spark, data_dir)
+    return matched.unionByName(customers_only)
 
 
 CUSTOMERS_WITH_ORDERS_SQL = """
@@ -514,11 +540,9 @@ FROM shop_customers c LEFT JOIN shop_orders o ON c.customer_id = o.customer_id
 
 def customers_right_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's first name where the customer exists
-    (right outer join, customers on the left)."""
-    customers = read_table(spark, data_dir, "shop_customers").alias("c")
-    orders = read_table(spark, data_dir, "shop_orders").alias("o")
-    joined = customers.join(orders, F.col("c.customer_id") == F.col("o.customer_id"), "right")
-    return joined.select("o.order_id", "o.customer_id", "c.first_name", "o.total_amount")
+    (right outer join, customers on the left, built skew-safe from its parts)."""
+    matched, _, orders_only = _customer_order_parts(spark, data_dir)
+    return matched.unionByName(orders_only).select("order_id", "customer_id", "first_name", "total_amount")
 
 
 CUSTOMERS_RIGHT_JOIN_ORDERS_SQL = """
@@ -528,16 +552,10 @@ FROM shop_customers c RIGHT JOIN shop_orders o ON c.customer_id = o.customer_id
 
 
 def customers_full_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full outer join of customers and orders; unmatched rows of both sides kept."""
-    customers = read_table(spark, data_dir, "shop_customers").alias("c")
-    orders = read_table(spark, data_dir, "shop_orders").alias("o")
-    joined = customers.join(orders, F.col("c.customer_id") == F.col("o.customer_id"), "full")
-    return joined.select(
-        F.coalesce(F.col("c.customer_id"), F.col("o.customer_id")).alias("customer_id"),
-        "c.first_name",
-        "o.order_id",
-        "o.total_amount",
-    )
+    """Full outer join of customers and orders; unmatched rows of both sides
+    kept (customer_id from the customer, else from the order)."""
+    matched, customers_only, orders_only = _customer_order_parts(spark, data_dir)
+    return matched.unionByName(customers_only).unionByName(orders_only)
 
 
 CUSTOMERS_FULL_JOIN_ORDERS_SQL = """
@@ -582,10 +600,11 @@ JOIN shop_products p ON i.product_id = p.product_id
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids with no order, and their number of distinct stored rows.
 
-    The anti-join runs first, so only customers without orders reach the
+    The anti-join runs first, against the distinct ordering ids (a hot
+    customer is one row there), so only customers without orders reach the
     whole-row de-duplication.
     """
-    buyers = read_table(spark, data_dir, "shop_orders").select("customer_id")
+    buyers = read_table(spark, data_dir, "shop_orders").select("customer_id").distinct()
     idle = read_table(spark, data_dir, "shop_customers").join(buyers, "customer_id", "left_anti")
     return idle.distinct().groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_versions"))
 
@@ -631,7 +650,7 @@ def distinct_customers_per_state_approx(spark: SparkSession, data_dir: str, rsd:
     ``rsd`` 0.01 keeps the 5% bound five standard errors away.
     """
     pairs = read_table(spark, data_dir, "shop_customers").select("customer_id", "state").distinct()
-    buyers = read_table(spark, data_dir, "shop_orders").select("customer_id")
+    buyers = read_table(spark, data_dir, "shop_orders").select("customer_id").distinct()
     ordering = pairs.join(buyers, "customer_id", "left_semi")
     return ordering.groupBy("state").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")

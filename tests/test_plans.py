@@ -53,3 +53,11 @@ def test_lines_aggregated_before_dimension_join(spark):
     plan = _plan(reports.category_line_revenue(spark, data_dir("sf0.001")))
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:]
+
+
+@pytest.mark.parametrize("job", [reports.customers_full_join_orders, reports.customers_with_orders,
+                                 reports.customers_right_join_orders])
+def test_outer_joins_built_from_splittable_parts(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    assert "FullOuter" not in plan and "LeftOuter" not in plan and "RightOuter" not in plan
+    assert "Inner" in plan and "LeftAnti" in plan
