@@ -211,7 +211,7 @@ def check_foreign_key(
 ) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key."""
     refs = child.select(key, column).where(F.col(column).isNotNull())
-    parents = parent.select(F.col(parent_key).alias(column))
+    parents = parent.select(F.col(parent_key).alias(column)).distinct()
     orphans = refs.join(parents, column, "left_anti")
     return count_report(orphans, table, key, column)
 
