@@ -83,9 +83,12 @@ def drop_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return df.where(~any_missing(df, columns))
 
 
-def drop_duplicates(df: DataFrame, order_key: str) -> DataFrame:
+def drop_duplicates(df: DataFrame, order_key: str | None = None) -> DataFrame:
     """Keep one row per group of rows equal in every column but ``order_key``
-    (NULLs equal): the one with the smallest ``order_key``."""
+    (NULLs equal): the one with the smallest ``order_key``.  Without an order
+    key, one copy of each group of identical rows."""
+    if order_key is None:
+        return df.dropDuplicates()
     data = [c for c in df.columns if c != order_key]
     kept = df.groupBy(*data).agg(F.min(order_key).alias(order_key))
     return kept.select(*df.columns)

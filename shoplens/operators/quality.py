@@ -122,15 +122,17 @@ def check_key_versions(df: DataFrame, table: str, key: str) -> DataFrame:
     )
 
 
-def check_unique_folded(df: DataFrame, table: str, key: str, column: str) -> DataFrame:
-    """Rows whose ``column`` equals, after case folding and accent removal,
-    the value of a row with a different ``key``; reported per key.
+def check_unique(df: DataFrame, table: str, key: str, column: str, fold: bool = True) -> DataFrame:
+    """Rows whose ``column`` equals the value of a row with a different
+    ``key``, reported per key; with ``fold`` values are compared after case
+    folding and accent removal, otherwise byte for byte.  NULL is ignored.
 
     Two rows of the same key sharing a value are no violation.  The shared
-    values are found per folded value (count of distinct keys), never by
+    values are found per (folded) value (count of distinct keys), never by
     pairing rows.
     """
-    keyed = with_fold_key(df.where(F.col(column).isNotNull()).select(key, column), column, "_fold")
+    present = df.where(F.col(column).isNotNull()).select(key, column)
+    keyed = with_fold_key(present, column, "_fold") if fold else present.withColumn("_fold", F.col(column))
     per_key_value = keyed.groupBy("_fold", key).agg(F.count(F.lit(1)).alias("_n"))
     shared = (
         per_key_value.groupBy("_fold").agg(F.count(F.lit(1)).alias("_keys")).where(F.col("_keys") >= 2)

@@ -56,7 +56,7 @@ def email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose email, ignoring case and accents, is also another
     customer's; spaces count, NULL emails are ignored."""
     customers = read_table(spark, data_dir, "shop_customers")
-    return Q.check_unique_folded(customers, "shop_customers", "customer_id", "email")
+    return Q.check_unique(customers, "shop_customers", "customer_id", "email")
 
 
 def product_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def test_email_fold_cases(spark):
         (10, None), (11, None),
     ]
     df = spark.createDataFrame(rows, "customer_id bigint, email string")
-    got = {r.key_value: r.n_rows for r in Q.check_unique_folded(df, "t", "customer_id", "email").collect()}
+    got = {r.key_value: r.n_rows for r in Q.check_unique(df, "t", "customer_id", "email").collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 7: 1, 8: 1}
 
 
@@ -172,3 +172,13 @@ def test_audit_equals_rules_one_by_one(spark, folder):
         part = job(spark, d).select(F.lit(rule).alias("rule"), *Q.VIOLATION_COLUMNS)
         one_by_one = part if one_by_one is None else one_by_one.unionByName(part)
     assert sorted(rows_of(P.integrity_report(spark, d)), key=str) == sorted(rows_of(one_by_one), key=str)
+
+
+def test_unique_byte_for_byte(spark):
+    # Made-up addresses for the test.
+    rows = [(1, "a@x.test"), (2, "A@x.test"), (3, "a@x.test"), (4, None)]
+    df = spark.createDataFrame(rows, "customer_id bigint, email string")
+    got = {r.key_value for r in Q.check_unique(df, "t", "customer_id", "email", fold=False).collect()}
+    assert got == {1, 3}
+    folded = {r.key_value for r in Q.check_unique(df, "t", "customer_id", "email").collect()}
+    assert folded == {1, 2, 3}
