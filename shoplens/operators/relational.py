@@ -128,3 +128,56 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def outer_join_parts(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three parts of any outer join on ``key``: matched pairs (inner
+    join), left rows with no match, right rows with no match.
+
+    Adaptive execution splits a skewed key only on some sides of a join and
+    never in a full outer join.  Here pairs come from an inner join, which
+    it can split, and unmatched rows from anti-joins against the other
+    side's distinct keys, where de-duplication collapses a hot key to one
+    row.  NULL keys never match.  Non-key column names must not clash.
+    """
+    matched = left.join(right, key, "inner")
+    right_keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    left_keys = left.select(key).where(F.col(key).isNotNull()).distinct()
+    return matched, left.join(right_keys, key, "left_anti"), right.join(left_keys, key, "left_anti")
+
+
+def _padded(df: DataFrame, columns: Sequence) -> DataFrame:
+    """``df`` with NULL columns of the given fields in the given order."""
+    present = set(df.columns)
+    return df.select(
+        *[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in columns]
+    )
+
+
+def _join_fields(left: DataFrame, right: DataFrame, key: str) -> list:
+    fields = [left.schema[key]]
+    fields += [f for f in left.schema.fields if f.name != key]
+    fields += [f for f in right.schema.fields if f.name != key]
+    return fields
+
+
+def left_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left LEFT JOIN right USING (key)``, built from skew-splittable parts."""
+    matched, left_only, _ = outer_join_parts(left, right, key)
+    fields = _join_fields(left, right, key)
+    return _padded(matched, fields).unionByName(_padded(left_only, fields))
+
+
+def right_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left RIGHT JOIN right USING (key)``, built from skew-splittable parts."""
+    matched, _, right_only = outer_join_parts(left, right, key)
+    fields = _join_fields(left, right, key)
+    return _padded(matched, fields).unionByName(_padded(right_only, fields))
+
+
+def full_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left FULL JOIN right USING (key)`` (the key from whichever side has
+    it), built from skew-splittable parts."""
+    matched, left_only, right_only = outer_join_parts(left, right, key)
+    fields = _join_fields(left, right, key)
+    return _padded(matched, fields).unionByName(_padded(left_only, fields)).unionByName(_padded(right_only, fields))

@@ -497,39 +497,18 @@ FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
 """
 
 
-def _customer_order_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Matched (customer, order) pairs, customers without orders, and orders
-    without a stored customer, which together make every outer join of the
-    two tables.
-
-    Adaptive execution can split a skewed key only on certain sides of a join
-    (never in a full outer join), and a marketplace account may hold a large
-    share of all orders.  So pairs come from an inner join, which it can
-    split, and the unmatched rows from anti-joins against the other table's
-    distinct keys, where de-duplication collapses a hot key to one row.
-    """
+def _customers_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     customers = read_table(spark, data_dir, "shop_customers").select("customer_id", "first_name")
     orders = read_table(spark, data_dir, "shop_orders").select("customer_id", "order_id", "total_amount")
-    matched = customers.join(orders, "customer_id", "inner")
-    buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    customers_only = customers.join(buyers, "customer_id", "left_anti").select(
-        "customer_id",
-        "first_name",
-        F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("decimal(12,2)").alias("total_amount"),
-    )
-    orders_only = orders.join(known, "customer_id", "left_anti").select(
-        "customer_id", F.lit(None).cast("string").alias("first_name"), "order_id", "total_amount"
-    )
-    return matched.select("customer_id", "first_name", "order_id", "total_amount"), customers_only, orders_only
+    return customers, orders
 
 
 def customers_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row with each of its orders; customers without orders
-    get NULL order columns (left outer join, built skew-safe from its parts)."""
-    matched, customers_only, _ = _customer_order_parts(spark, data_dir)
-    return matched.unionByName(customers_only)
+    get NULL order columns.  A marketplace account may hold a large share of
+    all orders, so the join is built from skew-splittable parts
+    (:func:`shoplens.operators.relational.outer_join_parts`)."""
+    return R.left_outer_join(*_customers_and_orders(spark, data_dir), "customer_id")
 
 
 CUSTOMERS_WITH_ORDERS_SQL = """
@@ -541,8 +520,8 @@ FROM shop_customers c LEFT JOIN shop_orders o ON c.customer_id = o.customer_id
 def customers_right_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's first name where the customer exists
     (right outer join, customers on the left, built skew-safe from its parts)."""
-    matched, _, orders_only = _customer_order_parts(spark, data_dir)
-    return matched.unionByName(orders_only).select("order_id", "customer_id", "first_name", "total_amount")
+    joined = R.right_outer_join(*_customers_and_orders(spark, data_dir), "customer_id")
+    return joined.select("order_id", "customer_id", "first_name", "total_amount")
 
 
 CUSTOMERS_RIGHT_JOIN_ORDERS_SQL = """
@@ -554,8 +533,7 @@ FROM shop_customers c RIGHT JOIN shop_orders o ON c.customer_id = o.customer_id
 def customers_full_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer join of customers and orders; unmatched rows of both sides
     kept (customer_id from the customer, else from the order)."""
-    matched, customers_only, orders_only = _customer_order_parts(spark, data_dir)
-    return matched.unionByName(customers_only).unionByName(orders_only)
+    return R.full_outer_join(*_customers_and_orders(spark, data_dir), "customer_id")
 
 
 CUSTOMERS_FULL_JOIN_ORDERS_SQL = """

@@ -1,6 +1,7 @@
 """DataFrame-level operators on small tables built here: CSV scan with type
-inference (against pandas), declared-type checks, checked inserts and one
-all-or-nothing change batch."""
+inference (against pandas), declared-type checks, checked inserts, one
+all-or-nothing change batch, and outer joins built from splittable parts
+(against Spark's own joins)."""
 
 from __future__ import annotations
 
@@ -152,3 +153,21 @@ def test_csv_scan_agrees_with_pandas(spark, tmp_path):
     cleaned = C.clean_pipeline(got.withColumn("final_price", got["final_price"].cast("string")),
                                "final_price", "product_id")
     assert rows_of(cleaned.select("product_id", "total_amount")) == [(1, 1299.5)]
+
+
+@pytest.mark.parametrize("how", ["left", "right", "full"])
+def test_outer_joins_equal_native_joins(spark, how):
+    from shoplens.operators import relational as R
+
+    left = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (2, "b"), (None, "n"), (4, "d")] + [(7, f"h{i}") for i in range(3)],
+        "k bigint, lv string",
+    )
+    right = spark.createDataFrame(
+        [(1, 10.0), (3, 30.0), (None, 0.0), (4, 40.0), (4, 41.0)] + [(7, float(i)) for i in range(50)],
+        "k bigint, rv double",
+    )
+    ours = {"left": R.left_outer_join, "right": R.right_outer_join, "full": R.full_outer_join}[how](left, right, "k")
+    native = left.join(right, "k", how)
+    assert ours.columns == native.columns
+    assert sorted(rows_of(ours), key=repr) == sorted(rows_of(native), key=repr)
