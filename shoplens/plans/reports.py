@@ -543,9 +543,21 @@ FROM shop_customers c FULL OUTER JOIN shop_orders o ON c.customer_id = o.custome
 
 
 def customer_order_union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A full outer join simulated as the distinct union of a left and a right join."""
-    left = customers_with_orders(spark, data_dir)
-    right = customers_right_join_orders(spark, data_dir).select("customer_id", "first_name", "order_id", "total_amount")
+    """A full outer join simulated as the distinct union of a left and a right join.
+
+    The left join's rows are the matched pairs plus customers without
+    orders; the right join's rows are the same pairs plus orders without a
+    customer.  Both are built from one set of join parts, so the matched
+    pairs are computed once and the union removes the repeated rows.
+    """
+    customers, orders = _customers_and_orders(spark, data_dir)
+    matched, customers_only, orders_only = R.outer_join_parts(customers, orders, "customer_id")
+    columns = ["customer_id", "first_name", "order_id", "total_amount"]
+    no_order = [F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("decimal(12,2)").alias("total_amount")]
+    left = matched.select(*columns).unionByName(customers_only.select("customer_id", "first_name", *no_order))
+    right = matched.select(*columns).unionByName(
+        orders_only.select("customer_id", F.lit(None).cast("string").alias("first_name"), "order_id", "total_amount")
+    )
     return R.union_distinct(left, right)
 
 
