@@ -16,8 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
-from shoplens.sources.schemas import SCHEMAS
+from shoplens.sources.schemas import NAMESPACE_NAMES, SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -121,3 +122,25 @@ def literal_rows(spark: SparkSession, schema: str | T.StructType, rows: list[tup
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
     ]
     return spark.range(1).select(F.inline(F.array(*values)))
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables of ``data_dir`` as temporary views for Spark SQL.
+
+    Each table is typed as declared and registered under its stored name
+    (``shop_orders``) and, for the four shop tables, its short name
+    (``orders``).  Tables missing from the folder are skipped.  Returns the
+    registered view names.
+    """
+    registered = []
+    for name in names or list(SCHEMAS):
+        try:
+            df = read_table(spark, data_dir, name)
+        except AnalysisException:
+            continue
+        df.createOrReplaceTempView(name)
+        registered.append(name)
+        if name in NAMESPACE_NAMES:
+            df.createOrReplaceTempView(NAMESPACE_NAMES[name])
+            registered.append(NAMESPACE_NAMES[name])
+    return registered

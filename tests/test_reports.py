@@ -149,3 +149,15 @@ def test_year_range_equals_extracted_year(spark, odd, year):
     ranged = R.customers_joined_in_year(spark, odd, year=year)
     extracted = R.customers_full_scan(spark, odd).where(F.year("join_date") == year)
     assert sorted(rows_of(ranged), key=str) == sorted(rows_of(extracted), key=str)
+
+
+def test_sql_over_registered_views(spark, sf0001):
+    from shoplens.sources.tables import register_views
+
+    names = register_views(spark, sf0001)
+    assert {"orders", "shop_orders", "customers", "product_listings"} <= set(names)
+    by_sql = spark.sql(
+        "SELECT status, COUNT(*) AS order_count, SUM(total_amount) AS total_revenue FROM orders GROUP BY status"
+    )
+    by_job = R.order_status_revenue(spark, sf0001)
+    assert sorted(rows_of(by_sql), key=repr) == sorted(rows_of(by_job), key=repr)
