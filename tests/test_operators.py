@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import pandas as pd
@@ -171,3 +172,31 @@ def test_outer_joins_equal_native_joins(spark, how):
     native = left.join(right, "k", how)
     assert ours.columns == native.columns
     assert sorted(rows_of(ours), key=repr) == sorted(rows_of(native), key=repr)
+
+
+def test_csv_scan_custom_tokens_without_inference(spark, tmp_path):
+    # Made-up file; '-' counts as missing here, 'NA' does not.
+    path = tmp_path / "p.csv"
+    path.write_text("a,b\n1,-\nNA,2\n", encoding="utf-8")
+    got = csv_scan(spark, str(path), na_values=["-"], infer=False)
+    assert [f.dataType.simpleString() for f in got.schema.fields] == ["string", "string"]
+    assert sorted(rows_of(got), key=repr) == sorted([("1", None), ("NA", "2")], key=repr)
+
+
+def test_clustered_write_of_customers_prunes_by_state(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans.tables import clustered_write
+    from shoplens.sources.tables import read_table
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    customers = read_table(spark, d, "shop_customers")
+    out = str(tmp_path / "customers")
+    clustered_write(customers, out, "state", "join_date")
+    back = spark.read.schema(S.CUSTOMERS).parquet(out).select(*S.CUSTOMERS.fieldNames())
+    assert back.count() == customers.count()
+    lenko = back.where((F.col("state") == "Lenko") & (F.col("join_date") >= F.lit(dt.date(2024, 1, 1))))
+    plan = lenko._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "Lenko" in plan
+    want = customers.where((F.col("state") == "Lenko") & (F.col("join_date") >= F.lit(dt.date(2024, 1, 1))))
+    assert sorted(rows_of(lenko), key=repr) == sorted(rows_of(want), key=repr)
