@@ -1,5 +1,6 @@
-"""Command-line runner: ``python -m shoplens list`` or
-``python -m shoplens run JOB DATA_DIR [--show N | --output PATH]``.
+"""Command-line runner: ``python -m shoplens list``,
+``python -m shoplens run JOB DATA_DIR [--show N | --output PATH]`` or
+``python -m shoplens sql DATA_DIR "SELECT ..."``.
 
 Uses the active Spark configuration (``spark-submit`` options or
 ``spark-defaults.conf``); jobs that store tables write them below
@@ -44,8 +45,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     run.add_argument("--output", help="write the result as Parquet to this folder instead of printing")
+    sql = sub.add_parser("sql", help="run a SQL statement over the tables of a data folder")
+    sql.add_argument("data_dir")
+    sql.add_argument("statement")
+    sql.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
+    if args.command == "sql":
+        from pyspark.sql import SparkSession
+
+        from shoplens.sources.tables import register_views
+
+        spark = SparkSession.builder.appName("shoplens sql").getOrCreate()
+        register_views(spark, args.data_dir)
+        spark.sql(args.statement).show(args.show, truncate=False)
+        return 0
+
     registry = jobs()
     if args.command == "list":
         for name, fn in registry.items():

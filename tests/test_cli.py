@@ -20,3 +20,8 @@ def test_runs_a_job_to_parquet(spark, tmp_path):
     assert main(["run", "total_order_count", data_dir("sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).collect()[0][0] > 0
     assert main(["run", "no_such_job", data_dir("sf0.001")]) == 2
+
+
+def test_sql_command(spark, capsys):
+    assert main(["sql", data_dir("sf0.001"), "SELECT COUNT(*) AS n FROM orders", "--show", "1"]) == 0
+    assert "n" in capsys.readouterr().out
