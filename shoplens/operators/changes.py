@@ -10,7 +10,7 @@ batches one at a time:
 
 * Every batch starts OPEN (or FAILED when a rule that depends only on the
   stored tables fails).
-* In each round, a batch is decided when its verdict is the same whatever the
+* In each round, a batch is decided when its ruling is the same whatever the
   earlier OPEN batches turn out to be: a key is surely taken when an earlier
   APPLIED batch claims it, surely free when no earlier non-FAILED batch
   does; a stock level is bounded below by counting every earlier OPEN
@@ -117,8 +117,8 @@ def prior_sums(
 # ------------------------------------------------------------ ordered decisions
 
 
-def key_verdicts(claims: DataFrame, states: DataFrame, unit: Sequence[str], key: str | Sequence[str]) -> DataFrame:
-    """Verdict per OPEN unit on 'the key it claims is not taken earlier'.
+def key_rulings(claims: DataFrame, states: DataFrame, unit: Sequence[str], key: str | Sequence[str]) -> DataFrame:
+    """Ruling per OPEN unit on 'the key it claims is not taken earlier'.
 
     ``claims`` has (unit..., seq, key); ``states`` (unit..., state).  Per key,
     the earliest APPLIED and the earliest non-FAILED claim decide: an earlier
@@ -132,18 +132,18 @@ def key_verdicts(claims: DataFrame, states: DataFrame, unit: Sequence[str], key:
         F.min("seq").alias("_first_live"),
     )
     open_claims = live.where(F.col("state") == OPEN).join(per_key, key, "inner")
-    verdict = (
+    ruling = (
         F.when(F.col("_first_applied") < F.col("seq"), F.lit(FAIL))
         .when(F.col("_first_live") >= F.col("seq"), F.lit(PASS))
         .otherwise(F.lit(WAIT))
     )
-    return open_claims.select(*unit, verdict.alias("verdict"))
+    return open_claims.select(*unit, ruling.alias("ruling"))
 
 
-def stock_verdicts(
+def stock_rulings(
     changes: DataFrame, states: DataFrame, unit: Sequence[str], stock: DataFrame
 ) -> DataFrame:
-    """Verdict per OPEN unit and product on 'stock stays at least 0'.
+    """Ruling per OPEN unit and product on 'stock stays at least 0'.
 
     ``changes`` has (unit..., seq, bucket, product_id, change) with one row
     per unit and product; ``stock`` has (product_id, stock) for products
@@ -161,13 +161,13 @@ def stock_verdicts(
     summed = prior_sums(live, "product_id", "bucket", ["seq"], ["_applied", "_down", "_up"])
     with_stock = summed.where(F.col("state") == OPEN).join(stock, "product_id", "left")
     base = F.col("stock") + F.col("prior__applied") + F.col("change")
-    verdict = (
+    ruling = (
         F.when(F.col("stock").isNull(), F.lit(PASS))
         .when(base + F.col("prior__down") >= 0, F.lit(PASS))
         .when(base + F.col("prior__up") < 0, F.lit(FAIL))
         .otherwise(F.lit(WAIT))
     )
-    return with_stock.select(*unit, verdict.alias("verdict"))
+    return with_stock.select(*unit, ruling.alias("ruling"))
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -233,20 +233,20 @@ def decide_in_order(
         if states.where(F.col("state") == OPEN).isEmpty():
             break
         just_states = states.select(*unit, "state")
-        parts = [key_verdicts(claims, just_states, unit, ["kind", "key"])] if claims is not None else []
+        parts = [key_rulings(claims, just_states, unit, ["kind", "key"])] if claims is not None else []
         if stock_changes is not None:
-            parts.append(stock_verdicts(stock_changes, just_states, unit, stock))
+            parts.append(stock_rulings(stock_changes, just_states, unit, stock))
         if parts:
-            per_unit = Q.union_all(parts).groupBy(*unit).agg(F.min("verdict").alias("verdict"))
+            per_unit = Q.union_all(parts).groupBy(*unit).agg(F.min("ruling").alias("ruling"))
             joined = states.join(per_unit, list(unit), "left")
         else:
-            joined = states.withColumn("verdict", F.lit(None).cast("int"))
+            joined = states.withColumn("ruling", F.lit(None).cast("int"))
         moved = joined.select(
             *unit,
             "seq",
             F.when(F.col("state") != OPEN, F.col("state"))
-            .when(F.coalesce(F.col("verdict"), F.lit(PASS)) == PASS, F.lit(APPLIED))
-            .when(F.col("verdict") == FAIL, F.lit(FAILED))
+            .when(F.coalesce(F.col("ruling"), F.lit(PASS)) == PASS, F.lit(APPLIED))
+            .when(F.col("ruling") == FAIL, F.lit(FAILED))
             .otherwise(F.lit(OPEN))
             .alias("state"),
         )
