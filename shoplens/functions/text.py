@@ -14,7 +14,7 @@ import functools
 import sys
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,7 +92,7 @@ _fold_udf = _make_fold_udf()
 
 
 def is_ascii(c: str | Column) -> Column:
-    return col_of(c).rlike(r"^[\x00-\x7F]*$")
+    return col_of(c).rlike(r"^[\x00-\x7F]*\z")
 
 
 def fold_key_ascii(c: str | Column) -> Column:
@@ -105,7 +105,7 @@ def fold_key_any(c: str | Column) -> Column:
     return _fold_udf(col_of(c))
 
 
-def with_fold_key(df, column: str, key: str = "fold_key"):
+def with_fold_key(df: DataFrame, column: str, key: str = "fold_key") -> DataFrame:
     """Add ``key``: ``column`` case-folded with accents (combining marks) removed.
 
     ASCII rows take the JVM path; only the (rare) non-ASCII rows cross to
