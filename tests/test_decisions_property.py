@@ -49,3 +49,17 @@ def test_engine_matches_replay(spark, tmp_path, units, start_stock):
     stock = spark.createDataFrame([(1, start_stock)], "product_id bigint, stock bigint")
     got = X.decide_in_order(spark, units_df, ["id"], [(claims, "key")], moves, stock, str(tmp_path / f"r{n}"))
     assert {r.id: r.applied for r in got.collect()} == replay(units, {1: start_stock, 2: None})
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(st.sampled_from([1, 2, 3]), st.integers(-5, 5)), min_size=1, max_size=40),
+       width=st.integers(1, 7))
+def test_prior_sums_match_running_sum(spark, values, width):
+    rows = [(k, seq // width, seq, v) for seq, (k, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "k bigint, bucket int, seq int, v bigint")
+    got = {r.seq: r.prior_v for r in X.prior_sums(df, "k", "bucket", ["seq"], ["v"]).collect()}
+    running, want = {}, {}
+    for k, _, seq, v in rows:
+        want[seq] = running.get(k, 0)
+        running[k] = running.get(k, 0) + v
+    assert got == want
