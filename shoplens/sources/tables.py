@@ -32,6 +32,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The SparkContext's checkpoint folder, or a scratch one for a local
+    session without any; None where there is no SparkContext (Spark Connect)."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return None
+    value = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not value and sc.master.startswith("local"):
+        # A single-machine session may use a scratch folder of its own.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
+        value = sc.getCheckpointDir()
+    return value
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach: the session's ``spark.checkpoint.dir``.
 
@@ -45,13 +60,7 @@ def shared_dir(spark: SparkSession) -> str:
     except Exception:
         value = None
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value and spark.sparkContext.master.startswith("local"):
-        # A single-machine session may use a scratch folder of its own.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
-        value = spark.sparkContext.getCheckpointDir()
+        value = _context_checkpoint_dir(spark)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
