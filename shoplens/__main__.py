@@ -37,6 +37,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m shoplens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

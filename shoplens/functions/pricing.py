@@ -39,4 +39,5 @@ def in_year(c: str | Column, year: int) -> Column:
 
 
 def as_date(value) -> dt.date:
+    """A date from a date or an ISO ``YYYY-MM-DD`` string."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

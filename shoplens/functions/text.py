@@ -33,6 +33,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a column name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -43,6 +44,7 @@ def is_missing(c: str | Column) -> Column:
 
 
 def null_if_missing(c: str | Column) -> Column:
+    """The value, or NULL when it is one of the missing tokens."""
     c = col_of(c)
     return F.when(~c.isin(MISSING_TOKENS), c)
 
@@ -92,6 +94,7 @@ _fold_udf = _make_fold_udf()
 
 
 def is_ascii(c: str | Column) -> Column:
+    """TRUE when every character is ASCII."""
     return col_of(c).rlike(r"^[\x00-\x7F]*\z")
 
 

@@ -60,6 +60,7 @@ def profile_missing(df: DataFrame) -> DataFrame:
 
 
 def any_missing(df: DataFrame, columns: Sequence[str] | None = None) -> F.Column:
+    """TRUE when any of ``columns`` (default all) holds a missing value."""
     columns = list(columns or df.columns)
     by_name = {f.name: f for f in df.schema.fields}
     cond = F.lit(False)

@@ -76,10 +76,12 @@ def check_value_rules(df: DataFrame, table: str, key: str, flags: Mapping[tuple[
 
 
 def empty_report(spark) -> DataFrame:
+    """An empty violation report."""
     return literal_rows(spark, "table_name string, key_value bigint, column_name string, n_rows bigint", [])
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of ``parts`` (columns matched by name), repeats kept."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -20,6 +20,7 @@ from shoplens.functions.text import col_of
 
 
 def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The columns ``cols``, in that order."""
     return df.select(*cols)
 
 
@@ -34,6 +35,7 @@ def filter_not_equal(df: DataFrame, column: str, value) -> DataFrame:
 
 
 def filter_greater(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` is strictly greater than ``value``; NULL is excluded."""
     return df.where(F.col(column) > F.lit(value))
 
 
@@ -43,18 +45,22 @@ def filter_between(df: DataFrame, column: str, low, high) -> DataFrame:
 
 
 def filter_from(df: DataFrame, column: str, start) -> DataFrame:
+    """Rows whose ``column`` is on or after ``start``; NULL is excluded."""
     return df.where(F.col(column) >= F.lit(start))
 
 
 def filter_year(df: DataFrame, column: str, year: int) -> DataFrame:
+    """Rows whose date ``column`` falls in ``year``, as a range both Parquet bounds can use."""
     return df.where(in_year(column, year))
 
 
 def filter_in(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """Rows whose ``column`` is one of ``values``."""
     return df.where(F.col(column).isin(list(values)))
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``cols`` (NULLs equal)."""
     return df.select(*cols).distinct()
 
 
@@ -105,10 +111,12 @@ def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def month_start(c: str | Column) -> Column:
+    """First day of the calendar month of a date."""
     return F.trunc(col_of(c), "month")
 
 
 def extract_year(c: str | Column) -> Column:
+    """Calendar year of a date as an int (for projection; filter with a range)."""
     return F.year(col_of(c)).cast("int")
 
 

@@ -41,6 +41,7 @@ def _missing_sql(c: str) -> str:
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listing export, typed as declared (every field but line_no is text)."""
     return read_table(spark, data_dir, TABLE)
 
 

@@ -22,6 +22,7 @@ from shoplens.sources.schemas import NAMESPACE_NAMES, SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` is stored under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
