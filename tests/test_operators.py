@@ -200,3 +200,21 @@ def test_clustered_write_of_customers_prunes_by_state(spark, tmp_path):
     assert "PartitionFilters" in plan and "Lenko" in plan
     want = customers.where((F.col("state") == "Lenko") & (F.col("join_date") >= F.lit(dt.date(2024, 1, 1))))
     assert sorted(rows_of(lenko), key=repr) == sorted(rows_of(want), key=repr)
+
+
+def test_small_relational_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators import relational as R
+
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "n bigint, s string")
+    fixed = R.stamp_date(df, "order_date", dt.date(2026, 4, 1))
+    assert {r.order_date for r in fixed.collect()} == {dt.date(2026, 4, 1)}
+    today = R.stamp_date(df, "order_date").select(F.max("order_date") == F.current_date()).collect()[0][0]
+    assert today
+    counts = rows_of(R.table_row_counts({"x": df, "empty": df.limit(0)}))
+    assert sorted(counts) == [("empty", 0), ("x", 3)]
+    assert [r.n for r in R.head_rows(df, "n", 5).collect()] == [1, 2, 3]
+    assert [r.n for r in R.tail_rows(df, "n", 2).collect()] == [2, 3]
+    ranked = rows_of(R.top_k(df, [F.desc("n")], 2).select("rank", "n"))
+    assert ranked == [(1, 3), (2, 2)]
