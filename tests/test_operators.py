@@ -218,3 +218,16 @@ def test_small_relational_helpers(spark):
     assert [r.n for r in R.tail_rows(df, "n", 2).collect()] == [2, 3]
     ranked = rows_of(R.top_k(df, [F.desc("n")], 2).select("rank", "n"))
     assert ranked == [(1, 3), (2, 2)]
+
+
+def test_checked_insert_customer_default_and_width(spark, shop):
+    # Made-up customers; the first omits is_premium, the second has a 51-character name.
+    ddl = "customer_id bigint, first_name string, last_name string, email string, city string, state string, join_date date"
+    ok_row = spark.createDataFrame([(5, "Eva", "Lund", "eva@shop.test", "Bergen", "West", dt.date(2024, 3, 3))], ddl)
+    table, violations = X.checked_insert(shop, "shop_customers", ok_row)
+    assert violations.isEmpty()
+    assert table.where("customer_id = 5").select("is_premium").collect()[0][0] is False
+    long_row = spark.createDataFrame([(6, "x" * 51, "Lund", "x@shop.test", "Bergen", "West", dt.date(2024, 3, 3))], ddl)
+    table, violations = X.checked_insert(shop, "shop_customers", long_row)
+    assert table.count() == 2
+    assert [(r.rule, r.column_name) for r in violations.collect()] == [("length", "first_name")]
