@@ -161,3 +161,14 @@ def test_sql_over_registered_views(spark, sf0001):
     )
     by_job = R.order_status_revenue(spark, sf0001)
     assert sorted(rows_of(by_sql), key=repr) == sorted(rows_of(by_job), key=repr)
+
+
+def test_register_views_skips_missing_tables(spark, tmp_path, sf0001):
+    import shutil
+
+    from shoplens.sources.tables import register_views
+
+    shutil.copy(f"{sf0001}/shop_products.parquet", tmp_path / "shop_products.parquet")
+    names = register_views(spark, str(tmp_path))
+    assert names == ["shop_products", "products"]
+    assert spark.sql("SELECT COUNT(*) FROM products").collect()[0][0] > 0
