@@ -172,3 +172,25 @@ def test_register_views_skips_missing_tables(spark, tmp_path, sf0001):
     names = register_views(spark, str(tmp_path))
     assert names == ["shop_products", "products"]
     assert spark.sql("SELECT COUNT(*) FROM products").collect()[0][0] > 0
+
+
+def test_price_tier_rule_on_random_prices(spark):
+    from decimal import Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from shoplens.functions.pricing import price_tier
+
+    prices = st.one_of(st.none(), st.decimals(min_value=Decimal("-10"), max_value=Decimal("4000"), places=2))
+
+    @settings(max_examples=5, deadline=None)
+    @given(values=st.lists(prices, min_size=1, max_size=30))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "p decimal(10,2)")
+        got = [r[0] for r in df.select(price_tier("p")).collect()]
+        want = ["Budget" if v is not None and v < 1000 else
+                "Mid-Range" if v is not None and v <= 3000 else "Premium" for v in values]
+        assert got == want
+
+    check()
