@@ -11,6 +11,7 @@ import heapq
 import json
 import os
 import unicodedata
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -78,9 +79,9 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     ends = np.cumsum([len(w) for w in data], dtype=np.int64)
     text = np.frombuffer(b"".join(data), np.uint8)
     n = len(text)
-    symbol = np.append(vocabulary.first_ids[text], -1)
+    symbol = np.append(vocabulary.first_ids[text], -1).astype(np.int32)
     symbol[ends - 1] = vocabulary.last_ids[text[ends - 1]]
-    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
     after[ends - 1] = n  # n: nothing
     before[np.append(0, ends[:-1])] = n
 
@@ -88,7 +89,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
 
     def enter(left: np.ndarray) -> list[int]:
         """Enter the pairs that begin at ``left``; ranks that are new in the index."""
-        wanted = symbol[left] * len(vocabulary.tokens) + symbol[after[left]]
+        wanted = symbol[left].astype(np.int64) * len(vocabulary.tokens) + symbol[after[left]]
         at = np.minimum(np.searchsorted(vocabulary.pairs, wanted), len(vocabulary.pairs) - 1)
         known = vocabulary.pairs[at] == wanted
         ranks = vocabulary.ranks[at[known]]
@@ -125,10 +126,10 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
         for fresh in enter(np.concatenate([ahead[ahead < n], left[behind < n]])):
             heapq.heappush(active, fresh)
     kept = symbol[:n] >= 0
-    return symbol[:n][kept].astype(np.int32), np.append(0, np.cumsum(kept)[ends - 1]).astype(np.int64)
+    return symbol[:n][kept], np.append(0, np.cumsum(kept)[ends - 1]).astype(np.int64)
 
 
-def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 32 << 20) -> Column:
+def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 8 << 20) -> Column:
     """Token ids of a text column as array<int>; NULL and empty texts have none.
 
     Within a task, texts of about ``block_chars`` characters are encoded
@@ -152,21 +153,21 @@ def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 32
             return cut.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
 
         def encoded(texts: list[np.ndarray], pieces: dict[str, int]) -> Iterator[np.ndarray]:
-            number = _numbering()
-            cuts = [[number[w] for w in words_of(piece)] for piece in pieces]
-            specials = {number[w]: i for w, i in vocabulary.special.items() if w in number}
+            number, words, cuts = _numbering(), array("i"), array("i", [0])
+            for piece in pieces:
+                words.extend(map(number.__getitem__, words_of(piece)))
+                cuts.append(len(words))
             ids, starts = encode_words(list(number), vocabulary)
-            parts = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]
-            for word, i in specials.items():
-                parts[word] = np.array([i], np.int32)
-            whole = [parts[words[0]] if len(words) == 1 else np.concatenate([ids[:0], *(parts[w] for w in words)]) for words in cuts]
-            sizes = np.array([len(w) for w in whole])
-            ids = np.concatenate([ids[:0], *whole])
-            starts = np.cumsum(sizes) - sizes
-            for own in texts:
-                size = sizes[own]
-                within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                yield ids[np.repeat(starts[own], size) + within]
+            starts, sizes = starts[:-1], np.diff(starts)
+            for word, i in vocabulary.special.items():
+                if word in number:
+                    starts[number[word]], sizes[number[word]] = len(ids), 1
+                    ids = np.append(ids, np.int32(i))
+            own = np.frombuffer(words, np.int32)
+            ends = np.append(0, np.cumsum(sizes[own]))[np.frombuffer(cuts, np.int32)]
+            ids = _gathered(ids, starts, sizes, own)
+            for text in texts:
+                yield _gathered(ids, ends[:-1], np.diff(ends), text)
 
         for batch in batches:
             found: list[np.ndarray] = []
@@ -187,6 +188,13 @@ def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 32
     return encode(text)
 
 
+def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen stretches of ``values``, one after the other."""
+    size = sizes[chosen]
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    return values[np.repeat(starts[chosen], size) + within]
+
+
 def _numbering() -> dict[str, int]:
     """A dictionary that gives every new key the next number."""
     numbers: dict[str, int] = defaultdict()

@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.store import stored
 from shoplens.llm.words import SPACES
@@ -114,7 +115,7 @@ def _first_occurrences(min_docs: int):
     return first_occurrences
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _bitmap(n_lines: pa.Array, positions: pa.Array) -> pa.Array:
     out = []
     for n, dropped in zip(n_lines.to_pylist(), positions.to_pylist()):
@@ -124,7 +125,7 @@ def _bitmap(n_lines: pa.Array, positions: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
     out = []
     for text, bitmap in zip(texts, bitmaps):

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.graph import components
 from shoplens.llm.store import stored
@@ -67,7 +68,7 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.9, id_col: str = "ve
     return result.select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _plain(vectors: pa.Array) -> pa.Array:
     """The numbers of each usable vector, scaled to at most 1 if they are extreme; NULL for others."""
     out = []

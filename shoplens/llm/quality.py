@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.boosted_trees import Trees, fit_trees, tree_scores
 from shoplens.llm.words import SPACES, blocks, window_hashes, word_bounds, word_hashes
@@ -40,7 +41,7 @@ def text_counts(text: str = "text"):
     return _counts(text)
 
 
-@F.arrow_udf("struct<" + ", ".join(f"{c}: long" for c in COUNTS + MORE_COUNTS) + ">")
+@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS + MORE_COUNTS]))
 def _counts(texts: pa.Array) -> pa.Array:
     kinds = np.zeros((5, 256), bool)  # bytes that begin a character in a word; symbols; capitals; digits; marks
     kinds[0] = (np.arange(256) & 0xC0) != 0x80
