@@ -32,11 +32,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.text import with_fold_key
 from shoplens.operators import quality as Q
 from shoplens.sources import schemas as S
+from shoplens.sources.tables import is_complete
 
 OPEN, APPLIED, FAILED = 0, 1, 2
 FAIL, WAIT, PASS = 0, 1, 2
@@ -170,15 +170,6 @@ def stock_rulings(
     return with_stock.select(*unit, ruling.alias("ruling"))
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        _ = df.schema
-        return df
-    except AnalysisException:
-        return None
-
-
 def decide_in_order(
     spark: SparkSession,
     units: DataFrame,
@@ -187,7 +178,6 @@ def decide_in_order(
     stock_changes: DataFrame | None,
     stock: DataFrame | None,
     work_dir: str,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Decide which units apply, in ``seq`` order, each wholly or not at all.
 
@@ -196,15 +186,13 @@ def decide_in_order(
     frames of (unit..., seq, key): a unit fails when an earlier applied unit
     claims the same key.  ``stock_changes``/``stock`` add the stock rule.
     Returns (unit..., seq, applied).  Round states are stored under
-    ``work_dir``; a rerun continues from the last stored round.
+    ``work_dir``; a rerun continues from the last round that was stored to its
+    end.  Every round decides at least the earliest open unit.
     """
     start = 0
     states = None
-    while True:
-        stored = _read_if_present(spark, f"{work_dir}/round={start:05d}")
-        if stored is None:
-            break
-        states, start = stored, start + 1
+    while is_complete(spark, f"{work_dir}/round={start:05d}"):
+        states, start = spark.read.parquet(f"{work_dir}/round={start:05d}"), start + 1
     if states is None:
         # Pin the inputs of the rounds once, so every round (and a resumed
         # run) reads the same small files instead of re-deriving them.  All
@@ -229,9 +217,8 @@ def decide_in_order(
         stock_changes = spark.read.parquet(f"{work_dir}/stock_changes")
         stock = spark.read.parquet(f"{work_dir}/stock")
 
-    for r in range(start, max_rounds):
-        if states.where(F.col("state") == OPEN).isEmpty():
-            break
+    r = start
+    while not states.where(F.col("state") == OPEN).isEmpty():
         just_states = states.select(*unit, "state")
         parts = [key_rulings(claims, just_states, unit, ["kind", "key"])] if claims is not None else []
         if stock_changes is not None:
@@ -251,9 +238,7 @@ def decide_in_order(
             .alias("state"),
         )
         moved.write.mode("overwrite").parquet(f"{work_dir}/round={r:05d}")
-        states = spark.read.parquet(f"{work_dir}/round={r:05d}")
-    else:
-        raise RuntimeError("batches left undecided after the round limit")
+        states, r = spark.read.parquet(f"{work_dir}/round={r:05d}"), r + 1
     return states.select(*unit, "seq", (F.col("state") == APPLIED).alias("applied"))
 
 

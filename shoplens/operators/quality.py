@@ -137,7 +137,10 @@ def check_unique(df: DataFrame, table: str, key: str, column: str, fold: bool =
     keyed = with_fold_key(present, column, "_fold") if fold else present.withColumn("_fold", F.col(column))
     per_key_value = keyed.groupBy("_fold", key).agg(F.count(F.lit(1)).alias("_n"))
     shared = (
-        per_key_value.groupBy("_fold").agg(F.count(F.lit(1)).alias("_keys")).where(F.col("_keys") >= 2)
+        # the row count keeps both uses of per_key_value alike, so that Spark computes it once
+        per_key_value.groupBy("_fold")
+        .agg(F.count(F.lit(1)).alias("_keys"), F.sum("_n").alias("_rows"))
+        .where((F.col("_keys") >= 2) & (F.col("_rows") >= 2))
     )
     violating = per_key_value.join(shared, "_fold", "left_semi")
     return violating.groupBy(key).agg(F.sum("_n").cast("bigint").alias("n_rows")).select(

@@ -22,13 +22,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.pricing import as_date
 from shoplens.functions.text import with_fold_key
 from shoplens.operators import changes as X
 from shoplens.sources import schemas as S
-from shoplens.sources.tables import fresh_dir, literal_rows, read_table, run_dir
+from shoplens.sources.tables import fresh_dir, input_fingerprint, is_complete, literal_rows, read_table, run_dir
 
 AS_OF = dt.date(2026, 4, 1)
 SEND = ["batch_id", "received_at"]
@@ -294,13 +293,12 @@ FROM k
 
 # ------------------------------------------------------------ ordered application
 
+SHOP_TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items"]
+SEND_TABLES = ["incoming_orders", "incoming_order_items", "stock_adjustments"]
+
 
 def _committed(spark: SparkSession, out_dir: str) -> bool:
-    try:
-        _ = spark.read.parquet(f"{out_dir}/_committed").schema
-        return True
-    except AnalysisException:
-        return False
+    return is_complete(spark, f"{out_dir}/_committed")
 
 
 def _commit(spark: SparkSession, out_dir: str) -> None:
@@ -384,10 +382,13 @@ def order_change_batches_apply(
     """Apply incoming order sends one by one in arrival order, each wholly or
     not at all, checking every shop rule and updating stock.
 
-    The job folder is derived from the inputs, so a rerun after a stop
-    resumes (or returns the committed result) instead of applying twice.
+    The job folder is derived from the inputs and their files, so a rerun after
+    a stop resumes (or returns the committed result) instead of applying twice,
+    and a rerun after new sends arrived decides all of them anew.
     """
-    out_dir = out_dir or run_dir(spark, "order_change_batches_apply", data_dir, as_date(as_of))
+    out_dir = out_dir or run_dir(
+        spark, "order_change_batches_apply", data_dir, as_date(as_of), input_fingerprint(spark, data_dir, SHOP_TABLES + SEND_TABLES)
+    )
     return apply_order_sends(spark, data_dir, out_dir, as_of)
 
 
@@ -447,7 +448,9 @@ def customer_signup_batches_apply(spark: SparkSession, data_dir: str, out_dir: s
     Writes ``outcomes`` (batch_id, applied, n_rows) and the new ``customers``
     table, then a commit marker; returns the outcomes.
     """
-    out_dir = out_dir or run_dir(spark, "customer_signup_batches_apply", data_dir)
+    out_dir = out_dir or run_dir(
+        spark, "customer_signup_batches_apply", data_dir, input_fingerprint(spark, data_dir, ["shop_customers", "customer_signups"])
+    )
     if not _committed(spark, out_dir):
         decided, signups = decide_signup_batches(spark, data_dir, f"{out_dir}/rounds")
         n_rows = signups.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -19,7 +19,7 @@ from shoplens.operators import cleaning as C
 from shoplens.operators import relational as R
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.schemas import LISTINGS
-from shoplens.sources.tables import fresh_dir, read_table
+from shoplens.sources.tables import fresh_dir, read_table, table_path
 
 TABLE = "product_listings"
 ORDER_KEY = "line_no"
@@ -139,16 +139,16 @@ def listing_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of the export."""
-    return C.profile_shape(listings(spark, data_dir))
+    """Row and column counts of the export as it is stored."""
+    return C.profile_shape(spark.read.parquet(table_path(data_dir, "product_listings")))
 
 
 LISTING_SHAPE_SQL = "SELECT COUNT(*) AS n_rows, CAST(11 AS INTEGER) AS n_columns FROM product_listings"
 
 
 def listing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns of the export with 1-based positions and Spark type names."""
-    return C.profile_schema(listings(spark, data_dir))
+    """Columns of the export as it is stored, with 1-based positions and Spark type names."""
+    return C.profile_schema(spark.read.parquet(table_path(data_dir, "product_listings")))
 
 
 def listing_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ all and stores one report; ``order_lines_quarantine_split`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import quality as Q
@@ -219,18 +219,17 @@ def classify_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct order lines with the sorted list of rules each one breaks.
 
     Exact repeats collapse first; an item id left on two or more distinct
-    lines breaks 'key'.  Order and product existence are joins against the
+    lines breaks 'key'.  One shuffle by item id serves both steps.  Order and product existence are joins against the
     parents' distinct keys.
     """
-    lines = read_table(spark, data_dir, "shop_order_items").distinct()
-    key_counts = lines.groupBy("item_id").agg(F.count(F.lit(1)).alias("_versions"))
+    lines = read_table(spark, data_dir, "shop_order_items").repartition("item_id").distinct()
+    lines = lines.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("item_id")))
     orders = read_table(spark, data_dir, "shop_orders").select("order_id").distinct().withColumn("_has_order", F.lit(True))
     products = (
         read_table(spark, data_dir, "shop_products").select("product_id").distinct().withColumn("_has_product", F.lit(True))
     )
     flagged = (
-        lines.join(key_counts, "item_id", "left")
-        .join(orders, "order_id", "left")
+        lines.join(orders, "order_id", "left")
         .join(products, "product_id", "left")
     )
     d = F.col("discount_pct")

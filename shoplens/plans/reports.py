@@ -519,8 +519,10 @@ FROM shop_customers c LEFT JOIN shop_orders o ON c.customer_id = o.customer_id
 
 def customers_right_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's first name where the customer exists
-    (right outer join, customers on the left, built skew-safe from its parts)."""
-    joined = R.right_outer_join(*_customers_and_orders(spark, data_dir), "customer_id")
+    (right outer join, customers on the left).  Adaptive execution splits a
+    customer with very many orders, as these are on the preserved side."""
+    customers, orders = _customers_and_orders(spark, data_dir)
+    joined = customers.join(orders, "customer_id", "right")
     return joined.select("order_id", "customer_id", "first_name", "total_amount")
 
 

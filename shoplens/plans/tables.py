@@ -45,17 +45,20 @@ def shop_tables_load(spark: SparkSession, data_dir: str, database: str = "shop")
     return table_row_counts({name: spark.table(qualified) for name, qualified in stored.items()})
 
 
-def clustered_write(df: DataFrame, path: str, partition_by: str, sort_by: str, n_ranges: int | None = None) -> None:
+def clustered_write(
+    df: DataFrame, path: str, partition_by: str, sort_by: str, spread_by: str, n_ranges: int | None = None
+) -> None:
     """Write ``df`` partitioned by ``partition_by`` and sorted by ``sort_by``.
 
-    Range partitioning on (partition column, sort column) gives each task one
-    contiguous slice, so a large partition value is split over several tasks
-    and files, and every file covers a narrow ``sort_by`` range whose
+    Range partitioning on these two and ``spread_by``, a column of many values,
+    gives each task one contiguous slice, so a large partition value, and even
+    one busy value of ``sort_by`` in it, is split over several tasks and files.
+    Every file covers a narrow ``sort_by`` range whose
     Parquet min/max statistics let range filters skip it.
     """
     n = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartitionByRange(n, F.col(partition_by).asc_nulls_last(), F.col(sort_by).asc_nulls_last())
+        df.repartitionByRange(n, F.col(partition_by).asc_nulls_last(), F.col(sort_by).asc_nulls_last(), spread_by)
         .sortWithinPartitions(partition_by, sort_by)
         .write.mode("overwrite")
         .partitionBy(partition_by)
@@ -77,7 +80,7 @@ def orders_clustered_write(
     bound into the Parquet scan.
     """
     out_dir = out_dir or fresh_dir(spark, "orders_clustered_write")
-    clustered_write(read_table(spark, data_dir, "shop_orders"), out_dir, "status", "order_date")
+    clustered_write(read_table(spark, data_dir, "shop_orders"), out_dir, "status", "order_date", "order_id")
     stored = spark.read.schema(ORDERS).parquet(out_dir)
     wanted = stored.where((F.col("status") == F.lit(status)) & (F.col("order_date") >= F.lit(as_date(since))))
     return wanted.select(*ORDERS.fieldNames())

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import pathlib
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,26 +33,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The SparkContext's checkpoint folder, or a scratch one for a local
-    session without any; None where there is no SparkContext (Spark Connect)."""
+    """The SparkContext's checkpoint folder; None without one, or where there
+    is no SparkContext (Spark Connect)."""
     try:
         sc = spark.sparkContext
     except Exception:
         return None
-    value = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not value and sc.master.startswith("local"):
-        # A single-machine session may use a scratch folder of its own.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
-        value = sc.getCheckpointDir()
-    return value
+    return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach: the session's ``spark.checkpoint.dir``.
 
     Jobs that write tables or cut lineage put their output below it.  It is
-    read from the session; a cluster sets it to shared storage.  Only a
-    local-mode session without one gets a scratch folder.
+    read from the session; a cluster sets it to shared storage.
     """
     value = None
     try:
@@ -96,6 +89,22 @@ def run_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     return f"{shared_dir(spark)}/shoplens/{job}/{digest}"
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> int:
+    """A number that changes when files of the named tables are added, replaced or removed.
+
+    Taken from the files' paths, sizes and times; no content is read, and the
+    listing is combined on the executors.
+    """
+    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in names])
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0] or 0
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end: Spark adds ``_SUCCESS`` last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never used folder for one run of ``job``."""
     return f"{shared_dir(spark)}/shoplens/{job}/run-{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same_rows, data_dir, rows_of, schema_of
+from shop_data import assert_same_rows, data_dir, rows_of, schema_of
 
 from shoplens.operators import changes as X
 from shoplens.plans import changes as P

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from shop_data import data_dir
 
 from shoplens.__main__ import jobs, main
 

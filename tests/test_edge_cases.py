@@ -8,7 +8,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from conftest import rows_of
+from shop_data import rows_of
 
 from shoplens.plans import listings as L
 from shoplens.plans import reports as R

@@ -6,7 +6,7 @@ from __future__ import annotations
 import shutil
 
 import pytest
-from conftest import data_dir, schema_of
+from shop_data import data_dir, schema_of
 
 from shoplens.plans import changes as C
 from shoplens.streaming import incoming as I

@@ -7,7 +7,7 @@ import math
 from collections import defaultdict
 
 import pytest
-from conftest import data_dir, schema_of
+from shop_data import data_dir, schema_of
 
 from shoplens.plans import reports as R
 

@@ -7,7 +7,7 @@ import re
 from collections import defaultdict
 
 import pytest
-from conftest import assert_same_rows, data_dir, rows_of, schema_of
+from shop_data import assert_same_rows, data_dir, rows_of, schema_of
 
 from shoplens.functions.text import MISSING_TOKENS
 from shoplens.operators import cleaning as C

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
-from conftest import rows_of
+from shop_data import rows_of
 
 from shoplens.operators import changes as X
 from shoplens.operators import cleaning as C
@@ -192,7 +192,7 @@ def test_clustered_write_of_customers_prunes_by_state(spark, tmp_path):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     customers = read_table(spark, d, "shop_customers")
     out = str(tmp_path / "customers")
-    clustered_write(customers, out, "state", "join_date")
+    clustered_write(customers, out, "state", "join_date", "customer_id")
     back = spark.read.schema(S.CUSTOMERS).parquet(out).select(*S.CUSTOMERS.fieldNames())
     assert back.count() == customers.count()
     lenko = back.where((F.col("state") == "Lenko") & (F.col("join_date") >= F.lit(dt.date(2024, 1, 1))))

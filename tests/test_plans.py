@@ -4,7 +4,7 @@ runs Python, and fact tables are aggregated before joining dimensions."""
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from shop_data import data_dir
 
 from shoplens.plans import listings, quality, reports
 
@@ -55,9 +55,18 @@ def test_lines_aggregated_before_dimension_join(spark):
     assert "HashAggregate" in plan[join_at:]
 
 
-@pytest.mark.parametrize("job", [reports.customers_full_join_orders, reports.customers_with_orders,
-                                 reports.customers_right_join_orders])
+@pytest.mark.parametrize("job", [reports.customers_full_join_orders, reports.customers_with_orders])
 def test_outer_joins_built_from_splittable_parts(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert "FullOuter" not in plan and "LeftOuter" not in plan and "RightOuter" not in plan
     assert "Inner" in plan and "LeftAnti" in plan
+
+
+def test_right_join_reads_each_table_once(spark):
+    plan = _plan(reports.customers_right_join_orders(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 2 and plan.count("RightOuter") == 1
+
+
+def test_lines_split_reads_lines_once(spark):
+    plan = _plan(quality.classify_order_lines(spark, data_dir("sf0.001")))
+    assert plan.count("item_id:bigint") == 1

@@ -5,7 +5,7 @@ repeated keys; plus output schemas and row order where it is promised."""
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, rows_of, schema_of
+from shop_data import assert_same_rows, rows_of, schema_of
 
 from shoplens.plans import reports as R
 
@@ -101,7 +101,7 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_report_matches_sql(spark, name, folder):
-    from conftest import data_dir
+    from shop_data import data_dir
 
     fn, sql, schema = CASES[name]
     d = data_dir(folder)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import unicodedata
 
 import pytest
-from conftest import assert_same_rows, data_dir, rows_of, schema_of
+from shop_data import assert_same_rows, data_dir, rows_of, schema_of
 
 from shoplens.plans import tables as T
 from shoplens.streaming import incoming as S
