@@ -11,7 +11,6 @@ import heapq
 import json
 import os
 import unicodedata
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -139,35 +138,36 @@ def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 8 <
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cut = regex.compile(vocabulary.words)
+        cut = regex.compile(vocabulary.words + r"|\n")
         special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
-        def words_of(piece: str) -> list[str]:
-            if special and special.search(piece):
-                parts = special.split(piece)
+        def words_of(pieces: str) -> list[str]:
+            """Words of pieces that are set apart by line feeds, which stay."""
+            if special and any(s in pieces for s in vocabulary.special):
+                parts = special.split(pieces)
                 return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else normal_words(part))]
-            return normal_words(piece)
+            return normal_words(pieces)
 
-        def normal_words(piece: str) -> list[str]:
+        def normal_words(text: str) -> list[str]:
             # lower() writes a capital sigma at a word's end in another way than alone
-            return cut.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+            return cut.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
         def encoded(texts: list[np.ndarray], pieces: dict[str, int]) -> Iterator[np.ndarray]:
-            number, words, cuts = _numbering(), array("i"), array("i", [0])
-            for piece in pieces:
-                words.extend(map(number.__getitem__, words_of(piece)))
-                cuts.append(len(words))
+            number = _numbering()
+            number["\n"]
+            own = np.fromiter(map(number.__getitem__, words_of("\n".join([*pieces, ""]))), np.int32)
             ids, starts = encode_words(list(number), vocabulary)
             starts, sizes = starts[:-1], np.diff(starts)
             for word, i in vocabulary.special.items():
                 if word in number:
                     starts[number[word]], sizes[number[word]] = len(ids), 1
                     ids = np.append(ids, np.int32(i))
-            own = np.frombuffer(words, np.int32)
-            ends = np.append(0, np.cumsum(sizes[own]))[np.frombuffer(cuts, np.int32)]
+            sizes[0] = 0
+            ends = np.append(0, np.cumsum(sizes[own])[own == 0])
             ids = _gathered(ids, starts, sizes, own)
+            starts, sizes = ends[:-1], np.diff(ends)
             for text in texts:
-                yield _gathered(ids, ends[:-1], np.diff(ends), text)
+                yield _gathered(ids, starts, sizes, text)
 
         for batch in batches:
             found: list[np.ndarray] = []

@@ -58,7 +58,7 @@ def write_training_order(
     an ``end_id`` alone.  A shard is written under a name of its own and
     then renamed, so a repeated task leaves whole files only.
     """
-    pieces = tokens.where("token_ids is not null").select("token_ids").withColumn("part", F.spark_partition_id())
+    pieces = tokens.select("token_ids").withColumn("part", F.spark_partition_id())
     cut = stored(pieces.mapInArrow(_sequences(end_id, length), "part int, number long, n_tokens int, tokens binary"), "training_order/sequences")
     parts = cut.groupBy("part").agg(F.count("*").alias("own")).toPandas().sort_values("part")  # a row for each task
     total = int(parts["own"].sum())
@@ -90,6 +90,7 @@ def _sequences(end_id: int, length: int):
             )
 
         for rows in batches:
+            rows = rows.filter(rows.column("token_ids").is_valid())
             if not rows.num_rows:
                 continue
             part = rows.column("part")[0].as_py()
@@ -148,5 +149,5 @@ def read_training_order(folder: str, slot: int = 0, length: int = 2048, shard_se
 def training_order(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """All documents as token sequences in training order, written to shards in a new shared folder."""
     vocabulary = read_vocabulary(vocabulary_path)
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select(token_ids(vocabulary).alias("token_ids"))
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select(token_ids(vocabulary, block_chars=16 << 20).alias("token_ids"))
     return write_training_order(docs, fresh_dir(spark, "training_order/shards"), vocabulary.special["<|endoftext|>"])
