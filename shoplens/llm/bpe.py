@@ -128,7 +128,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return symbol[:n][kept], np.append(0, np.cumsum(kept)[ends - 1]).astype(np.int64)
 
 
-def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 8 << 20) -> Column:
+def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 4 << 20) -> Column:
     """Token ids of a text column as array<int>; NULL and empty texts have none.
 
     Within a task, texts of about ``block_chars`` characters are encoded
@@ -184,6 +184,7 @@ def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 8 <
                 found += encoded(texts, pieces)
             ends = np.cumsum([0, *map(len, found)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+            pa.default_memory_pool().release_unused()
 
     return encode(text)
 
