@@ -208,9 +208,12 @@ def decoded_text(vocabulary: Vocabulary, ids: str = "token_ids") -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        tokens = pa.array(vocabulary.tokens, pa.string()).take(rows.flatten())
-        offsets = pc.subtract(rows.offsets, rows.offsets[0]) if len(rows) else rows.offsets
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")
+        tokens, parts = pa.array(vocabulary.tokens, pa.string()), [pa.array([], pa.string())]
+        for start in range(0, len(rows), 256):  # the single tokens take far more room than the joined text
+            part = rows.slice(start, 256)
+            offsets = pc.subtract(part.offsets, part.offsets[0])
+            parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(part.flatten())), " "))
+        return pa.concat_arrays(parts)
 
     return decode(ids)
 
