@@ -207,13 +207,19 @@ def decoded_text(vocabulary: Vocabulary, ids: str = "token_ids") -> Column:
     """The tokens of an array<int> column, joined by spaces (what a vocabulary without a decoder gives back)."""
 
     @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        tokens, parts = pa.array(vocabulary.tokens, pa.string()), [pa.array([], pa.string())]
-        for start in range(0, len(rows), 256):  # the single tokens take far more room than the joined text
-            part = rows.slice(start, 256)
-            offsets = pc.subtract(part.offsets, part.offsets[0])
-            parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(part.flatten())), " "))
-        return pa.concat_arrays(parts)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = pa.array(vocabulary.tokens, pa.string())
+        for rows in batches:
+            parts = [pa.array([], pa.string())]
+            for start in range(0, len(rows), 256):  # the single tokens take far more room than the joined text
+                part = rows.slice(start, 256)
+                offsets = pc.subtract(part.offsets, part.offsets[0])
+                parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(part.flatten())), " "))
+            whole = pa.concat_arrays(parts)
+            del rows, parts
+            yield whole
+            del whole
+            pa.default_memory_pool().release_unused()
 
     return decode(ids)
 
