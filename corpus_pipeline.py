@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.bpe import decoded_text, read_vocabulary, token_ids
+from shoplens.llm.bpe import read_vocabulary, round_trip
 from shoplens.llm.line_dedup import apply_line_bitmaps, repeated_line_bitmaps
 from shoplens.llm.mixing import mixed_documents
 from shoplens.llm.near_texts import near_text_groups
@@ -50,9 +50,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    vocabulary = read_vocabulary()
-    encoded = docs.select("doc_id", "lang", "source", token_ids(vocabulary).alias("token_ids"))
-    return encoded.withColumn("decoded", decoded_text(vocabulary))
+    return docs.select("doc_id", "lang", "source", round_trip(read_vocabulary()).alias("trip")).select("doc_id", "lang", "source", "trip.*")
 
 
 STAGES = [

@@ -12,7 +12,8 @@ import json
 import os
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -128,67 +129,118 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return symbol[:n][kept], np.append(0, np.cumsum(kept)[ends - 1]).astype(np.int64)
 
 
-def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 4 << 20) -> Column:
-    """Token ids of a text column as array<int>; NULL and empty texts have none.
+def encoded_arrays(
+    texts: Iterable[pa.Array], vocabulary: Vocabulary, block_chars: int = 4 << 20, known_words: int = 250_000
+) -> Iterator[pa.ListArray]:
+    """Token ids of the texts in ``texts``, in their order; NULL and empty texts have none.
 
-    Within a task, texts of about ``block_chars`` characters are encoded
-    together: each different piece between spaces is cut into words once, and
-    each different word encoded once.
+    Texts of about ``block_chars`` characters are encoded together and returned
+    as one array: each different piece between spaces is cut into words once.
+    Encoded words are kept for the next texts until there are more than
+    ``known_words``.
     """
+    cut = regex.compile(vocabulary.words + r"|\n")
+    special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
+
+    def words_of(pieces: str) -> list[str]:
+        """Words of pieces that are set apart by line feeds, which stay."""
+        if special and any(s in pieces for s in vocabulary.special):
+            parts = special.split(pieces)
+            return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else normal_words(part))]
+        return normal_words(pieces)
+
+    def normal_words(text: str) -> list[str]:
+        # lower() writes a capital sigma at a word's end in another way than alone
+        return cut.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+    number = _numbering()  # of each word known so far; word w has ids[starts[w] : starts[w] + sizes[w]]
+    ids, starts, sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def encoded(texts: list[np.ndarray], pieces: dict[str, int]) -> pa.ListArray:
+        nonlocal ids, starts, sizes
+        if len(number) > known_words:
+            number.clear()
+            ids, starts, sizes = ids[:0].copy(), starts[:0].copy(), sizes[:0].copy()
+        known = len(number)
+        gap = number["\n"]
+        own = np.fromiter(map(number.__getitem__, words_of("\n".join([*pieces, ""]))), np.int32)
+        more, ends = encode_words([*islice(number, known, None)], vocabulary)
+        starts, sizes, ids = np.append(starts, ends[:-1] + len(ids)), np.append(sizes, np.diff(ends)), np.append(ids, more)
+        for word, i in vocabulary.special.items():
+            if number.get(word, -1) >= known:
+                starts[number[word]], sizes[number[word]] = len(ids), 1
+                ids = np.append(ids, np.int32(i))
+        sizes[gap] = 0
+        piece_ends = np.append(0, np.cumsum(sizes[own])[own == gap])
+        piece_ids, piece_starts, piece_sizes = _gathered(ids, starts, sizes, own), piece_ends[:-1], np.diff(piece_ends)
+        found = [_gathered(piece_ids, piece_starts, piece_sizes, text) for text in texts]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
+
+    for batch in texts:
+        block: list[np.ndarray] = []
+        pieces, chars = _numbering(), 0
+        for item in batch:
+            text = item.as_py() or ""
+            block.append(np.fromiter(map(pieces.__getitem__, text.replace("\n", " ").split(" ")), np.int32))
+            chars += len(text)
+            if chars > block_chars:
+                yield encoded(block, pieces)
+                block, pieces, chars = [], _numbering(), 0
+        if block:
+            yield encoded(block, pieces)
+
+
+def decoded_array(ids: pa.ListArray, tokens: pa.StringArray) -> pa.StringArray:
+    """The tokens of each list of ids, joined by spaces (what a vocabulary without a decoder gives back)."""
+    parts = [pa.array([], pa.string())]
+    for start in range(0, len(ids), 256):  # the single tokens take far more room than the joined text
+        part = ids.slice(start, 256)
+        offsets = pc.subtract(part.offsets, part.offsets[0])
+        parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(part.flatten())), " "))
+    return pa.concat_arrays(parts)
+
+
+def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 4 << 20) -> Column:
+    """Token ids of a text column as array<int>; NULL and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cut = regex.compile(vocabulary.words + r"|\n")
-        special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
-
-        def words_of(pieces: str) -> list[str]:
-            """Words of pieces that are set apart by line feeds, which stay."""
-            if special and any(s in pieces for s in vocabulary.special):
-                parts = special.split(pieces)
-                return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else normal_words(part))]
-            return normal_words(pieces)
-
-        def normal_words(text: str) -> list[str]:
-            # lower() writes a capital sigma at a word's end in another way than alone
-            return cut.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-
-        def encoded(texts: list[np.ndarray], pieces: dict[str, int]) -> Iterator[np.ndarray]:
-            number = _numbering()
-            number["\n"]
-            own = np.fromiter(map(number.__getitem__, words_of("\n".join([*pieces, ""]))), np.int32)
-            ids, starts = encode_words(list(number), vocabulary)
-            starts, sizes = starts[:-1], np.diff(starts)
-            for word, i in vocabulary.special.items():
-                if word in number:
-                    starts[number[word]], sizes[number[word]] = len(ids), 1
-                    ids = np.append(ids, np.int32(i))
-            sizes[0] = 0
-            ends = np.append(0, np.cumsum(sizes[own])[own == 0])
-            ids = _gathered(ids, starts, sizes, own)
-            starts, sizes = ends[:-1], np.diff(ends)
-            for text in texts:
-                yield _gathered(ids, starts, sizes, text)
-
-        for batch in batches:
-            found: list[np.ndarray] = []
-            texts: list[np.ndarray] = []
-            pieces, chars = _numbering(), 0
-            for item in batch:
-                text = item.as_py() or ""
-                texts.append(np.fromiter(map(pieces.__getitem__, text.replace("\n", " ").split(" ")), np.int32))
-                chars += len(text)
-                if chars > block_chars:
-                    found += encoded(texts, pieces)
-                    texts, pieces, chars = [], _numbering(), 0
-            if texts:
-                found += encoded(texts, pieces)
-            ends = np.cumsum([0, *map(len, found)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+        for ids in encoded_arrays(batches, vocabulary, block_chars):
+            yield ids
             pa.default_memory_pool().release_unused()
 
     return encode(text)
 
 
+def decoded_text(vocabulary: Vocabulary, ids: str = "token_ids") -> Column:
+    """The text that an array<int> column of token ids decodes to."""
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = pa.array(vocabulary.tokens, pa.string())
+        for rows in batches:
+            yield decoded_array(rows, tokens)
+            pa.default_memory_pool().release_unused()
+
+    return decode(ids)
+
+
+def round_trip(vocabulary: Vocabulary, text: str = "text", block_chars: int = 4 << 20) -> Column:
+    """``token_ids`` of a text column and the text ``decoded`` from them, as a struct.
+
+    One Python worker does both, so the ids are handed over once.
+    """
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = pa.array(vocabulary.tokens, pa.string())
+        for ids in encoded_arrays(batches, vocabulary, block_chars):
+            yield pa.StructArray.from_arrays([ids, decoded_array(ids, tokens)], ["token_ids", "decoded"])
+            pa.default_memory_pool().release_unused()
+
+    return encode_and_decode(text)
+
+
 def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The chosen stretches of ``values``, one after the other."""
     size = sizes[chosen]
@@ -203,32 +255,11 @@ def _numbering() -> dict[str, int]:
     return numbers
 
 
-def decoded_text(vocabulary: Vocabulary, ids: str = "token_ids") -> Column:
-    """The tokens of an array<int> column, joined by spaces (what a vocabulary without a decoder gives back)."""
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(vocabulary.tokens, pa.string())
-        for rows in batches:
-            parts = [pa.array([], pa.string())]
-            for start in range(0, len(rows), 256):  # the single tokens take far more room than the joined text
-                part = rows.slice(start, 256)
-                offsets = pc.subtract(part.offsets, part.offsets[0])
-                parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(part.flatten())), " "))
-            whole = pa.concat_arrays(parts)
-            del rows, parts
-            yield whole
-            del whole
-            pa.default_memory_pool().release_unused()
-
-    return decode(ids)
-
-
 def encoded_documents(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Per document its number of tokens, and digests of its token ids and of the text decoded from them."""
     vocabulary = read_vocabulary(vocabulary_path)
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", token_ids(vocabulary).alias("token_ids"))
-    return docs.withColumn("decoded", decoded_text(vocabulary)).select(
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", round_trip(vocabulary).alias("trip"))
+    return docs.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
