@@ -130,11 +130,11 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
 
 
 def encoded_arrays(
-    texts: Iterable[pa.Array], vocabulary: Vocabulary, block_chars: int = 4 << 20, known_words: int = 250_000
+    texts: Iterable[pa.Array], vocabulary: Vocabulary, block_bytes: int = 8 << 20, known_words: int = 400_000
 ) -> Iterator[pa.ListArray]:
     """Token ids of the texts in ``texts``, in their order; NULL and empty texts have none.
 
-    Texts of about ``block_chars`` characters are encoded together and returned
+    Texts of ``block_bytes`` at most, or a single longer one, are encoded together and returned
     as one array: each different piece between spaces is cut into words once.
     Encoded words are kept for the next texts until there are more than
     ``known_words``.
@@ -156,14 +156,17 @@ def encoded_arrays(
     number = _numbering()  # of each word known so far; word w has ids[starts[w] : starts[w] + sizes[w]]
     ids, starts, sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def encoded(texts: list[np.ndarray], pieces: dict[str, int]) -> pa.ListArray:
+    def encoded(block: pa.Array) -> pa.ListArray:
         nonlocal ids, starts, sizes
         if len(number) > known_words:
             number.clear()
             ids, starts, sizes = ids[:0].copy(), starts[:0].copy(), sizes[:0].copy()
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(block, ""), "\n", " "), " ")
+        pieces = split.flatten().dictionary_encode()
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary), "\n")[0].as_py() + "\n"
         known = len(number)
         gap = number["\n"]
-        own = np.fromiter(map(number.__getitem__, words_of("\n".join([*pieces, ""]))), np.int32)
+        own = np.fromiter(map(number.__getitem__, words_of(lines)), np.int32)
         more, ends = encode_words([*islice(number, known, None)], vocabulary)
         starts, sizes, ids = np.append(starts, ends[:-1] + len(ids)), np.append(sizes, np.diff(ends)), np.append(ids, more)
         for word, i in vocabulary.special.items():
@@ -172,22 +175,18 @@ def encoded_arrays(
                 ids = np.append(ids, np.int32(i))
         sizes[gap] = 0
         piece_ends = np.append(0, np.cumsum(sizes[own])[own == gap])
-        piece_ids, piece_starts, piece_sizes = _gathered(ids, starts, sizes, own), piece_ends[:-1], np.diff(piece_ends)
-        found = [_gathered(piece_ids, piece_starts, piece_sizes, text) for text in texts]
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
+        piece_sizes, chosen = np.diff(piece_ends), pieces.indices.to_numpy()
+        found = _gathered(_gathered(ids, starts, sizes, own), piece_ends[:-1], piece_sizes, chosen)
+        text_ends = np.append(0, np.cumsum(piece_sizes[chosen]))[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return pa.ListArray.from_arrays(pa.array(text_ends, pa.int32()), pa.array(found))
 
     for batch in texts:
-        block: list[np.ndarray] = []
-        pieces, chars = _numbering(), 0
-        for item in batch:
-            text = item.as_py() or ""
-            block.append(np.fromiter(map(pieces.__getitem__, text.replace("\n", " ").split(" ")), np.int32))
-            chars += len(text)
-            if chars > block_chars:
-                yield encoded(block, pieces)
-                block, pieces, chars = [], _numbering(), 0
-        if block:
-            yield encoded(block, pieces)
+        before = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64))
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(before, before[start] + block_bytes, "right")) - 1)
+            yield encoded(batch.slice(start, end - start))
+            start = end
 
 
 def decoded_array(ids: pa.ListArray, tokens: pa.StringArray) -> pa.StringArray:
@@ -200,12 +199,12 @@ def decoded_array(ids: pa.ListArray, tokens: pa.StringArray) -> pa.StringArray:
     return pa.concat_arrays(parts)
 
 
-def token_ids(vocabulary: Vocabulary, text: str = "text", block_chars: int = 4 << 20) -> Column:
+def token_ids(vocabulary: Vocabulary, text: str = "text", block_bytes: int = 8 << 20) -> Column:
     """Token ids of a text column as array<int>; NULL and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in encoded_arrays(batches, vocabulary, block_chars):
+        for ids in encoded_arrays(batches, vocabulary, block_bytes):
             yield ids
             pa.default_memory_pool().release_unused()
 
@@ -225,7 +224,7 @@ def decoded_text(vocabulary: Vocabulary, ids: str = "token_ids") -> Column:
     return decode(ids)
 
 
-def round_trip(vocabulary: Vocabulary, text: str = "text", block_chars: int = 4 << 20) -> Column:
+def round_trip(vocabulary: Vocabulary, text: str = "text", block_bytes: int = 8 << 20) -> Column:
     """``token_ids`` of a text column and the text ``decoded`` from them, as a struct.
 
     One Python worker does both, so the ids are handed over once.
@@ -234,7 +233,7 @@ def round_trip(vocabulary: Vocabulary, text: str = "text", block_chars: int = 4
     @F.arrow_udf("token_ids array<int>, decoded string")
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(vocabulary.tokens, pa.string())
-        for ids in encoded_arrays(batches, vocabulary, block_chars):
+        for ids in encoded_arrays(batches, vocabulary, block_bytes):
             yield pa.StructArray.from_arrays([ids, decoded_array(ids, tokens)], ["token_ids", "decoded"])
             pa.default_memory_pool().release_unused()
 

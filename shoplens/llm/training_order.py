@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.bpe import read_vocabulary, token_ids
+from shoplens.llm.bpe import encoded_arrays, read_vocabulary
 from shoplens.llm.store import stored
 from shoplens.llm.words import mix
 from shoplens.sources.tables import fresh_dir, table_path
@@ -42,9 +44,18 @@ def permuted(index: np.ndarray, total: int, seed: int, rounds: int = 4) -> np.nd
 
 
 def write_training_order(
-    tokens: DataFrame, folder: str, end_id: int, length: int = 2048, shard_sequences: int = 4096, seed: int = 1
+    tokens: DataFrame,
+    folder: str,
+    end_id: int,
+    length: int = 2048,
+    shard_sequences: int = 4096,
+    seed: int = 1,
+    encode: Callable[[Iterator[pa.Array]], Iterator[pa.Array]] = iter,
 ) -> DataFrame:
-    """Write the token arrays of ``tokens`` (column ``token_ids``) as shuffled sequences of ``length`` tokens.
+    """Write the token arrays in the only column of ``tokens`` as shuffled sequences of ``length`` tokens.
+
+    The column may hold something else, such as texts, from which ``encode``
+    makes token arrays, a stream of Arrow arrays at a time.
 
     Texts are joined, each followed by ``end_id``, and cut into sequences; what is
     left at the end of a task is filled up with ``end_id``.  Every sequence gets a
@@ -58,8 +69,8 @@ def write_training_order(
     an ``end_id`` alone.  A shard is written under a name of its own and
     then renamed, so a repeated task leaves whole files only.
     """
-    pieces = tokens.select("token_ids").withColumn("part", F.spark_partition_id())
-    cut = stored(pieces.mapInArrow(_sequences(end_id, length), "part int, number long, n_tokens int, tokens binary"), "training_order/sequences")
+    cut = tokens.mapInArrow(_sequences(encode, end_id, length), "part int, number long, n_tokens int, tokens binary")
+    cut = stored(cut, "training_order/sequences")
     parts = cut.groupBy("part").agg(F.count("*").alias("own")).toPandas().sort_values("part")  # a row for each task
     total = int(parts["own"].sum())
     before = dict(zip(parts["part"], (parts["own"].cumsum() - parts["own"]).astype(int)))
@@ -75,31 +86,28 @@ def write_training_order(
     return stored(written, "training_order/written")
 
 
-def _sequences(end_id: int, length: int):
+def _sequences(encode: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], end_id: int, length: int):
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, number, part = np.zeros(0, np.uint16), 0, 0
+        left, number, part = np.zeros(0, np.uint16), 0, TaskContext.get().partitionId()
 
         def batch(tokens: np.ndarray, used: int) -> pa.RecordBatch:
             count = len(tokens) // length
             sizes = np.minimum(length, used - np.arange(count) * length).astype(np.int32)
-            rows = [row.tobytes() for row in tokens.reshape(count, length).astype("<u2")]
+            rows = [pa.compress(row.tobytes(), "zstd", asbytes=True) for row in tokens.reshape(count, length).astype("<u2")]
             numbers = np.arange(number, number + count)
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(count, part, np.int32)), pa.array(numbers), pa.array(sizes), pa.array(rows, pa.binary())],
                 ["part", "number", "n_tokens", "tokens"],
             )
 
-        for rows in batches:
-            rows = rows.filter(rows.column("token_ids").is_valid())
-            if not rows.num_rows:
-                continue
-            part = rows.column("part")[0].as_py()
-            lists = rows.column("token_ids")
+        for lists in encode(rows.column(0) for rows in batches):
+            lists = lists.drop_null()
             ids, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
             left = np.concatenate([left, np.insert(ids.astype(np.uint16), ends, end_id)])
             whole = len(left) // length * length
             yield batch(left[:whole], whole)
-            left, number = left[whole:], number + whole // length
+            left, number = left[whole:].copy(), number + whole // length
+            pa.default_memory_pool().release_unused()
         if len(left):
             yield batch(np.append(left, np.full(length - len(left), end_id, np.uint16)), len(left))
 
@@ -118,6 +126,7 @@ def _shards(folder: str, length: int, shard_sequences: int):
                 place.move(name, f"{root}/shard-{shard}.bin")
 
         for rows in batches:
+            rows["tokens"] = [pa.decompress(t, 2 * length, "zstd", asbytes=True) for t in rows["tokens"]]
             for number, own in rows.groupby("shard", sort=True):
                 if number != shard:
                     close()
@@ -149,5 +158,6 @@ def read_training_order(folder: str, slot: int = 0, length: int = 2048, shard_se
 def training_order(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """All documents as token sequences in training order, written to shards in a new shared folder."""
     vocabulary = read_vocabulary(vocabulary_path)
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select(token_ids(vocabulary).alias("token_ids"))
-    return write_training_order(docs, fresh_dir(spark, "training_order/shards"), vocabulary.special["<|endoftext|>"])
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("text")
+    folder, end_id = fresh_dir(spark, "training_order/shards"), vocabulary.special["<|endoftext|>"]
+    return write_training_order(docs, folder, end_id, encode=partial(encoded_arrays, vocabulary=vocabulary))

@@ -132,14 +132,14 @@ def test_encoding_equals_the_tokenizers_library(spark):
     library, vocabulary = Tokenizer.from_file(path), read_vocabulary(path)
     odd = ["aaaaaaa aaaa aaa", "a<|endoftext|>b<|startoftext|>", "ΣΑΣ ΟΔΟΣ İ ẞ", "é I'LL 12½ 漢字 🙂👩‍👧", "x y z\x1cq\u0085", "ab" * 3000]
     rows = texts(5) + list(enumerate(odd))
-    frame = spark.createDataFrame(rows, "doc_id long, text string").select("text", token_ids(vocabulary, block_chars=2000).alias("token_ids"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").select("text", token_ids(vocabulary, block_bytes=2000).alias("token_ids"))
     for row in frame.select("*", decoded_text(vocabulary).alias("decoded"), round_trip(vocabulary).alias("trip")).collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
         assert row.trip == (row.token_ids, row.decoded)
     column = pa.array([text for _, text in rows] * 2)
-    forgetful = encoded_arrays([column], vocabulary, block_chars=500, known_words=100)
+    forgetful = encoded_arrays([column], vocabulary, block_bytes=500, known_words=100)
     assert [ids for block in forgetful for ids in block.to_pylist()] == [library.encode(t or "", add_special_tokens=False).ids for t in column.to_pylist()]
 
 
