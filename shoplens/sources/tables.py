@@ -9,6 +9,7 @@ reach the Parquet scan.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import pathlib
 import uuid
 
@@ -89,13 +90,19 @@ def run_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     return f"{shared_dir(spark)}/shoplens/{job}/{digest}"
 
 
+def _files_of(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
+    """Path, time and size of every file of the named tables; no content is read."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in names])
+    return files.select("path", "modificationTime", "length")
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> int:
     """A number that changes when files of the named tables are added, replaced or removed.
 
     Taken from the files' paths, sizes and times; no content is read, and the
     listing is combined on the executors.
     """
-    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in names])
+    files = _files_of(spark, data_dir, names)
     return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0] or 0
 
 
@@ -105,6 +112,30 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
+def stream_dir(spark: SparkSession, job: str, data_dir: str, names: list[str], *inputs: object) -> str:
+    """A folder for a streaming job, the same for as long as its tables only gain files.
+
+    The folder records the files that were there when the job started.  Once
+    one of them has been replaced or removed, what the stream counted no longer
+    holds, and the job begins anew in the next folder.  A file that arrives
+    while a stream runs is recorded when the job is started again.
+    """
+    base = run_dir(spark, job, data_dir, *inputs)
+    files = _files_of(spark, data_dir, names)
+    for number in itertools.count():
+        record = f"{base}/{number}/files"
+        new = files
+        if is_complete(spark, record):
+            known = spark.read.schema(files.schema).parquet(record)
+            if not known.subtract(files).isEmpty():
+                continue
+            new = files.subtract(known)
+            if new.isEmpty():
+                return f"{base}/{number}"
+        new.write.mode("append").parquet(record)
+        return f"{base}/{number}"
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never used folder for one run of ``job``."""
     return f"{shared_dir(spark)}/shoplens/{job}/run-{uuid.uuid4().hex}"

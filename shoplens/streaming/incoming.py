@@ -5,7 +5,8 @@ Each job reads its table as a stream, keeps a keyed aggregate exactly once
 default a job processes what has arrived and stops; with ``trigger_every``
 its stream keeps running (named ``shoplens_...`` in ``spark.streams``).  The job
 folder (checkpoint and sink) is derived from the inputs, so running a job
-again continues from where it stopped and counts no row twice.
+again continues from where it stopped and counts no row twice; after a file
+that was already read has been replaced, it counts all files anew.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import with_fold_key
-from shoplens.sources.tables import read_table, run_dir, stream_table
+from shoplens.sources.tables import read_table, stream_dir, stream_table
 from shoplens.streaming.keyed import latest_per_key, run_keyed_aggregate
 
 
@@ -25,8 +26,8 @@ def _name(sink: str) -> str:
     return "shoplens_" + re.sub(r"[^0-9A-Za-z]+", "_", sink)[-80:]
 
 
-def _folders(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
-    base = out_dir or run_dir(spark, job, data_dir)
+def _folders(spark: SparkSession, job: str, data_dir: str, table: str, out_dir: str | None) -> tuple[str, str]:
+    base = out_dir or stream_dir(spark, job, data_dir, [table])
     return f"{base}/sink", f"{base}/checkpoint"
 
 
@@ -39,7 +40,7 @@ def incoming_orders_per_day_stream(
     are then the number of such groups, which a streaming aggregate could
     not count directly.
     """
-    sink, checkpoint = _folders(spark, "incoming_orders_per_day_stream", data_dir, out_dir)
+    sink, checkpoint = _folders(spark, "incoming_orders_per_day_stream", data_dir, "incoming_orders", out_dir)
     orders = stream_table(spark, data_dir, "incoming_orders")
     run_keyed_aggregate(
         orders,
@@ -70,7 +71,7 @@ def incoming_status_counts_stream(
 ) -> DataFrame:
     """Running sends, exact amount and latest arrival per status, omitted
     status counted as Pending."""
-    sink, checkpoint = _folders(spark, "incoming_status_counts_stream", data_dir, out_dir)
+    sink, checkpoint = _folders(spark, "incoming_status_counts_stream", data_dir, "incoming_orders", out_dir)
     orders = stream_table(spark, data_dir, "incoming_orders")
     run_keyed_aggregate(
         orders,
@@ -104,7 +105,7 @@ def product_stock_running_balance(
     result is read.  stock_after is NULL for unknown products, NULL stock, or
     stored rows that disagree on stock.  No rule is checked.
     """
-    sink, checkpoint = _folders(spark, "product_stock_running_balance", data_dir, out_dir)
+    sink, checkpoint = _folders(spark, "product_stock_running_balance", data_dir, "stock_adjustments", out_dir)
     changes = stream_table(spark, data_dir, "stock_adjustments")
     run_keyed_aggregate(
         changes,
@@ -148,7 +149,7 @@ def signup_email_first_seen_stream(
     The kept row is the minimum of (received_at, customer_id, email), which
     the streaming state keeps per folded email.
     """
-    sink, checkpoint = _folders(spark, "signup_email_first_seen_stream", data_dir, out_dir)
+    sink, checkpoint = _folders(spark, "signup_email_first_seen_stream", data_dir, "customer_signups", out_dir)
     signups = stream_table(spark, data_dir, "customer_signups").where(F.col("email").isNotNull())
     keyed = with_fold_key(signups.select("email", "customer_id", "received_at"), "email", "email_key")
     run_keyed_aggregate(

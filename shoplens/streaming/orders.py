@@ -28,12 +28,13 @@ from shoplens.operators import changes as X
 from shoplens.plans.changes import (
     AS_OF,
     SEND,
+    SEND_TABLES,
     OrderSends,
     decide_order_sends,
     incoming_lines_filled,
 )
 from shoplens.sources import schemas as S
-from shoplens.sources.tables import literal_rows, read_table, run_dir, stream_table
+from shoplens.sources.tables import literal_rows, read_table, stream_dir, stream_table
 from shoplens.streaming.keyed import start_stream
 
 
@@ -87,7 +88,7 @@ def order_change_stream_apply(
     trigger, and the outcomes so far are returned once the sends present at
     start are decided.
     """
-    base = out_dir or run_dir(spark, "order_change_stream_apply", data_dir, as_date(as_of))
+    base = out_dir or stream_dir(spark, "order_change_stream_apply", data_dir, SEND_TABLES, as_date(as_of))
     as_of_date = as_date(as_of)
 
     def apply_epoch(batch: DataFrame, epoch: int) -> None:

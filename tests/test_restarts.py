@@ -11,6 +11,8 @@ from shop_data import data_dir, rows_of
 from shoplens.operators import changes as X
 from shoplens.plans import changes, listings
 from shoplens.plans.tables import clustered_write
+from shoplens.sources.tables import stream_dir
+from shoplens.streaming import incoming
 
 
 def _copy(tmp_path, name="sf0.001"):
@@ -40,6 +42,30 @@ def test_new_files_are_decided_in_the_default_folder(spark, tmp_path):
     assert before[0] != after[0] and before[1] != after[1]
 
 
+def test_streamed_counts_follow_added_and_replaced_files(spark, tmp_path):
+    sends = spark.read.parquet(data_dir("sf0.001") + "/incoming_orders.parquet")
+    middle = sends.agg(F.expr("percentile_approx(batch_id, 0.5)")).first()[0]
+    early, late = sends.where(F.col("batch_id") <= middle), sends.where(F.col("batch_id") > middle)
+    table = str(tmp_path / "incoming_orders.parquet")
+
+    def counted():
+        return sum(r["n_sends"] for r in incoming.incoming_status_counts_stream(spark, str(tmp_path)).collect())
+
+    early.coalesce(1).write.parquet(table)
+    assert counted() == early.count()
+    late.coalesce(1).write.mode("append").parquet(table)
+    folders = len(os.listdir(stream_dir(spark, "incoming_status_counts_stream", str(tmp_path), ["incoming_orders"]) + "/.."))
+    assert counted() == counted() == sends.count()
+    assert folders == 1
+    sends.limit(7).coalesce(1).write.parquet(str(tmp_path / "other"))
+    part = next(f for f in sorted(os.listdir(table)) if f.startswith("part-"))
+    replacement = next(f for f in os.listdir(tmp_path / "other") if f.startswith("part-"))
+    left = sum(spark.read.parquet(f"{table}/{f}").count() for f in os.listdir(table) if f.startswith("part-") and f != part)
+    (tmp_path / "other" / f".{replacement}.crc").replace(f"{table}/.{part}.crc")
+    (tmp_path / "other" / replacement).replace(f"{table}/{part}")
+    assert counted() == left + 7
+
+
 def test_half_written_round_is_decided_again(spark, tmp_path):
     units = spark.range(40).select(F.col("id").alias("unit"), F.col("id").alias("seq"), F.lit(True).alias("ok"))
     claims = units.select("unit", "seq", (F.col("unit") % 7).alias("key"))
