@@ -7,8 +7,9 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.graph import components
 from shoplens.llm.prefix_tree import similar_sets
@@ -44,10 +45,13 @@ def near_text_groups(
        all texts that have too few others left.  The rest is linked into
        families over the rarer of their shared shingles.  Similar texts
        are always in one family, while most texts are in none.
-    3. The families' whole sets are compared with a prefix tree
-       (:func:`~shoplens.llm.prefix_tree.similar_sets`).  A family of more than
-       ``PART_SETS`` sets is cut into parts that share a pivot; then only sets
-       outside its largest component are compared with all its parts.
+    3. Common passages can chain unlike texts into a large family.  Families of
+       more than ``PART_SETS`` sets are formed anew from whole sets, of which
+       similar ones share far more than a passage.
+    4. The families' whole sets are compared with a prefix tree
+       (:func:`~shoplens.llm.prefix_tree.similar_sets`).  A family that is still
+       large is cut into parts that share a pivot; then only sets outside its
+       largest component are compared with all its parts.
 
     Keys and shingles are 64-bit hashes: two different sets get one key with a
     chance of 1 in 3.7e19 per pair.
@@ -56,23 +60,33 @@ def near_text_groups(
     signed = stored(texts.select("id", F.inline(F.array(_signature(words, percent)("text")))), "near_texts/sets")
     sets = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
 
-    families = stored(_families(signed, percent), "near_texts/families")
+    # a set that is similar to one of n shingles has percent * n / 100 of them or more
+    common = F.ceil(F.col("n_shingles") * percent / 100 - 1e-9)
+    prefixes = signed.where("n_shingles > 0").select("set_key", "n_shingles", F.explode("prefix").alias("shingle"))
+    families = stored(_families(prefixes, F.floor(common / 10)), "near_texts/families")
+    # Spark knows the size of a stored table: it shuffles the texts only where this one is too large to broadcast.
+    families = stored(families.join(sets, "set_key"), "near_texts/members")
+    whole = families.join(texts, F.col("first_id").eqNullSafe(F.col("id")))
+    whole = stored(whole.select("family", "set_key", _shingles(words)("text", "set_key").alias("shingles")), "near_texts/whole")
+    whole = whole.where("shingles is not null")
+
+    large = stored(families.groupBy("family").count().where(F.col("count") > PART_SETS).select("family"), "near_texts/large")
+    loose = whole.join(large, "family", "left_semi").select("set_key", _numbers("shingles").alias("shingles"))
+    loose = loose.select("set_key", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    families = families.join(large, "family", "left_anti").select("set_key", "family").union(_families(loose, common))
+    families = stored(families, "near_texts/families")
     pieces = families.groupBy("family").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
     families = families.join(pieces, "family").withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
+    families = stored(families.select("family", "part", "parts", "set_key"), "near_texts/parts")
+    whole = families.join(whole.select("set_key", "shingles"), "set_key").select(*families.columns, "shingles")
 
     def compared(members: DataFrame) -> DataFrame:
         """Links among the rows of each (family, part, other)."""
-        ids = members.join(signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id")), "set_key")
-        whole = ids.join(texts.withColumnRenamed("id", "text_id"), F.col("id").eqNullSafe(F.col("text_id")))
-        whole = whole.withColumn("shingles", _shingles(words)("text")).drop("text", "id", "text_id")
-        return whole.groupBy("family", "part", "other").applyInPandas(_links(percent), "a long, b long")
-
-    first = families.select("family", "part", F.lit(-1).alias("other"), "set_key", F.lit(True).alias("probe"))
-    pivots = (
-        families.where("parts > 1 and set_key = family")
-        .select("family", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(-1).alias("other"), "set_key", F.lit(True).alias("probe"))
-    )
-    links = stored(compared(first.union(pivots).distinct()), "near_texts/links")
+        return members.groupBy("family", "part", "other").applyInPandas(_links(percent), "a long, b long")
+
+    pivots = whole.where("parts > 1 and set_key = family").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    first = whole.union(pivots).withColumns({"other": F.lit(-1), "probe": F.lit(True)})
+    links = stored(compared(first), "near_texts/links")
     found = stored(components(links), "near_texts/components")
 
     cut = families.where("parts > 1").join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
@@ -87,7 +101,7 @@ def near_text_groups(
         others = cut.select("family", F.col("part").alias("other"), "set_key").join(met, ["family", "other"])
         others = others.select("family", "part", "other", "set_key", F.lit(False).alias("probe"))
         both = probes.union(others).groupBy("family", "part", "other", "set_key").agg(F.max("probe").alias("probe"))
-        links = links.union(compared(both))
+        links = links.union(compared(both.join(whole.where("parts > 1").select("set_key", "shingles"), "set_key")))
         found = stored(components(links), "near_texts/components")
 
     named = sets.join(found.withColumnRenamed("node", "set_key"), "set_key", "left")
@@ -99,17 +113,18 @@ def near_text_groups(
     return linked.union(lone).withColumnRenamed("id", id_col)
 
 
-def _families(signed: DataFrame, percent: int) -> DataFrame:
-    """Sets that may be similar to another one, as (set_key, family): similar sets are in one family."""
-    prefixes = signed.where("n_shingles > 0").select("set_key", "n_shingles", F.explode("prefix").alias("shingle"))
+def _families(prefixes: DataFrame, least: Column) -> DataFrame:
+    """Sets that may be similar to another one, as (set_key, family): similar sets are in one family.
+
+    ``prefixes`` has (set_key, n_shingles, shingle); similar sets have ``least`` of a set's rows in common.
+    """
     shared = (
         prefixes.groupBy("shingle")
         .agg(F.count("*").alias("texts"), F.min("set_key").alias("one"), F.max("set_key").alias("two"))
         .where("one <> two")
         .select("shingle", "texts")
     )
-    # a set that is similar to one of n shingles has percent * n / 100 or more
-    least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n_shingles") * percent / 100 - 1e-9) / 10)).cast("int")
+    least = F.greatest(F.lit(1), least).cast("int")
     kept = (
         prefixes.join(shared, "shingle")
         .groupBy("set_key")
@@ -147,16 +162,24 @@ def _signature(words: int, percent: int):
 
 def _shingles(words: int):
     @F.arrow_udf("binary")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in shingle_sets(texts, words)], pa.binary())
+    def shingles(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        """The texts' sets; NULL where another text has the same id."""
+        sets = (s.tobytes() for s in shingle_sets(texts, words))
+        return pa.array([s if _key(s) == key else None for s, key in zip(sets, keys.to_pylist())], pa.binary())
 
     return shingles
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _numbers(sets: pa.Array) -> pa.Array:
+    sets = sets.to_pylist()
+    ends = np.cumsum([0, *(len(s) // 8 for s in sets)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(sets), np.int64)))
+
+
 def _links(percent: int):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        own = [_key(s) == k for s, k in zip(rows["shingles"], rows["set_key"])]  # another text may have the same id
-        rows = rows[own].sort_values("probe", ascending=False).drop_duplicates("set_key")
+        rows = rows.sort_values("probe", ascending=False).drop_duplicates("set_key")
         keys = rows["set_key"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
         probes = rows["probe"].to_numpy(bool)
