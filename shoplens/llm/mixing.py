@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,48 +16,154 @@ from shoplens.sources.tables import table_path
 
 GROUPS = ["source", "lang", "topic"]
 BUCKETS = 1024
+#: Shares and centres are whole numbers of this length: their sums and products are exact, in any order.
+LENGTH = 1 << 20
+ROWS = 1024
 
 
 def word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of hashed words in each whole text, each text's row of length 1; and its number of words."""
-    out, total = np.zeros((len(texts), BUCKETS), np.float32), np.zeros(len(texts), np.int64)
+    """Shares of hashed words in each whole text, each text's row of length ``LENGTH``; and its number of words."""
+    out, total = np.zeros((len(texts), BUCKETS)), np.zeros(len(texts), np.int64)
     for row, data, offsets in blocks(texts):
         starts, ends, first = word_bounds(data, offsets)
         bucket = (word_hashes(data, starts, ends, lower=True) % np.uint64(BUCKETS)).astype(np.int64)
         for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
             out[row + i], total[row + i] = np.bincount(bucket[a:b], minlength=BUCKETS), b - a
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9), total
+    return _whole(out), total
+
+
+def _whole(rows: np.ndarray) -> np.ndarray:
+    return np.rint(rows * (LENGTH / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)))
+
+
+def packed_shares(text: str = "text") -> Column:
+    """A struct column (shares, n_words) for every whole text; ``shares`` holds bucket and share of the words it has."""
+
+    @F.arrow_udf("struct<shares: binary, n_words: long>")
+    def packed(texts: pa.Array) -> pa.Array:
+        shares, sizes, words = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)], np.zeros(len(texts), np.int64)
+        for start in range(0, len(texts), ROWS):
+            x, words[start : start + ROWS] = word_shares(texts.slice(start, ROWS))
+            row, bucket = np.nonzero(x)
+            shares.append((bucket << 21 | x[row, bucket].astype(np.int64)).astype(np.uint32))
+            sizes.append(np.bincount(row, minlength=len(x)) * 4)
+        ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+        column = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(shares))])
+        return pa.StructArray.from_arrays([column, pa.array(words)], ["shares", "n_words"])
+
+    return packed(text)
+
+
+def _unpacked(shares: pa.Array) -> np.ndarray:
+    shares = shares.cast(pa.large_binary())
+    ends = np.frombuffer(shares.buffers()[1], np.int64)[shares.offset : shares.offset + len(shares) + 1] // 4
+    values = np.frombuffer(shares.buffers()[2] or b"", np.uint32, count=int(ends[-1]))[ends[0] :]
+    x = np.zeros((len(shares), BUCKETS))
+    x[np.repeat(np.arange(len(shares)), np.diff(ends)), values >> 21] = values & ((1 << 21) - 1)
+    return x
 
 
 class Topics(NamedTuple):
     centres: np.ndarray
     usual: dict[str, np.ndarray]  # mean word shares by language, "" for all
 
+    def nearness(self, x: np.ndarray, langs: list[str]) -> np.ndarray:
+        """How near each row, less what is usual in its language, is to each centre."""
+        offsets = {lang: self.centres @ usual for lang, usual in self.usual.items()}
+        return x @ self.centres.T - np.stack([offsets.get(lang, offsets[""]) for lang in langs])
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str], pa.RecordBatch]]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            part = batch.slice(start, ROWS)
+            yield _unpacked(part["shares"]), part["lang"].to_pylist(), part
 
-def learn_topics(docs: DataFrame, topics: int = 8, sample_rows: int = 4000, rounds: int = 20, id_col: str = "doc_id") -> Topics:
+
+def _sums(words: DataFrame, groups: int, group: Callable[[np.ndarray, list[str]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the rows, and their number, in each of ``groups`` groups of all documents.
+
+    ``group`` gives the group of each row and the row to add.  Each partition
+    adds up its own rows, Spark these sums.
+    """
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((groups, BUCKETS + 1))
+        for x, langs, _ in _parts(batches):
+            own, x = group(x, langs)
+            for k in np.unique(own):
+                sums[k, :-1] += x[own == k].sum(axis=0)
+            sums[:, -1] += np.bincount(own, minlength=groups)
+        k, bucket = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(bucket), pa.array(sums[k, bucket].astype(np.int64))], ["k", "bucket", "total"])
+
+    rows = words.select("lang", "shares").mapInArrow(added, "k long, bucket long, total long")
+    rows = rows.groupBy("k", "bucket").agg(F.sum("total").alias("total")).toPandas()
+    out = np.zeros((groups, BUCKETS + 1))
+    out[rows["k"], rows["bucket"]] = rows["total"]
+    return out[:, :-1], out[:, -1]
+
+
+def _first_centres(words: DataFrame, usual: dict[str, np.ndarray], topics: int) -> np.ndarray:
+    """Documents to start from: each is drawn from all, the likelier the less the ones before it are like it."""
+    centres = np.zeros((0, BUCKETS))
+    for k in range(topics):
+        chosen = Topics(centres, usual)
+
+        def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for x, langs, part in _parts(batches):
+                x = (x - np.stack([usual.get(lang, usual[""]) for lang in langs])) / LENGTH
+                near = np.maximum(x @ chosen.centres.T / LENGTH, 0).max(axis=1, initial=0)
+                apart = (x * x).sum(axis=1) - near**2
+                wait = np.where(apart > 1e-6, part["wait"].to_numpy() / np.maximum(apart, 1e-6), np.inf)
+                i = int(wait.argmin())
+                if np.isfinite(wait[i]):
+                    yield pa.RecordBatch.from_arrays([pa.array(wait[i : i + 1]), pa.array([x[i].tobytes()], pa.binary())], ["wait", "x"])
+
+        wait = -F.log((F.pmod(F.xxhash64("shares", F.lit(k)), F.lit(2**53)) + 1) / F.lit(float(2**53 + 1)))
+        first = words.select("lang", "shares", wait.alias("wait")).mapInArrow(farthest, "wait double, x binary").orderBy("wait", "x").limit(1).collect()
+        if not first:
+            break
+        centres = np.concatenate([centres, _whole(np.frombuffer(first[0]["x"])[None])])
+    return centres if len(centres) else np.zeros((1, BUCKETS))
+
+
+def learn_topics(words: DataFrame, topics: int = 8, rounds: int = 20) -> Topics:
     """Groups of documents with like words: k-means on what sets their words apart from others in their language.
 
-    Learned from ``sample_rows`` documents at most, drawn by a hash of the id.
+    Learned from all rows of ``words`` (lang, shares).  Languages with fewer than
+    20 documents have no mean of their own and are compared with the mean of all.
     """
-    drawn = F.broadcast(docs.select(id_col).where(F.col(id_col).isNotNull()).distinct().orderBy(F.xxhash64(id_col), id_col).limit(sample_rows))
-
-    @F.arrow_udf("binary")
-    def shares(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in word_shares(texts)[0]], pa.binary())
-
-    rows = docs.select(id_col, _group("lang"), "text").join(drawn, id_col).select(id_col, "lang", shares("text").alias("x"))
-    rows = rows.toPandas().sort_values([id_col, "x"])
-    x, langs = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, BUCKETS), rows["lang"].to_numpy()
-    if not len(x):
-        return Topics(np.zeros((1, BUCKETS), np.float32), {"": np.zeros(BUCKETS, np.float32)})
-    usual = {lang: x[langs == lang].mean(axis=0) for lang in set(langs) if (langs == lang).sum() >= 20} | {"": x.mean(axis=0)}
-    x = x - np.stack([usual.get(lang, usual[""]) for lang in langs])
-    centres = x[np.random.default_rng(11).choice(len(x), min(topics, len(x)), replace=False)]
+    names = sorted(r["lang"] for r in words.where("lang <> ''").groupBy("lang").count().where("count >= 20").collect())
+    place = {lang: i for i, lang in enumerate(names)}
+    sums, counts = _sums(words, len(names) + 1, lambda x, langs: (np.array([place.get(lang, len(place)) for lang in langs]), x))
+    means = np.rint(sums[:-1] / np.maximum(counts[:-1, None], 1))
+    usual = dict(zip(names, means)) | {"": np.rint(sums.sum(axis=0) / max(counts.sum(), 1))}
+    found = Topics(_first_centres(words, usual, topics), usual)
     for _ in range(rounds):
-        nearest = (x @ centres.T).argmax(axis=1)
-        centres = np.stack([x[nearest == k].sum(axis=0) if (nearest == k).any() else c for k, c in enumerate(centres)])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    return Topics(centres, usual)
+
+        def nearest(x: np.ndarray, langs: list[str], found: Topics = found) -> tuple[np.ndarray, np.ndarray]:
+            return found.nearness(x, langs).argmax(axis=1), x - np.stack([usual.get(lang, usual[""]) for lang in langs])
+
+        sums, counts = _sums(words, len(found.centres), nearest)
+        centres = np.where(counts[:, None] > 0, _whole(sums), found.centres)
+        if (centres == found.centres).all():
+            break
+        found = Topics(centres, usual)
+    return found
+
+
+def topic_of(topics: Topics, shares: str = "shares", lang: str = "lang") -> Column:
+    """The topic of every row of packed shares."""
+
+    @F.arrow_udf("int")
+    def assigned(shares: pa.Array, langs: pa.Array) -> pa.Array:
+        found = np.zeros(len(shares), np.int32)
+        for start in range(0, len(shares), ROWS):
+            found[start : start + ROWS] = topics.nearness(_unpacked(shares.slice(start, ROWS)), langs.slice(start, ROWS).to_pylist()).argmax(axis=1)
+        return pa.array(found)
+
+    return assigned(shares, lang)
 
 
 def topic_and_words(topics: Topics, text: str = "text", lang: str = "lang") -> Column:
@@ -65,11 +172,9 @@ def topic_and_words(topics: Topics, text: str = "text", lang: str = "lang") -> C
     @F.arrow_udf("struct<topic: int, n_words: long>")
     def assigned(texts: pa.Array, langs: pa.Array) -> pa.Array:
         found, words = np.zeros(len(texts), np.int32), np.zeros(len(texts), np.int64)
-        offsets = {lang: topics.centres @ usual for lang, usual in topics.usual.items()}
-        for start in range(0, len(texts), 1024):
-            x, words[start : start + 1024] = word_shares(texts.slice(start, 1024))
-            usual = np.stack([offsets.get(lang, offsets[""]) for lang in langs.slice(start, 1024).to_pylist()])
-            found[start : start + 1024] = (x @ topics.centres.T - usual).argmax(axis=1)
+        for start in range(0, len(texts), ROWS):
+            x, words[start : start + ROWS] = word_shares(texts.slice(start, ROWS))
+            found[start : start + ROWS] = topics.nearness(x, langs.slice(start, ROWS).to_pylist()).argmax(axis=1)
         return pa.StructArray.from_arrays([pa.array(found), pa.array(words)], ["topic", "n_words"])
 
     return assigned(text, lang)
@@ -108,9 +213,10 @@ def mixed_documents(docs: DataFrame, keep: float = 0.5, evenness: float = 0.7, s
     share their fate.  NULL sources and languages are groups of their own;
     documents without words are drawn with the probability of their group.
     """
-    topics = learn_topics(docs, id_col=id_col)
+    words = stored(docs.select(*map(_group, GROUPS[:2]), packed_shares().alias("own")).select(*GROUPS[:2], "own.*"), "mixing/words")
+    topics = learn_topics(words)
     own = topic_and_words(topics)
-    sized = docs.select(*map(_group, GROUPS[:2]), own.alias("own")).select(*GROUPS[:2], "own.topic", "own.n_words")
+    sized = words.select(*GROUPS[:2], topic_of(topics).alias("topic"), "n_words")
     cells = stored(sized.groupBy(*GROUPS).agg(F.sum("n_words").cast("double").alias("tokens")), "mixing/cells")
     targets = {}
     for column in GROUPS:

@@ -19,7 +19,7 @@ from shoplens.llm.bpe import decoded_text, encoded_arrays, read_vocabulary, roun
 from shoplens.llm.boosted_trees import fit_trees, tree_scores
 from shoplens.llm.language import learn_languages, predicted_language
 from shoplens.llm.line_dedup import apply_line_bitmaps, repeated_line_bitmaps
-from shoplens.llm.mixing import mixed_documents
+from shoplens.llm.mixing import learn_topics, mixed_documents, packed_shares, topic_and_words
 from shoplens.llm.quality import COUNTS, judge_documents, text_counts
 from shoplens.llm.training_order import permuted, read_training_order, write_training_order
 
@@ -172,6 +172,23 @@ def test_mix_follows_its_targets(spark):
         assert np.allclose(got, wanted, atol=0.03)
 
 
+def test_rare_topics_and_languages_count(spark):
+    """Made-up texts: 6 of 9,000 have a topic of their own, and 24 a language of their own with two common topics."""
+    common = {"en": ["river boat water fish", "engine wheel road car"], "xx": ["rivo boto akvo fiso", "motoro rado vojo auto"]}
+    rows = [(i, f"the and of {common['en'][i % 2]}", "en") for i in range(8970)]
+    rows += [(10_000 + i, "the and of violin opera sonata tenor", "en") for i in range(6)]
+    rows += [(20_000 + i, f"la kaj de {common['xx'][i % 2]}", "xx") for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit("s"))
+    words = docs.select("lang", packed_shares().alias("own")).select("lang", "own.*").repartition(3)
+    topics = learn_topics(words)
+    assert set(topics.usual) == {"", "en", "xx"}
+    found = docs.select("lang", "text", topic_and_words(topics)["topic"].alias("topic")).distinct().collect()
+    assert len(found) == 5 and len({r.topic for r in found if r.lang == "en"}) == 3
+    assert len({r.topic for r in found if r.lang == "xx"}) == 2
+    again = learn_topics(words.repartition(7))
+    assert (again.centres == topics.centres).all()
+
+
 def test_training_order(spark, tmp_path):
     for n in (1, 2, 5, 1000, 4097):
         assert sorted(permuted(np.arange(n), n, 3)) == list(range(n))
