@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +24,11 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOKALIKES = dict(zip("аеорсухіјѕԁһАВЕКМНОРСТХІЈЅοΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhABEKMHOPCTXIJSoABEZHIKMNOPTYX", strict=True))
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-DIGIT = "(?:" + "|".join(DIGITS) + ")"
-#: "plus" and seven digits or more written as words; parts may be in brackets or set off by marks.
-SPELLED = rf"(?i)\b(?:plus[\s-]+)?{DIGIT}(?:[\s,.-]+{DIGIT}){{6,}}\b"
+NUMBER = r"(?:" + "|".join(DIGITS) + r"|[0-9]++)\b"
+MARKS = r"[\s,.()\[\]{}<>-]++"
+#: Numbers in a row, as words or numerals; parts may be in brackets or set off by marks or "dot".
+SPELLED = rf"(?ai)(?:\bplus[\s-]++)?\b{NUMBER}(?:{MARKS}(?:dot\b{MARKS})?{NUMBER})+"
+ROUND = str.maketrans("[{<]}>", "((()))")
 BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
 DOT = BRACKETED.format("dot") + r"|\s+dot\s+"
 #: "at" alone is an @ only before a name that ends like an internet address.
@@ -42,7 +45,7 @@ def plain_identifiers(text: str) -> list[tuple[str, int, int]]:
             if length := len(local) - len(local.rstrip(LOCAL_PART)):
                 found.append(("email", m.start() - length, m.end()))
                 end = m.end()
-    found += [("ip", *m.span()) for m in re.finditer(ADDRESS, text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *span) for span in _addresses(text)]
     for m in re.finditer(CARD, text):
         if m.end() - m.start() >= 12:
             digits = [int(d) for d in m[0] if d not in " -"]
@@ -53,6 +56,10 @@ def plain_identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _addresses(text: str) -> list[tuple[int, int]]:
+    return [m.span() for m in re.finditer(ADDRESS, text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+
+
 def _luhn(digits: list[int]) -> bool:
     return sum(d if i % 2 == 0 else (2 * d - 1) % 9 + 1 if d else 0 for i, d in enumerate(reversed(digits))) % 10 == 0
 
@@ -66,16 +73,19 @@ class Normalised:
         self.end = self.start + 1
 
     def rewrite(self, pattern: str, new) -> None:
-        """Replace every match; ``new`` gives its text.  Each new character stands for the whole match."""
+        """Replace every match; ``new`` gives its text."""
+        self.replace((*m.span(), new(m)) for m in re.finditer(pattern, self.text))
+
+    def replace(self, pieces: Iterable[tuple[int, int, str]]) -> None:
+        """Replace each piece (start, end, new text).  Each new character stands for the whole piece."""
         texts, starts, ends, done = [], [], [], 0
-        for m in re.finditer(pattern, self.text):
-            if m.end() == m.start():
+        for a, b, written in pieces:
+            if a == b:
                 continue
-            written = new(m)
-            texts += [self.text[done : m.start()], written]
-            starts += [self.start[done : m.start()], np.full(len(written), self.start[m.start()])]
-            ends += [self.end[done : m.start()], np.full(len(written), self.end[m.end() - 1])]
-            done = m.end()
+            texts += [self.text[done:a], written]
+            starts += [self.start[done:a], np.full(len(written), self.start[a])]
+            ends += [self.end[done:a], np.full(len(written), self.end[b - 1])]
+            done = b
         if done:
             self.text = "".join([*texts, self.text[done:]])
             self.start = np.concatenate([*starts, self.start[done:]])
@@ -92,6 +102,34 @@ def _plain_letter(letter: str) -> str:
     return LOOKALIKES.get(letter, plain if len(plain) == 1 and plain.isascii() else letter)
 
 
+def _numerals(text: str) -> Iterator[tuple[int, int, str]]:
+    """Pieces that turn numbers written as words into numerals, where four digits or more stand in a row.
+
+    Single digits are joined, longer numerals stay apart.  Marks between them are
+    dropped, unless the row holds an IP address when they are kept.
+    """
+    for run in re.finditer(SPELLED, text):
+        numbers = [(run.start() + m.start(), run.start() + m.end(), DIGITS.get(m[0].lower(), m[0])) for m in re.finditer(rf"(?ai)\b{NUMBER}", run[0])]
+        if all(text[a:b] == new for a, b, new in numbers) or sum(len(new) for _, _, new in numbers) < 4:
+            continue
+        for kept in (True, False):
+            pieces = [(run.start(), numbers[0][0], "+"), numbers[0]]
+            for (a, b, left), (c, d, right) in zip(numbers, numbers[1:]):
+                marks, numerals = text[b:c], text[a:b] == left and text[c:d] == right
+                if "dot" in marks.lower():
+                    marks = "."
+                elif kept and not numerals and re.search(r"[.,\n]", marks):
+                    marks = "." if marks in (".", " . ") else ", "
+                elif not numerals or marks.isspace():
+                    brackets = re.sub(r"[^()]", "", marks.translate(ROUND))
+                    marks = brackets or " " * (len(left + right) > 2)
+                pieces += [(b, c, marks), (c, d, right)]
+            row = "".join(new for _, _, new in pieces)
+            if any("." not in (row[a - 1 : a], row[b : b + 1]) for a, b in _addresses(row)):
+                break
+        yield from pieces
+
+
 def personal_data_in(text: str) -> list[Span]:
     """All identifiers, plain ones first, then those found after undoing disguises.
 
@@ -108,8 +146,8 @@ def personal_data_in(text: str) -> list[Span]:
         if letters:
             changed.rewrite("[" + "".join(map(re.escape, letters)) + "]", lambda m: letters[m[0]])
     lowered = changed.text.lower()
-    if sum(word in lowered for word in DIGITS) > 1:
-        changed.rewrite(SPELLED, lambda m: "+" * m[0].lower().startswith("plus") + "".join(DIGITS[d] for d in re.findall(DIGIT, m[0].lower())))
+    if any(word in lowered for word in DIGITS):
+        changed.replace(_numerals(changed.text))
     if re.search(r"\bdot\b|[\[({<]\s*at\s*[\])}>]", lowered):
         changed.rewrite(AT, lambda m: "@")
         changed.rewrite(f"(?i)(?<=[a-z0-9])(?:{DOT})(?=[a-z0-9])", lambda m: ".")

@@ -63,6 +63,14 @@ def test_plain_patterns(find, rules, pieces):
         ("to jо@exаmple.com", "email", "jо@exаmple.com"),
         ("call plus four nine three oh one two three four five six", "phone", "plus four nine three oh one two three four five six"),
         ("card ４１１１ １１１１ １１１１ １１１１", "card", "４１１１ １１１１ １１１１ １１１１"),
+        ("at one nine two dot one six eight dot one dot one now", "ip", "one nine two dot one six eight dot one dot one"),
+        ("host 192 dot one 6 eight [dot] 1 dot one", "ip", "192 dot one 6 eight [dot] 1 dot one"),
+        ("host one nine two.one six eight.one.one", "ip", "one nine two.one six eight.one.one"),
+        ("call +1 415 555 oh one two three", "phone", "+1 415 555 oh one two three"),
+        ("call +1 415 555 two two two two", "phone", "+1 415 555 two two two two"),
+        ("plus one (four one five) five five five oh one two three", "phone", "plus one (four one five) five five five oh one two three"),
+        ("card 4111 1111 1111 one one one one", "card", "4111 1111 1111 one one one one"),
+        ("card four.one.one.one.one.one.one.one.one.one.one.one.one.one.one.one", "card", "four.one.one.one.one.one.one.one.one.one.one.one.one.one.one.one"),
     ],
 )
 def test_disguises(text, kind, source):
@@ -70,8 +78,13 @@ def test_disguises(text, kind, source):
     assert personal_data_in(text) == [(kind, start, start + len(source), False)]
 
 
+def test_spelled_addresses_in_a_list():
+    text = "one dot one dot one dot one, two dot two dot two dot two. One more"
+    assert personal_data_in(text) == [("ip", 0, 27, False), ("ip", 29, 56, False)]
+
+
 def test_ordinary_text_and_long_runs():
-    for text in ("look at the dot on the map", "one two three", "Было в 2020", "", "7" * 200_000, "a" * 200_000, "+" * 100_000):
+    for text in ("look at the dot on the map", "one two three", "one of 20 at two. One more", "jo at the dot matrixx", "one 2 " * 30_000, "1 " * 100_000, "one" + " " * 200_000, "Было в 2020", "", "7" * 200_000, "a" * 200_000, "+" * 100_000):
         assert personal_data_in(text) == []
 
 
