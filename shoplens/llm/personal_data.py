@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.spans import Span, base_spans, count_kind, found_spans, written
+from shoplens.llm.top_level_domains import TOP_LEVEL_DOMAINS
 from shoplens.sources.tables import table_path
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -31,9 +32,8 @@ SPELLED = rf"(?ai)(?:\bplus[\s-]++)?\b{NUMBER}(?:{MARKS}(?:dot\b{MARKS})?{NUMBER
 ROUND = str.maketrans("[{<]}>", "((()))")
 BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
 DOT = BRACKETED.format("dot") + r"|\s+dot\s+"
-#: "at" alone is an @ only before a name that ends like an internet address.
-ENDINGS = "(?:com|org|net|edu|gov|info|biz|io|co|me|eu|uk|us|ca|au|de|fr|es|it|nl|ch|at|be|pl|br|in|jp|cn|ru)"
-AT = rf"(?i){BRACKETED.format('at')}|\s+at\s+(?=(?:[a-z0-9-]+(?:{DOT}))+{ENDINGS}\b)"
+#: "at" alone is an @ only before a name that ends in a top-level domain.
+AT = rf"(?i){BRACKETED.format('at')}|\s+at\s+(?=((?:[a-z0-9-]+(?:{DOT}))+[a-z0-9-]+))"
 
 
 def plain_identifiers(text: str) -> list[tuple[str, int, int]]:
@@ -130,6 +130,13 @@ def _numerals(text: str) -> Iterator[tuple[int, int, str]]:
         yield from pieces
 
 
+def _at_signs(text: str) -> Iterator[tuple[int, int, str]]:
+    for m in re.finditer(AT, text):
+        labels = re.split(f"(?i:{DOT})", m[1].lower())[1:] if m[1] else []
+        if not m[1] or any(label in TOP_LEVEL_DOMAINS or label.split("-")[0] in TOP_LEVEL_DOMAINS for label in labels):
+            yield *m.span(), "@"
+
+
 def personal_data_in(text: str) -> list[Span]:
     """All identifiers, plain ones first, then those found after undoing disguises.
 
@@ -149,7 +156,7 @@ def personal_data_in(text: str) -> list[Span]:
     if any(word in lowered for word in DIGITS):
         changed.replace(_numerals(changed.text))
     if re.search(r"\bdot\b|[\[({<]\s*at\s*[\])}>]", lowered):
-        changed.rewrite(AT, lambda m: "@")
+        changed.replace(_at_signs(changed.text))
         changed.rewrite(f"(?i)(?<=[a-z0-9])(?:{DOT})(?=[a-z0-9])", lambda m: ".")
     if changed.text == text:
         return found

@@ -71,6 +71,8 @@ def test_plain_patterns(find, rules, pieces):
         ("plus one (four one five) five five five oh one two three", "phone", "plus one (four one five) five five five oh one two three"),
         ("card 4111 1111 1111 one one one one", "card", "4111 1111 1111 one one one one"),
         ("card four.one.one.one.one.one.one.one.one.one.one.one.one.one.one.one", "card", "four.one.one.one.one.one.one.one.one.one.one.one.one.one.one.one"),
+        ("ask jane at firma dot se", "email", "jane at firma dot se"),
+        ("ask jane at mail dot firma dot dev today", "email", "jane at mail dot firma dot dev"),
     ],
 )
 def test_disguises(text, kind, source):
