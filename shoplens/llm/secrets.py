@@ -11,7 +11,7 @@ from shoplens.llm.spans import SPANS, Span, base_spans, count_kind, found_spans,
 from shoplens.sources.tables import fresh_dir, table_path
 
 #: Changes whenever a pattern below does: texts are then scanned anew.
-RULES = "1"
+RULES = "2"
 KINDS = ["assign", "access", "hex", "private_key", "web_token", "url_password"]
 KEYWORDS = ["password", "passwd", "secret", "token", "apikey", "api_key"]
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
@@ -19,7 +19,7 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
 WEB_TOKEN = r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"
-URL_PASSWORD = r"(?<=://)[^\s:/@]{1,100}:[^\s:/@]{1,100}(?=@)"
+URL_PASSWORD = r"(?<=://)[^\s:/@]+:[^\s:/@]+(?=@)"
 
 
 def secrets_in(text: str) -> list[Span]:

@@ -90,6 +90,14 @@ def test_ordinary_text_and_long_runs():
         assert personal_data_in(text) == []
 
 
+def test_long_password_in_an_address():
+    """The token is made up for the test."""
+    login = "aws:" + "Zx9-" * 200
+    text = f"index https://{login}@packages.example/simple"
+    assert ("url_password", 14, 14 + len(login), False) in secrets_in(text)
+    assert secrets_in("://" + "y" * 200_000 + ":" + "z" * 200_000) == []
+
+
 def test_ledger_scans_new_texts_only(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     first = [("a", "password=abcdef1", 1), ("b", "password=abcdef1", 2), ("c", None, 3)]
