@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import blocks, mix
@@ -51,7 +51,7 @@ def subword_shares(texts: pa.Array) -> np.ndarray:
 def fit_languages(x: np.ndarray, languages: np.ndarray, dimensions: int = 16, rounds: int = 30, seed: int = 7) -> LanguageModel:
     """Learn subword embeddings and a linear softmax on their average by stochastic gradient descent.
 
-    A fifth of the rows is held back: on it the softmax is sharpened or
+    A fifth of each language's rows is held back: on it the softmax is sharpened or
     softened until its scores fit, and the score is found from which 99 % of
     the answers are right.  Without rows the model knows no language.
     """
@@ -62,7 +62,9 @@ def fit_languages(x: np.ndarray, languages: np.ndarray, dimensions: int = 16, ro
     if not names:
         return LanguageModel(names, embedding, output, bias, 1.0, 1.0)
     target = np.searchsorted(names, languages)
-    held = np.arange(len(x)) % 5 == 4
+    order = np.argsort(target, kind="stable")
+    held = np.zeros(len(x), bool)
+    held[order] = (np.arange(len(x)) - np.searchsorted(target[order], target[order])) % 5 == 4
     x = x * np.float32(np.sqrt(BUCKETS))  # shares are small: bring the averages to the embeddings' scale
     known = np.flatnonzero(~held)
     for step in range(rounds):
@@ -97,13 +99,17 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def learn_languages(known: DataFrame, sample_rows: int = 3000) -> LanguageModel:
-    """A model from (id, text, lang), learned from ``sample_rows`` rows at most, drawn by a hash of the id.
+def learn_languages(known: DataFrame, language_rows: int = 750) -> LanguageModel:
+    """A model from (id, text, lang), learned from ``language_rows`` rows of each language at most, drawn by a hash of the id.
 
     Rows with a NULL are not used.
     """
-    drawn = known.select("id", "lang").where("id is not null and lang is not null").dropDuplicates(["id"])
-    drawn = F.broadcast(drawn.orderBy(F.xxhash64("id"), "id").limit(sample_rows))
+    usable = known.where("id is not null and text is not null and lang is not null").select("id", "lang").dropDuplicates(["id"])
+    place = F.pmod(F.xxhash64("id"), F.lit(2**53)) / F.lit(float(2**53))
+    # twice the rows needed are ranked, not all rows of a large language
+    few = usable.join(F.broadcast(usable.groupBy("lang").count()), "lang").where(place * F.col("count") <= 2 * language_rows)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "id"))
+    drawn = F.broadcast(few.withColumn("rank", rank).where(F.col("rank") <= language_rows).select("id", "lang"))
 
     @F.arrow_udf("binary")
     def shares(texts: pa.Array) -> pa.Array:

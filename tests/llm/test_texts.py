@@ -161,6 +161,17 @@ def test_languages_held_out(spark):
     assert all(0 <= r.found.score <= 1 for r in found)
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up texts: 5 of 6,000 are in a language of their own."""
+    rows = [(i, f"the river and the {'boat' if i % 2 else 'road'} of the town", "en") for i in range(5995)]
+    rows += [(10_000 + i, "żółw łąka źdźbło gęś ćma", "pl") for i in range(5)]
+    known = spark.createDataFrame(rows, "id long, text string, lang string")
+    model = learn_languages(known)
+    assert model.languages == ["en", "pl"]
+    found = known.where("id >= 5990").select("lang", predicted_language(model)["lang"].alias("found")).collect()
+    assert len(found) == 10 and all(r.lang == r.found for r in found)
+
+
 def test_mix_follows_its_targets(spark):
     rows = [(i, "some words of a text " * 5, "big" if i % 10 else "small", "en" if i % 3 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
