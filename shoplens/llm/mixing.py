@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.store import stored
@@ -18,7 +19,7 @@ GROUPS = ["source", "lang", "topic"]
 BUCKETS = 1024
 #: Shares and centres are whole numbers of this length: their sums and products are exact, in any order.
 LENGTH = 1 << 20
-ROWS = 1024
+ROWS = 256
 
 
 def word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +92,7 @@ def _sums(words: DataFrame, groups: int, group: Callable[[np.ndarray, list[str]]
         sums = np.zeros((groups, BUCKETS + 1))
         for x, langs, _ in _parts(batches):
             own, x = group(x, langs)
-            for k in np.unique(own):
-                sums[k, :-1] += x[own == k].sum(axis=0)
+            sums[:, :-1] += np.equal.outer(np.arange(groups), own).astype(float) @ x
             sums[:, -1] += np.bincount(own, minlength=groups)
         k, bucket = np.nonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(bucket), pa.array(sums[k, bucket].astype(np.int64))], ["k", "bucket", "total"])
@@ -184,23 +184,30 @@ def _group(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 8) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4) -> DataFrame:
     """Give each cell the probability with which its documents are drawn (iterative proportional fitting).
 
     ``cells`` has the columns of ``targets`` and ``tokens``; ``targets`` has for each
     of these columns its values and the ``tokens`` that are wanted of them.  The
-    probabilities are scaled to each column's targets in turn, ``rounds`` times,
-    and never exceed 1; where that leaves a target out of reach, all of it is taken.
+    probabilities are scaled to each column's targets in turn, until a round moves
+    the drawn tokens of no value by more than ``tolerance`` of them.  They never
+    exceed 1; where that leaves a target out of reach, all of it is taken.
     Every value of ``cells`` must have a target.
     """
-    cells = cells.withColumn("probability", F.lit(1.0))
-    for done in range(rounds):
-        for column, wanted in targets.items():
-            now = cells.groupBy(column).agg(F.sum(F.col("tokens") * F.col("probability")).alias("now"))
-            factor = now.join(wanted, column).select(column, F.coalesce(F.expr("try_divide(tokens, now)"), F.lit(1.0)).alias("factor"))
-            cells = cells.join(factor, column).withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.col("factor"))).drop("factor")
+    for column, wanted in targets.items():
+        cells = cells.join(wanted.select(column, F.col("tokens").alias(f"wanted_{column}")), column)
+    cells, moved = stored(cells.withColumn("probability", F.lit(1.0)), "mixing/cells"), None
+    while moved is None or moved > tolerance:
+        cells = cells.withColumn("before", F.col("probability"))
+        for column in targets:
+            now = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(column))
+            factor = F.coalesce(F.try_divide(f"wanted_{column}", now), F.lit(1.0))
+            cells = cells.withColumn("probability", F.least(F.lit(1.0), F.col("probability") * factor))
         cells = stored(cells, "mixing/cells")
-    return cells
+        drawn = [F.sum(F.col("tokens") * F.col(p)).alias(p) for p in ("before", "probability")]
+        sums = reduce(DataFrame.union, [cells.groupBy(column).agg(*drawn).select("before", "probability") for column in targets])
+        moved = sums.agg(F.max(F.abs(F.expr("try_divide(probability, before)") - 1))).first()[0] or 0.0
+    return cells.drop("before", *[f"wanted_{column}" for column in targets])
 
 
 def mixed_documents(docs: DataFrame, keep: float = 0.5, evenness: float = 0.7, seed: int = 1, id_col: str = "doc_id") -> DataFrame:

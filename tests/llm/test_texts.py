@@ -19,7 +19,7 @@ from shoplens.llm.bpe import decoded_text, encoded_arrays, read_vocabulary, roun
 from shoplens.llm.boosted_trees import fit_trees, tree_scores
 from shoplens.llm.language import learn_languages, predicted_language
 from shoplens.llm.line_dedup import apply_line_bitmaps, repeated_line_bitmaps
-from shoplens.llm.mixing import learn_topics, mixed_documents, packed_shares, topic_and_words
+from shoplens.llm.mixing import learn_topics, mixed_documents, packed_shares, rake, topic_and_words
 from shoplens.llm.quality import COUNTS, judge_documents, text_counts
 from shoplens.llm.training_order import permuted, read_training_order, write_training_order
 
@@ -200,6 +200,17 @@ def test_rare_topics_and_languages_count(spark):
     assert (again.centres == topics.centres).all()
 
 
+def test_probabilities_meet_their_targets(spark):
+    tokens = {("a", "x"): 1000.0, ("b", "x"): 600.0, ("c", "y"): 500.0, ("a", "y"): 36.0, ("b", "y"): 36.0, ("c", "x"): 36.0}
+    cells = spark.createDataFrame([(*key, n) for key, n in tokens.items()], "source string, lang string, tokens double").coalesce(1)
+    wanted = {"source": {"a": 471.565, "b": 335.127, "c": 297.307}, "lang": {"x": 746.343, "y": 357.657}}
+    targets = {column: spark.createDataFrame(list(sums.items()), f"{column} string, tokens double").coalesce(1) for column, sums in wanted.items()}
+    got = rake(cells, targets).toPandas()
+    for column, sums in wanted.items():
+        drawn = (got["tokens"] * got["probability"]).groupby(got[column]).sum()
+        assert np.allclose([drawn[value] for value in sums], list(sums.values()), rtol=0.002)
+
+
 def test_training_order(spark, tmp_path):
     for n in (1, 2, 5, 1000, 4097):
         assert sorted(permuted(np.arange(n), n, 3)) == list(range(n))
