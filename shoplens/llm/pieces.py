@@ -1,0 +1,77 @@
+"""Texts as pieces that a tokenizer encodes alike wherever they stand.
+
+A piece begins at a space that follows something other than white space.
+Tokenizers that never join a character with a space after it cut there anyway,
+so each different piece has to be encoded only once.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+
+from shoplens.llm.words import blocks
+
+
+def numbering() -> dict:
+    """A dictionary that gives every new key the next number."""
+    numbers: dict = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where pieces begin in texts that lie one after the other in ``data``."""
+    at = np.flatnonzero(data == ord(" "))
+    at = at[at > 0]
+    at = at[data[at - 1] > ord(" ")]
+    # white space beyond ASCII: U+0085, U+00A0, and characters that begin with these two bytes
+    wide = data[at - 1] > 127
+    first, second = data[np.maximum(at - 3, 0)], data[np.maximum(at - 2, 0)]
+    wide &= (second == 0xC2) | (np.isin(first, (0xE1, 0xE2, 0xE3)) & np.isin(second, (0x80, 0x81, 0x9A)))
+    texts = offsets[:-1][offsets[:-1] < offsets[1:]]
+    return np.union1d(at[~wide], texts)
+
+
+def numbered_pieces(
+    texts: pa.Array, known: dict[str, int], max_bytes: int = 8 << 20
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[str]]]:
+    """Cut whole texts into pieces, in runs of rows of about ``max_bytes``.
+
+    ``known`` is a :func:`numbering`.  Yields for every run its first row, the
+    numbers of its pieces, where each row's begin among them (with the end
+    appended), and the pieces that ``known`` did not have before.
+    """
+    for row, data, offsets in blocks(texts, max_bytes):
+        starts = piece_starts(data, offsets)
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
+        before = len(known)
+        numbers = np.fromiter(map(known.__getitem__, pieces.dictionary.to_pylist()), np.int64, len(pieces.dictionary))
+        yield row, numbers[pieces.indices.to_numpy()], np.searchsorted(starts, offsets), [*islice(known, before, None)]
+
+
+class Lists:
+    """Lists of numbers, one behind the other in an array."""
+
+    def __init__(self) -> None:
+        self.values, self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts = np.append(self.starts, len(self.values) + np.cumsum(sizes) - sizes)
+        self.values, self.sizes = np.append(self.values, values), np.append(self.sizes, sizes)
+
+    def chosen(self, numbers: np.ndarray) -> np.ndarray:
+        """The lists of these numbers in a row."""
+        size = self.sizes[numbers]
+        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        return self.values[np.repeat(self.starts[numbers], size) + within]
+
+
+def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of ``values`` from each bound to the next."""
+    return np.diff(np.append(0, np.cumsum(values))[bounds])
