@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,105 +14,115 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from shoplens.llm.pieces import Lists, numbered_pieces, numbering, sums_between
+from shoplens.llm.byte_tokens import ByteTokens, joined, text_blocks
 from shoplens.llm.store import stored
 from shoplens.sources.tables import table_path
 
-KNOWN_PIECES = 300_000
-ALIGNED = "id {id}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, block long, links binary, pairs array<struct<number: int, pair: long, docs: long>>"
+ALIGNED = (
+    "id {id}, n_a long, n_b long, n_groups long, n_links long, block long, groups_sha256 string, links binary, "
+    "pairs array<struct<number: int, pair: long, docs: long>>"
+)
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Where two tokenizations of the same bytes can be cut together, as (tokens of a, tokens of b) before each cut.
+def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Where two tokenizations of the same bytes can be cut together, as rows (tokens of a, tokens of b) before each cut.
 
     ``a`` and ``b`` hold the byte at which each token ends; both end alike.  The
     tokens are divided at a common end near the middle, found by bisection, and
-    so are both halves.  What has no common end inside stays whole.
+    so are both halves.  What has no common end inside stays whole.  All
+    intervals of one depth are searched together.
     """
-    cuts, todo = [], [(0, len(a), 0, len(b))] if a else []
-    while todo:
-        a0, a1, b0, b1 = todo.pop()
-        middle = (a0 + a1 - 1) // 2
-        for away in range(a1 - a0):
-            i = middle + (away + 1) // 2 * (1 if away % 2 else -1)
-            if a0 <= i < a1 - 1 and (j := bisect_left(b, a[i], b0, b1 - 1)) < b1 - 1 and b[j] == a[i]:
-                todo += [(i + 1, a1, j + 1, b1), (a0, i + 1, b0, j + 1)]
-                break
-        else:
-            cuts.append((a1, b1))
-    return cuts
-
-
-class _Aligner:
-    """Encodes texts with two vocabularies and aligns each different piece of them once."""
+    todo, cuts = np.array([(0, len(a), 0, len(b))] if len(a) else [], np.int64).reshape(-1, 4), [np.zeros((0, 2), np.int64)]
+    while len(todo):
+        first, last = todo[:, 0], todo[:, 1] - 1  # the last end is common anyway
+        place, found = np.full(len(todo), -1), np.full(len(todo), -1)
+        searched, away = np.flatnonzero(last > first), 0
+        while len(searched):
+            i = (first[searched] + last[searched]) // 2 + (away + 1) // 2 * (1 if away % 2 else -1)
+            inside = (i >= first[searched]) & (i < last[searched])
+            j = np.searchsorted(b, a[np.where(inside, i, 0)])
+            common = inside & (b[j] == a[np.where(inside, i, 0)])
+            place[searched[common]], found[searched[common]] = i[common] + 1, j[common] + 1
+            away += 1
+            searched = searched[~common & (away <= last[searched] - first[searched])]
+        cut = found >= 0
+        cuts.append(todo[~cut][:, [1, 3]])
+        a0, a1, b0, b1 = todo[cut].T
+        todo = np.stack([a0, place[cut], b0, found[cut], place[cut], a1, found[cut], b1], 1).reshape(-1, 4)  # in order, which bisection likes
+    cuts = np.concatenate(cuts)
+    return cuts[np.argsort(cuts[:, 0])]
+
+
+class Aligned(NamedTuple):
+    """Tokens of a run of texts, one behind the other, and how they belong together."""
+
+    ids: tuple[np.ndarray, np.ndarray]  # of both vocabularies
+    starts: tuple[np.ndarray, np.ndarray]  # each text's first token, with the end appended
+    ends: tuple[np.ndarray, np.ndarray]  # bytes at which tokens end
+    cuts: np.ndarray  # tokens of both before each shared cut
+
+    def groups(self) -> Iterator[memoryview]:
+        """Each text's groups as text, such as ``12|7,8;3,4|9``."""
+        a_cuts, b_cuts = self.cuts.T
+        places, codes = [], []
+        for k, (cut, other, table) in enumerate(((a_cuts, np.append(0, b_cuts[:-1]), 0), (b_cuts, a_cuts, 2))):
+            sizes = np.diff(cut, prepend=0)
+            places.append(np.arange(len(self.ids[k])) + np.repeat(other, sizes))
+            last = np.zeros(len(self.ids[k]), np.int64)
+            last[cut - 1] = 1
+            codes.append(self.ids[k].astype(np.int64) * 4 + table + last)
+        written = np.zeros(sum(map(len, codes)), np.int64)
+        for place, code in zip(places, codes):
+            written[place] = code
+        code, own = pc.unique(pa.array(written)).to_numpy(), pc.dictionary_encode(pa.array(written)).indices
+        words = pa.array([f"{c >> 2}{',|,;'[c & 3]}" for c in code.tolist()], pa.large_string()).take(own)
+        ends = np.frombuffer(words.buffers()[1], np.int64) if len(words) else np.zeros(1, np.int64)
+        data, bounds = memoryview(words.buffers()[2] or b""), ends[self.starts[0] + self.starts[1]]
+        for start, end in zip(bounds, bounds[1:]):
+            yield data[start : max(start, end - 1)]  # without the last semicolon
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of tokens that have bytes in common (id of a * 2**32 + id of b), and each text's first."""
+        size = int(self.ends[0][-1]) + 1 if len(self.ends[0]) else 1
+        either = np.zeros(size, bool)
+        token = []
+        for ends in self.ends:
+            either[ends] = True
+        ends = np.flatnonzero(either)  # between two neighbouring ends, one token of each kind meet
+        for ids, own in zip(self.ids, self.ends):
+            is_end = np.zeros(size, bool)
+            is_end[own] = True
+            is_end = is_end[ends]
+            token.append(ids[np.cumsum(is_end) - is_end].astype(np.int64))
+        text_ends = np.append(0, self.ends[0])[self.starts[0]]
+        return token[0] << 32 | token[1], np.searchsorted(ends, text_ends, "right")
+
+
+class Aligner:
+    """Encodes texts with two vocabularies and aligns the tokens; see :func:`align_tokens`."""
 
     def __init__(self, bytes_vocabulary: str, piece_model: bytes) -> None:
-        self.a, self.b = Tokenizer.from_str(bytes_vocabulary), SentencePieceProcessor(model_proto=piece_model)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-            for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size()))
-        ]
-        self.space = self.b.piece_to_id("▁")
-        self.a_sizes = np.zeros(self.a.get_vocab_size(), np.int64)
-        for token, i in self.a.get_vocab().items():
-            self.a_sizes[i] = len(token)  # a character for each byte
-        self.b_sizes = np.array([len(b) for b in self.b_bytes])
-        self.forget()
-
-    def forget(self) -> None:
-        self.pieces, self.pairs = numbering(), numbering()
-        self.links = Lists()
-        self.counts = np.zeros((0, 4), np.int64)  # of each piece: tokens of a and b, groups, and 1 if it is the same in both
-        self.groups: list[str] = []
-
-    def learn(self, new: list[str]) -> None:
-        """Align new pieces, which all begin with the space that vocabulary b adds by itself."""
-        a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
-        b = [ids if piece != " " else [self.space] for piece, ids in zip(new, self.b.encode([p[1:] for p in new], num_threads=1))]
-        same = np.array([b"".join(map(self.b_bytes.__getitem__, ids)) == p.encode() for p, ids in zip(new, b)], bool)
-        kept = np.flatnonzero(same)
-        a_ids, b_ids = [i for k in kept for i in a[k]], [i for k in kept for i in b[k]]
-        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
-        cuts = shared_cuts(a_ends.tolist(), b_ends.tolist())
-        groups, before = [], (0, 0)
-        for cut in cuts:
-            groups.append(",".join(map(str, a_ids[before[0] : cut[0]])) + "|" + ",".join(map(str, b_ids[before[1] : cut[1]])))
-            before = cut
-        # between two neighbouring ends, of either kind, one token of a and one of b meet
-        ends = np.union1d(a_ends, b_ends)
-        met = zip(*(np.array(ids, np.int64)[np.searchsorted(e, ends)].tolist() for ids, e in ((a_ids, a_ends), (b_ids, b_ends)))) if len(ends) else ()
-        links = np.fromiter((self.pairs[x << 32 | y] for x, y in met), np.int64, len(ends))
-        a_counts, b_counts = (np.array([len(x) for x in ids], np.int64) for ids in (a, b))
-        last = np.cumsum(np.where(same, a_counts, 0))  # tokens of a up to each piece's end
-        group_ends = np.searchsorted([c[0] for c in cuts], last, "right")
-        piece_ends = np.append(0, a_ends)[last]
-        self.links.add(links, np.diff(np.searchsorted(ends, piece_ends, "right"), prepend=0))
-        self.groups += [";".join(groups[x:y]) for x, y in zip([0, *group_ends], group_ends)]
-        self.counts = np.concatenate([self.counts, np.stack([a_counts, b_counts, np.diff(group_ends, prepend=0), same], axis=1)])
-
-    def blocks(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Runs of texts: first row, pieces of all texts, and each text's bounds; none for texts without tokens."""
-        if len(self.pieces) > KNOWN_PIECES:
-            self.forget()
-        spaced = pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type))
-        spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), pa.scalar(None, texts.type), spaced)
-        for first, pieces, bounds, new in numbered_pieces(spaced, self.pieces):
-            if new:
-                self.learn(new)
-            docs = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            wrong = np.bincount(docs, self.counts[pieces, 3] == 0, len(bounds) - 1) > 0
-            yield first, pieces[~wrong[docs]], np.append(0, np.cumsum(np.where(wrong, 0, np.diff(bounds))))
-
-    def joined(self, pieces: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The groups of each text, written one after the other."""
-        different, own = np.unique(pieces, return_inverse=True)
-        groups = pa.array([self.groups[i] for i in different], pa.string())
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), groups.take(pa.array(own))), ";")
+        self.a, self.b = ByteTokens(bytes_vocabulary, special=False), SentencePieceProcessor(model_proto=piece_model)
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
+        tables = self.a.bytes, {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)}
+        self.tables = [pa.array([table.get(i, b"") for i in range(max(table) + 1)], pa.large_binary()) for table in tables]
+        self.sizes = [pc.binary_length(table).to_numpy() for table in self.tables]
+
+    def align(self, texts: list[str]) -> Aligned:
+        both = [self.a.encode(" " + t) if t else [] for t in texts], self.b.encode(texts, num_threads=1)
+        (a, a_starts), (b, b_starts) = map(joined, both)
+        wanted = "".join(" " + t for t in texts if t).encode()
+        if any(self._bytes(k, ids) != wanted for k, ids in enumerate((a, b))):
+            for i, text in enumerate(texts):
+                if any(self._bytes(k, ids[i]) != f" {text}".encode() for k, ids in enumerate(both)):
+                    both[0][i], both[1][i] = [], []
+            (a, a_starts), (b, b_starts) = map(joined, both)
+        ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        return Aligned((a, b), (a_starts, b_starts), ends, shared_cuts(*ends))
+
+    def _bytes(self, k: int, ids: list[int] | np.ndarray) -> bytes:
+        return (self.tables[k].take(pa.array(ids, pa.int64())).buffers()[2] or pa.py_buffer(b"")).to_pybytes()
 
 
 def token_groups(bytes_vocabulary: str, piece_model: bytes, text: str = "text") -> Column:
@@ -123,37 +133,38 @@ def token_groups(bytes_vocabulary: str, piece_model: bytes, text: str = "text")
 
     @F.arrow_udf("string")
     def groups(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        aligner = _Aligner(bytes_vocabulary, piece_model)
+        aligner = Aligner(bytes_vocabulary, piece_model)
         for texts in batches:
-            yield pa.concat_arrays([pa.array([], pa.string()), *(aligner.joined(pieces, bounds) for _, pieces, bounds in aligner.blocks(texts))])
+            yield pa.array([str(g, "ascii") for _, block in text_blocks(texts) for g in aligner.align(block).groups()], pa.string())
 
     return groups(text)
 
 
 def _aligned(bytes_vocabulary: str, piece_model: bytes):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block = _Aligner(bytes_vocabulary, piece_model), TaskContext.get().partitionId() << 32
+        aligner, block = Aligner(bytes_vocabulary, piece_model), TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first, pieces, bounds in aligner.blocks(batch["text"]):
-                docs = len(bounds) - 1
-                links = aligner.links.chosen(pieces)
-                ends = np.append(0, np.cumsum(sums_between(aligner.links.sizes[pieces], bounds)))
-                held, mark = np.zeros(len(aligner.pairs), np.int64), np.zeros(len(aligner.pairs), np.int64)
-                for start, end in zip(ends, ends[1:]):
+            for first, texts in text_blocks(batch["text"]):
+                docs, found = len(texts), aligner.align(texts)
+                links, starts = found.links()
+                links = pa.array(links).dictionary_encode()
+                pairs, links = links.dictionary, links.indices.to_numpy().astype("<u4")
+                held, mark = np.zeros((2, len(pairs)), np.int64)
+                for start, end in zip(starts, starts[1:]):
                     own, places = links[start:end], np.arange(end - start)
                     mark[own] = places
                     held[own[mark[own] == places]] += 1  # each pair once
-                used = np.flatnonzero(held)
-                pairs = np.fromiter(aligner.pairs, np.int64, len(aligner.pairs))[used]
-                entries = pa.StructArray.from_arrays([pa.array(used, pa.int32()), pa.array(pairs), pa.array(held[used])], ["number", "pair", "docs"])
-                packed = [pa.compress(x.astype("<u4").tobytes(), "zstd", asbytes=True) for x in np.split(links, ends[1:-1])]
-                digests = [hashlib.sha256(g.as_buffer()).hexdigest() if g.as_buffer().size else "" for g in aligner.joined(pieces, bounds)]
+                numbers = pa.array(np.arange(len(pairs), dtype=np.int32))
+                entries = pa.StructArray.from_arrays([numbers, pairs, pa.array(held)], ["number", "pair", "docs"])
+                packed = [pa.compress(links[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(starts, starts[1:])]
+                digests = [hashlib.sha256(g).hexdigest() if len(g) else "" for g in found.groups()]
+                groups = np.diff(np.searchsorted(found.cuts[:, 0], found.starts[0], "right"))
                 # the first row also carries the pairs of the block
-                lists = pa.ListArray.from_arrays(pa.array([0] + [len(used)] * docs, pa.int32()), entries)
-                counts = [pa.array(sums_between(aligner.counts[pieces, k], bounds)) for k in range(3)]
+                lists = pa.ListArray.from_arrays(pa.array([0] + [len(pairs)] * docs, pa.int32()), entries)
+                counts = [pa.array(n) for n in (*map(np.diff, found.starts), groups, np.diff(starts), np.full(docs, block))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(first, docs), *counts, pa.array(np.diff(ends)), pa.array(digests, pa.string()), pa.array(np.full(docs, block)), pa.array(packed, pa.binary()), lists],
-                    ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "block", "links", "pairs"],
+                    [batch["id"].slice(first, docs), *counts, pa.array(digests, pa.string()), pa.array(packed, pa.binary()), lists],
+                    ["id", "n_a", "n_b", "n_groups", "n_links", "block", "groups_sha256", "links", "pairs"],
                 )
                 block += 1
 
@@ -176,7 +187,7 @@ def align_tokens(
 ) -> DataFrame:
     """Align the tokens that two vocabularies make of each text, and say how usual each link is.
 
-    Vocabulary a is the content of a byte-level BPE file of the ``tokenizers`` library, b that of a
+    Vocabulary a is described at :class:`~shoplens.llm.byte_tokens.ByteTokens`; b is the content of a
     ``sentencepiece`` BPE model which puts a space before each text, as is done for a.
     Special tokens in texts are plain text.  The groups are cut wherever tokens of both
     end at the same byte (:func:`shared_cuts`).  Tokens that have bytes in common are linked; a link

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import zlib
 from collections import deque
 from collections.abc import Iterator
 
@@ -12,14 +11,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from shoplens.llm.pieces import Lists, numbered_pieces, numbering, sums_between
+from shoplens.llm.byte_tokens import ByteTokens, joined, text_blocks
 from shoplens.llm.store import stored
+from shoplens.llm.words import mix
 from shoplens.sources.tables import table_path
 
 BUCKETS, AXES, BITS = 256, 4, 15
-KNOWN_PIECES = 400_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -48,7 +46,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def curve_keys(counts: np.ndarray) -> np.ndarray:
-    """Hilbert keys of documents, each a row of counts of hashed words.
+    """Hilbert keys of documents, each a row of counts of hashed tokens.
 
     The roots of the counts, scaled to length 1, are projected to a few axes
     fixed by a seed, so documents with like words get keys near each other.
@@ -61,28 +59,16 @@ def curve_keys(counts: np.ndarray) -> np.ndarray:
 
 def _encoded(vocabulary: str, end_id: int):
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        row = TaskContext.get().partitionId() << 33
-        known = None
+        tokenizer, row = ByteTokens(vocabulary, special=True), TaskContext.get().partitionId() << 33
         for batch in batches:
-            if known is None or len(known) > KNOWN_PIECES:
-                known, ids, buckets = numbering(), Lists(), np.zeros(0, np.int64)
-            for first, pieces, bounds, new in numbered_pieces(batch["text"], known):
-                lists = [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-                sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-                ids.add(np.fromiter((i for x in lists for i in x), np.int64, int(sizes.sum())), sizes)
-                buckets = np.append(buckets, [zlib.crc32(p.strip().lower().encode()) % BUCKETS for p in new]).astype(np.int64)
-                docs = len(bounds) - 1
-                of = np.repeat(np.arange(docs), np.diff(bounds)) * BUCKETS + buckets[pieces]
-                keys = curve_keys(np.bincount(of, minlength=docs * BUCKETS).reshape(docs, BUCKETS))
-                ends = np.cumsum(sums_between(ids.sizes[pieces], bounds))
-                tokens = np.insert(ids.chosen(pieces), ends, end_id).astype("<u4")
-                ends += np.arange(1, docs + 1)
-                texts = [pa.compress(t.tobytes(), "zstd", asbytes=True) for t in np.split(tokens, ends[:-1])]
+            for first, texts in text_blocks(batch["text"]):
+                docs = len(texts)
+                tokens, starts = joined([*tokenizer.encode(t), end_id] for t in texts)
+                buckets = np.repeat(np.arange(docs), np.diff(starts)) * BUCKETS + mix(tokens.astype(np.uint64)).astype(np.int64) % BUCKETS
+                keys = curve_keys(np.bincount(buckets, minlength=docs * BUCKETS).reshape(docs, BUCKETS))
+                packed = [pa.compress(tokens[a:b].astype("<u4").tobytes(), "zstd", asbytes=True) for a, b in zip(starts, starts[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(first, docs), pa.array(row + np.arange(docs)), pa.array(keys), pa.array(np.diff(ends, prepend=0)), pa.array(texts, pa.binary())],
+                    [batch["id"].slice(first, docs), pa.array(row + np.arange(docs)), pa.array(keys), pa.array(np.diff(starts)), pa.array(packed, pa.binary())],
                     ["id", "row", "key", "n_tokens", "tokens"],
                 )
                 row += docs
@@ -136,11 +122,10 @@ def pack_documents(
 ) -> DataFrame:
     """Encode all texts and pack them into sequences of ``length`` tokens (a power of two) without padding.
 
-    ``vocabulary`` is the content of a JSON file of the ``tokenizers`` library
-    whose tokens have a space at their start only.  Each text is followed by
-    ``end_id``; NULL and empty texts have only that.  Texts are ordered along
-    a Hilbert curve through the space of their words (:func:`curve_keys`), so a
-    sequence holds documents with like words.  They are cut where a
+    ``vocabulary`` is described at :class:`~shoplens.llm.byte_tokens.ByteTokens`.  Each text is
+    followed by ``end_id``; NULL and empty texts have only that.  Texts are ordered
+    along a Hilbert curve through the space of their words (:func:`curve_keys`), so
+    a sequence holds documents with like words.  They are cut where a
     sequence is full; what remains at the end of a task becomes shorter
     sequences whose lengths are powers of two.
 

@@ -22,7 +22,7 @@ from shoplens.llm.spelling import count_words, near_words, spelling_forms, spell
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = [
     None, "", " ", "  ", "x ", "a  b   c \n d\n\n  e", "café au  lait  fort   x　 y", "it's <|endoftext|> </s> <s>", "▁under",
-    "tab\t \t end\x1c \x0b.", "漢字\U0001f642 \U0001f469‍\U0001f467 naïve", "x" * 5_000, "some words of a text " * 2_000, "\n", "\0 null", "<0x41> ﬁn",
+    "tab\t \t end\x1c \x0b.", "漢字\U0001f642 \U0001f469‍\U0001f467 naïve", "x" * 5_000, "some words of a text " * 2_000, " " * 1_500_000 + "after", "\n", "\0 null", "<0x41> ﬁn",
 ]
 
 
@@ -138,7 +138,8 @@ def test_shared_cuts_are_all_common_ends():
     for _ in range(200):
         end = rng.randint(1, 40)
         a, b = (sorted({end, *rng.choices(range(1, end + 1), k=rng.randint(0, 30))}) for _ in range(2))
-        assert shared_cuts(a, b) == [(a.index(x) + 1, b.index(x) + 1) for x in a if x in b]
+        found = shared_cuts(np.array(a), np.array(b))
+        assert list(map(tuple, found)) == [(a.index(x) + 1, b.index(x) + 1) for x in a if x in b]
 
 
 def near(x: str, y: str) -> bool:
