@@ -44,7 +44,7 @@ class ByteTokens:
             return self.slow.encode(text, add_special_tokens=False).ids
 
 
-def text_blocks(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int, list[str]]]:
+def text_blocks(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, list[str]]]:
     """Runs of texts of about ``max_bytes`` (a longer text stands alone) with their first row; NULL is ''."""
     row, held, size = 0, [], 0
     for i, text in enumerate(texts.to_pylist()):
