@@ -10,9 +10,6 @@ by ``lower`` on the JVM.
 
 from __future__ import annotations
 
-import functools
-import sys
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,15 +56,15 @@ def parse_decimal_text(c: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(T.DoubleType()))
 
 
-@functools.cache
-def white_space() -> str:
-    """Every Unicode white-space character (those ``str.isspace`` accepts)."""
-    return "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.isspace())
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_whitespace(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space, as ``str.strip()`` does."""
-    return F.btrim(col_of(c), F.lit(white_space()))
+    """Remove leading and trailing Unicode white space."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def _make_fold_udf():

@@ -141,27 +141,33 @@ def infer_types(df: DataFrame) -> DataFrame:
 def normalised_field(c: str) -> F.Column:
     """Trimmed (Unicode white space) and lower-cased; NULL for a missing value.
 
-    The token test runs on the trimmed text, so ' NA ' and 'NA' are the same
+    The token test runs on the result, so ' NA ', 'NA' and 'na' are the same
     missing value.
     """
-    t = strip_whitespace(c)
-    return F.when(F.col(c).isNotNull() & ~t.isin(MISSING_TOKENS), F.lower(t))
+    t = F.lower(strip_whitespace(c))
+    return F.when(~t.isin(sorted({token.lower() for token in MISSING_TOKENS})), t)
+
+
+def _digest(columns: list[F.Column]) -> F.Column:
+    """SHA-256 of several texts; their lengths keep them apart, and NULL differs from every text."""
+    parts = [F.coalesce(F.concat(F.char_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
 def near_duplicate_groups(df: DataFrame, order_key: str) -> DataFrame:
     """Groups of two or more rows equal after normalising every data column.
 
     One row per group: first_line (smallest ``order_key``), n_lines, and
-    n_variants (distinct unnormalised tuples).  Two aggregations, both
-    combined map-side; no row pairs are formed.
+    n_variants (distinct unnormalised tuples).  Rows are told apart by digests
+    of their columns, so the texts themselves are not shuffled.  Two aggregations,
+    both combined map-side; no row pairs are formed.
     """
     data = [c for c in df.columns if c != order_key]
-    keyed = df.select(order_key, *data, *[normalised_field(c).alias(f"_n_{c}") for c in data])
-    norm_cols = [f"_n_{c}" for c in data]
-    variants = keyed.groupBy(*norm_cols, *data).agg(
-        F.count(F.lit(1)).alias("_lines"), F.min(order_key).alias("_first")
+    keyed = df.select(
+        order_key, _digest([normalised_field(c) for c in data]).alias("_norm"), _digest([F.col(c) for c in data]).alias("_raw")
     )
-    groups = variants.groupBy(*norm_cols).agg(
+    variants = keyed.groupBy("_norm", "_raw").agg(F.count(F.lit(1)).alias("_lines"), F.min(order_key).alias("_first"))
+    groups = variants.groupBy("_norm").agg(
         F.min("_first").alias("first_line"),
         F.sum("_lines").cast("bigint").alias("n_lines"),
         F.count(F.lit(1)).alias("n_variants"),

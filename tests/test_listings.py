@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from shop_data import assert_same_rows, data_dir, rows_of, schema_of
 
-from shoplens.functions.text import MISSING_TOKENS
+from shoplens.functions.text import MISSING_TOKENS, WHITE_SPACE, strip_whitespace
 from shoplens.operators import cleaning as C
 from shoplens.plans import listings as L
 
@@ -62,8 +62,8 @@ def test_schema_rows(spark, sf0001):
 def _norm(v):
     if v is None:
         return None
-    t = v.strip()
-    return None if t in MISSING_TOKENS else t.lower()
+    t = v.strip(WHITE_SPACE).lower()
+    return None if t in {token.lower() for token in MISSING_TOKENS} else t
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -184,10 +184,17 @@ def test_profile_report_brute_force(spark, folder):
     assert got == want
 
 
-def test_strip_whitespace_matches_python(spark):
-    from shoplens.functions.text import strip_whitespace
-
-    values = ["　 a b\x1c", "\t\nx ", "plain", "", None, "   "]
+def test_strip_whitespace(spark):
+    values = ["　 a b\x1c", "\t\nx ", "\x1cx", "plain", "", None, "\u2029 \u1680"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(strip_whitespace("v")).collect()]
-    assert got == [None if v is None else v.strip() for v in values]
+    assert got == ["a b\x1c", "x", "\x1cx", "plain", "", None, ""]
+
+
+def test_near_duplicates_of_odd_fields(spark):
+    """Made-up lines: missing values in any case are one, U+001C is no white space, and borders between fields count."""
+    groups = [["NA", "na", " Na\u3000", None, "", "NONE", "none"], ["x", " X"], ["\x1cx"], ["İ", "i̇"]]
+    rows = [(v, "b") for group in groups for v in group] + [("ab", "c"), ("a", "bc"), ("a", "bc")]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "line_no long, a string, b string").repartition(3)
+    got = sorted(rows_of(C.near_duplicate_groups(df, "line_no")))
+    assert got == [(0, 7, 7), (7, 2, 2), (10, 2, 2), (13, 2, 1)]
