@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.store import stored
+from shoplens.llm.store import kept_names, stored
 from shoplens.llm.words import blocks, word_bounds, word_hashes
 from shoplens.sources.tables import table_path
 
@@ -81,79 +83,105 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
             yield _unpacked(part["shares"]), part["lang"].to_pylist(), part
 
 
-def _sums(words: DataFrame, groups: int, group: Callable[[np.ndarray, list[str]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum of the rows, and their number, in each of ``groups`` groups of all documents.
+def _sums(words: DataFrame, group: Callable[[np.ndarray, list[str]], tuple[list, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Sum of the rows in each group of all documents, with their number at the end.
 
     ``group`` gives the group of each row and the row to add.  Each partition
     adds up its own rows, Spark these sums.
     """
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((groups, BUCKETS + 1))
+        sums = defaultdict(lambda: np.zeros(BUCKETS + 1))
         for x, langs, _ in _parts(batches):
-            own, x = group(x, langs)
-            sums[:, :-1] += np.equal.outer(np.arange(groups), own).astype(float) @ x
-            sums[:, -1] += np.bincount(own, minlength=groups)
-        k, bucket = np.nonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(bucket), pa.array(sums[k, bucket].astype(np.int64))], ["k", "bucket", "total"])
+            names, x = group(x, langs)
+            names, own = np.unique(np.array(names, str), return_inverse=True)
+            held = np.equal.outer(np.arange(len(names)), own).astype(float)
+            for name, total, count in zip(names.tolist(), held @ x, held.sum(axis=1)):
+                sums[name] += np.append(total, count)
+        for name, total in sums.items():
+            bucket = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(bucket), pa.string()), pa.array(bucket), pa.array(total[bucket].astype(np.int64))], ["name", "bucket", "total"])
 
-    rows = words.select("lang", "shares").mapInArrow(added, "k long, bucket long, total long")
-    rows = rows.groupBy("k", "bucket").agg(F.sum("total").alias("total")).toPandas()
-    out = np.zeros((groups, BUCKETS + 1))
-    out[rows["k"], rows["bucket"]] = rows["total"]
-    return out[:, :-1], out[:, -1]
+    rows = words.select("lang", "shares").mapInArrow(added, "name string, bucket long, total long")
+    out = defaultdict(lambda: np.zeros(BUCKETS + 1))
+    for name, own in rows.groupBy("name", "bucket").agg(F.sum("total").alias("total")).toPandas().groupby("name"):
+        out[name][own["bucket"]] = own["total"]
+    return out
+
+
+def _less_usual(x: np.ndarray, langs: list[str], usual: dict[str, np.ndarray]) -> np.ndarray:
+    return x - np.stack([usual.get(lang, usual[""]) for lang in langs])
 
 
 def _first_centres(words: DataFrame, usual: dict[str, np.ndarray], topics: int) -> np.ndarray:
-    """Documents to start from: each is drawn from all, the likelier the less the ones before it are like it."""
-    centres = np.zeros((0, BUCKETS))
-    for k in range(topics):
-        chosen = Topics(centres, usual)
+    """Documents to start from, drawn from all, the likelier the less the ones before are like them.
+
+    Candidates are drawn in two passes, the second time among documents unlike those of the
+    first; the centres are then drawn from the candidates, one by one.
+    """
+    drawn = 8 * topics
 
-        def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def waits(x: np.ndarray, luck: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Who waits least is drawn: exponential waits, shorter for rows unlike ``chosen``."""
+        near = np.maximum(x @ chosen.T, 0).max(axis=1, initial=0)
+        apart = (x * x).sum(axis=1) - near**2
+        return np.where(apart > 1e-6, luck / np.maximum(apart, 1e-6), np.inf)
+
+    def lengths_of_one(x: np.ndarray) -> np.ndarray:
+        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+
+    candidates, luck = np.zeros((0, BUCKETS)), np.zeros(0)
+    for number in (1, 2):
+
+        def unlike(batches: Iterator[pa.RecordBatch], known: np.ndarray = lengths_of_one(candidates)) -> Iterator[pa.RecordBatch]:
             for x, langs, part in _parts(batches):
-                x = (x - np.stack([usual.get(lang, usual[""]) for lang in langs])) / LENGTH
-                near = np.maximum(x @ chosen.centres.T / LENGTH, 0).max(axis=1, initial=0)
-                apart = (x * x).sum(axis=1) - near**2
-                wait = np.where(apart > 1e-6, part["wait"].to_numpy() / np.maximum(apart, 1e-6), np.inf)
-                i = int(wait.argmin())
-                if np.isfinite(wait[i]):
-                    yield pa.RecordBatch.from_arrays([pa.array(wait[i : i + 1]), pa.array([x[i].tobytes()], pa.binary())], ["wait", "x"])
-
-        wait = -F.log((F.pmod(F.xxhash64("shares", F.lit(k)), F.lit(2**53)) + 1) / F.lit(float(2**53 + 1)))
-        first = words.select("lang", "shares", wait.alias("wait")).mapInArrow(farthest, "wait double, x binary").orderBy("wait", "x").limit(1).collect()
-        if not first:
+                x = _less_usual(x, langs, usual) / LENGTH
+                wait = waits(x, part["luck"].to_numpy(), known)
+                first = np.argsort(wait, kind="stable")[:drawn]
+                first = first[np.isfinite(wait[first])]
+                rows = [pa.array(wait[first]), pa.array([x[i].tobytes() for i in first], pa.binary()), part["luck"].take(pa.array(first))]
+                yield pa.RecordBatch.from_arrays(rows, ["wait", "x", "luck"])
+
+        chance = -F.log((F.pmod(F.xxhash64("shares", F.lit(number)), F.lit(2**53)) + 1) / F.lit(float(2**53 + 1)))
+        offered = words.select("lang", "shares", chance.alias("luck")).mapInArrow(unlike, "wait double, x binary, luck double")
+        found = offered.orderBy("wait", "x").limit(drawn).collect()
+        candidates = np.concatenate([candidates, *(np.frombuffer(r["x"])[None] for r in found)])
+        luck = np.append(luck, [r["luck"] for r in found])
+    centres = np.zeros((0, BUCKETS))
+    while len(centres) < topics and len(candidates):
+        wait = waits(candidates, luck, lengths_of_one(centres))
+        if not np.isfinite(wait.min()):
             break
-        centres = np.concatenate([centres, _whole(np.frombuffer(first[0]["x"])[None])])
-    return centres if len(centres) else np.zeros((1, BUCKETS))
+        centres = np.concatenate([centres, candidates[[wait.argmin()]]])
+    return _whole(centres) if len(centres) else np.zeros((1, BUCKETS))
 
 
-def learn_topics(words: DataFrame, topics: int = 8, rounds: int = 20) -> Topics:
+def learn_topics(words: DataFrame, topics: int = 8, tolerance: float = 0.02, prior: float = 2.0) -> Topics:
     """Groups of documents with like words: k-means on what sets their words apart from others in their language.
 
-    Learned from all rows of ``words`` (lang, shares).  Languages with fewer than
-    20 documents have no mean of their own and are compared with the mean of all.
+    Learned from all rows of ``words`` (lang, shares), until no centre moves by more than
+    ``tolerance`` of its length.  What is usual in a language is the mean of its documents and
+    of ``prior`` more that are like all documents, so that a few documents do not
+    make a language of their own.
     """
-    names = sorted(r["lang"] for r in words.where("lang <> ''").groupBy("lang").count().where("count >= 20").collect())
-    place = {lang: i for i, lang in enumerate(names)}
-    sums, counts = _sums(words, len(names) + 1, lambda x, langs: (np.array([place.get(lang, len(place)) for lang in langs]), x))
-    means = np.rint(sums[:-1] / np.maximum(counts[:-1, None], 1))
-    usual = dict(zip(names, means)) | {"": np.rint(sums.sum(axis=0) / max(counts.sum(), 1))}
-    found = Topics(_first_centres(words, usual, topics), usual)
-    for _ in range(rounds):
+    sums = _sums(words, lambda x, langs: (langs, x))
+    every = sum(sums.values(), np.zeros(BUCKETS + 1))
+    every = every[:-1] / max(every[-1], 1)
+    usual = {lang: np.rint((total[:-1] + prior * every) / (total[-1] + prior)) for lang, total in sums.items() if lang} | {"": np.rint(every)}
+    found, moved = Topics(_first_centres(words, usual, topics), usual), np.inf
+    while moved > tolerance:
 
         def nearest(x: np.ndarray, langs: list[str], found: Topics = found) -> tuple[np.ndarray, np.ndarray]:
-            return found.nearness(x, langs).argmax(axis=1), x - np.stack([usual.get(lang, usual[""]) for lang in langs])
+            return found.nearness(x, langs).argmax(axis=1), _less_usual(x, langs, usual)
 
-        sums, counts = _sums(words, len(found.centres), nearest)
-        centres = np.where(counts[:, None] > 0, _whole(sums), found.centres)
-        if (centres == found.centres).all():
-            break
+        sums = _sums(words, nearest)
+        centres = np.stack([_whole(sums[str(k)][None, :-1])[0] if str(k) in sums else c for k, c in enumerate(found.centres)])
+        moved = np.linalg.norm(centres - found.centres, axis=1).max() / LENGTH
         found = Topics(centres, usual)
     return found
 
 
-def topic_of(topics: Topics, shares: str = "shares", lang: str = "lang") -> Column:
+def topic_of(topics: Topics, shares: str | Column = "shares", lang: str | Column = "lang") -> Column:
     """The topic of every row of packed shares."""
 
     @F.arrow_udf("int")
@@ -166,48 +194,63 @@ def topic_of(topics: Topics, shares: str = "shares", lang: str = "lang") -> Colu
     return assigned(shares, lang)
 
 
-def topic_and_words(topics: Topics, text: str = "text", lang: str = "lang") -> Column:
-    """A struct column (topic, n_words) for every whole text."""
-
-    @F.arrow_udf("struct<topic: int, n_words: long>")
-    def assigned(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        found, words = np.zeros(len(texts), np.int32), np.zeros(len(texts), np.int64)
-        for start in range(0, len(texts), ROWS):
-            x, words[start : start + ROWS] = word_shares(texts.slice(start, ROWS))
-            found[start : start + ROWS] = topics.nearness(x, langs.slice(start, ROWS).to_pylist()).argmax(axis=1)
-        return pa.StructArray.from_arrays([pa.array(found), pa.array(words)], ["topic", "n_words"])
-
-    return assigned(text, lang)
-
-
 def _group(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 5e-4) -> DataFrame:
     """Give each cell the probability with which its documents are drawn (iterative proportional fitting).
 
-    ``cells`` has the columns of ``targets`` and ``tokens``; ``targets`` has for each
-    of these columns its values and the ``tokens`` that are wanted of them.  The
-    probabilities are scaled to each column's targets in turn, until a round moves
-    the drawn tokens of no value by more than ``tolerance`` of them.  They never
-    exceed 1; where that leaves a target out of reach, all of it is taken.
-    Every value of ``cells`` must have a target.
+    ``cells`` has the columns of ``targets`` and ``tokens``; ``targets`` has for each of these
+    columns its values and the ``tokens`` that are wanted of them.  A probability is a
+    product of a factor for each value of the cell, 1 at most; where that leaves a target out of
+    reach, all of it is taken.  The first column may have any number of values: each pass scales
+    the cells of each of its values to their target, where they lie.  The sums of all
+    others, such as languages and topics, are few; the driver scales their factors in turn.  The
+    passes end when the drawn tokens miss their targets by ``tolerance`` of all, or when a pass
+    brings them less than 3 % nearer.
     """
-    for column, wanted in targets.items():
-        cells = cells.join(wanted.select(column, F.col("tokens").alias(f"wanted_{column}")), column)
-    cells, moved = stored(cells.withColumn("probability", F.lit(1.0)), "mixing/cells"), None
-    while moved is None or moved > tolerance:
-        cells = cells.withColumn("before", F.col("probability"))
-        for column in targets:
-            now = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(column))
-            factor = F.coalesce(F.try_divide(f"wanted_{column}", now), F.lit(1.0))
-            cells = cells.withColumn("probability", F.least(F.lit(1.0), F.col("probability") * factor))
-        cells = stored(cells, "mixing/cells")
-        drawn = [F.sum(F.col("tokens") * F.col(p)).alias(p) for p in ("before", "probability")]
-        sums = reduce(DataFrame.union, [cells.groupBy(column).agg(*drawn).select("before", "probability") for column in targets])
-        moved = sums.agg(F.max(F.abs(F.expr("try_divide(probability, before)") - 1))).first()[0] or 0.0
-    return cells.drop("before", *[f"wanted_{column}" for column in targets])
+    first, *others = targets
+    goals = {c: {r[0]: r[1] for r in targets[c].select(c, "tokens").collect()} for c in others}
+    grouped = cells.groupBy(first).agg(F.collect_list(F.struct(*others, "tokens")).alias("cells"))
+    grouped = stored(grouped.join(targets[first].select(first, F.col("tokens").alias("wanted")), first), "mixing/cells")
+    factors = {c: dict.fromkeys(goals[c], 1.0) for c in others}
+
+    def scaled(factors: dict[str, dict]):
+        """Every cell with its probability once the cells of each ``first`` value meet their target."""
+
+        def probabilities(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for value, own, wanted in zip(frame[first], frame["cells"], frame["wanted"]):
+                    tokens = np.array([c["tokens"] for c in own])
+                    weight = np.array([math.prod(factors[column][c[column]] for column in others) for c in own])
+                    full = np.zeros(len(own), bool)
+                    while True:  # cells that reach 1 leave their share to the rest
+                        rest = (tokens * weight)[~full].sum()
+                        scale = max(wanted - tokens[full].sum(), 0.0) / rest if rest else 0.0
+                        more = ~full & (weight * scale >= 1)
+                        if not more.any():
+                            break
+                        full |= more
+                    chance = np.where(full, 1.0, weight * scale)
+                    yield pd.DataFrame({first: value, **{c: [x[c] for x in own] for c in others}, "tokens": tokens, "probability": chance})
+
+        kinds = ", ".join(f"`{c}` {cells.schema[c].dataType.simpleString()}" for c in targets)
+        return grouped.mapInPandas(probabilities, f"{kinds}, tokens double, probability double")
+
+    before = math.inf
+    while True:
+        sums = scaled(factors).groupBy(*others).agg(F.sum(F.col("tokens") * F.col("probability")).alias("drawn")).toPandas()
+        drawn = {c: sums.groupby(c)["drawn"].sum().to_dict() for c in others}
+        missed = sum(abs(n - goals[c].get(v, 0)) for c in others for v, n in drawn[c].items()) / max(sums["drawn"].sum(), 1e-9)
+        if missed <= tolerance or missed > 0.97 * before:
+            return stored(scaled(factors), "mixing/probabilities")
+        before = missed
+        for column in others:
+            now = sums["drawn"].groupby(sums[column]).sum()
+            steps = {v: goals[column].get(v, 0) / n if n > 0 else 1.0 for v, n in now.items()}
+            factors[column] |= {v: factors[column].get(v, 1.0) * s for v, s in steps.items()}
+            sums["drawn"] *= sums[column].map(steps)
 
 
 def mixed_documents(docs: DataFrame, keep: float = 0.5, evenness: float = 0.7, seed: int = 1, id_col: str = "doc_id") -> DataFrame:
@@ -217,12 +260,20 @@ def mixed_documents(docs: DataFrame, keep: float = 0.5, evenness: float = 0.7, s
     and topic gets a share that follows its words to the power of ``evenness``:
     1 keeps the corpus as it is, 0 gives all the same.  A document is drawn if a
     hash of its id and ``seed`` lies below its probability, so repeated rows
-    share their fate.  NULL sources and languages are groups of their own;
-    documents without words are drawn with the probability of their group.
+    share their fate, and rows without an id share one too.  NULL sources and languages are
+    groups of their own; documents without words are drawn with the probability of
+    their group.  A column of ``docs`` called ``mix`` is kept under another name
+    (:func:`~shoplens.llm.store.kept_names`).
     """
-    words = stored(docs.select(*map(_group, GROUPS[:2]), packed_shares().alias("own")).select(*GROUPS[:2], "own.*"), "mixing/words")
+    names = kept_names(docs.columns, ["mix"])
+    return mix_shares(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()], packed_shares().alias("mix")), keep, evenness, seed, id_col)
+
+
+def mix_shares(docs: DataFrame, keep: float = 0.5, evenness: float = 0.7, seed: int = 1, id_col: str = "doc_id") -> DataFrame:
+    """The same for documents whose texts have been counted: ``mix`` holds their :func:`packed_shares`."""
+    docs = stored(docs, "mixing/words")
+    words = docs.select(*map(_group, GROUPS[:2]), "mix.*")
     topics = learn_topics(words)
-    own = topic_and_words(topics)
     sized = words.select(*GROUPS[:2], topic_of(topics).alias("topic"), "n_words")
     cells = stored(sized.groupBy(*GROUPS).agg(F.sum("n_words").cast("double").alias("tokens")), "mixing/cells")
     targets = {}
@@ -230,16 +281,16 @@ def mixed_documents(docs: DataFrame, keep: float = 0.5, evenness: float = 0.7, s
         sums = cells.groupBy(column).agg(F.sum("tokens").alias("tokens"))
         total = sums.agg(F.sum("tokens").alias("every"), F.sum(F.pow("tokens", F.lit(evenness))).alias("tempered"))
         share = F.expr("try_divide(every, tempered)") * F.pow("tokens", F.lit(evenness)) * keep
-        targets[column] = stored(sums.join(F.broadcast(total)).select(column, F.coalesce(share, F.lit(0.0)).alias("tokens")), "mixing/targets")
+        targets[column] = sums.join(F.broadcast(total)).select(column, F.coalesce(share, F.lit(0.0)).alias("tokens"))
     drawn = rake(cells, targets).select(*[F.col(c).alias(f"__{c}") for c in GROUPS], F.col("probability").alias("__probability"))
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(2**53)) / F.lit(float(2**53))
-    placed = docs.withColumn("mix", own)
-    met = (_group("source") == F.col("__source")) & (_group("lang") == F.col("__lang")) & (F.col("mix.topic") == F.col("__topic"))
-    placed = placed.join(drawn, met).withColumn("mix", F.col("mix").withField("probability", F.col("__probability")))
-    return placed.select(*[F.col(f"`{c}`") for c in docs.columns], F.col("mix").withField("drawn", chance < F.col("__probability")).alias("mix"))
+    placed = docs.withColumn("__own", topic_of(topics, "mix.shares", _group("lang")))
+    met = (_group("source") == F.col("__source")) & (_group("lang") == F.col("__lang")) & (F.col("__own") == F.col("__topic"))
+    mix = F.struct(F.col("__topic").alias("topic"), "mix.n_words", F.col("__probability").alias("probability"), (chance < F.col("__probability")).alias("drawn"))
+    return placed.join(drawn, met).select(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"], mix.alias("mix"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its source, language, topic and words, the probability of drawing it, and whether it is drawn."""
-    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "source", "lang")
-    return mixed_documents(docs).select("doc_id", "source", "lang", "mix.topic", "mix.n_words", "mix.probability", "mix.drawn")
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source", "lang", packed_shares().alias("mix"))
+    return mix_shares(docs).select("doc_id", "source", "lang", "mix.topic", "mix.n_words", "mix.probability", "mix.drawn")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.sources.tables import fresh_dir
 
@@ -16,3 +17,38 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def kept_names(columns: list[str], new: list[str]) -> dict[str, str]:
+    """The names of a table's ``columns`` once ``new`` ones are added to it.
+
+    A column whose name is taken by a new one goes on as ``<name>_1``, or the next
+    number that is free; upper and lower case are the same.
+    """
+    taken = {c.lower() for c in [*columns, *new]}
+    names = {}
+    for column in columns:
+        names[column], number = column, 0
+        while names[column].lower() in {n.lower() for n in new} or number and names[column].lower() in taken:
+            number += 1
+            names[column] = f"{column}_{number}"
+        taken.add(names[column].lower())
+    return names
+
+
+def only_listed(rows: DataFrame, column: str, listed: DataFrame, key: str, bits: int = 1 << 25) -> DataFrame:
+    """Leave out most of the ``rows`` whose ``column`` is not among the ``key`` values of ``listed``.
+
+    For use before a join, so that only rows which can match are shuffled.  The values set
+    bits in a map of ``bits``, which is sent to all tasks as a table of 64 bits a row: half a million rows
+    at most, however many values there are.  More values let more other rows
+    pass, but a listed one is never left out.
+    """
+
+    def bit(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(bits))
+
+    marked = listed.select(bit(key).alias("bit")).groupBy(F.shiftright("bit", 6).alias("__word"))
+    marked = marked.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("__mask"))
+    found = rows.withColumn("__bit", bit(column)).withColumn("__word", F.shiftright("__bit", 6)).join(F.broadcast(marked), "__word")
+    return found.where("shiftright(__mask, int(__bit % 64)) & 1 = 1").drop("__bit", "__word", "__mask")

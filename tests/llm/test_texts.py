@@ -19,7 +19,7 @@ from shoplens.llm.bpe import decoded_text, encoded_arrays, read_vocabulary, roun
 from shoplens.llm.boosted_trees import fit_trees, tree_scores
 from shoplens.llm.language import learn_languages, predicted_language
 from shoplens.llm.line_dedup import apply_line_bitmaps, repeated_line_bitmaps
-from shoplens.llm.mixing import learn_topics, mixed_documents, packed_shares, rake, topic_and_words
+from shoplens.llm.mixing import learn_topics, mixed_documents, packed_shares, rake, topic_of
 from shoplens.llm.quality import COUNTS, judge_documents, text_counts
 from shoplens.llm.training_order import permuted, read_training_order, write_training_order
 
@@ -193,7 +193,7 @@ def test_rare_topics_and_languages_count(spark):
     words = docs.select("lang", packed_shares().alias("own")).select("lang", "own.*").repartition(3)
     topics = learn_topics(words)
     assert set(topics.usual) == {"", "en", "xx"}
-    found = docs.select("lang", "text", topic_and_words(topics)["topic"].alias("topic")).distinct().collect()
+    found = docs.select("lang", "text", packed_shares()["shares"].alias("shares")).select("lang", "text", topic_of(topics).alias("topic")).distinct().collect()
     assert len(found) == 5 and len({r.topic for r in found if r.lang == "en"}) == 3
     assert len({r.topic for r in found if r.lang == "xx"}) == 2
     again = learn_topics(words.repartition(7))
