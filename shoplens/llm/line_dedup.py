@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.store import stored
+from shoplens.llm.store import beside, stored
 from shoplens.llm.words import SPACES
 from shoplens.sources.tables import table_path
 
@@ -59,8 +59,10 @@ def repeated_line_bitmaps(
 def apply_line_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that ``bitmaps`` drops, and with ``n_dropped`` appended.
 
-    The other columns and rows stay as they are.
+    The other columns and rows stay as they are; a column of ``docs`` called ``n_dropped``
+    is kept under another name (:func:`~shoplens.llm.store.kept_names`).
     """
+    docs = beside(docs, "n_dropped")
     marks = bitmaps.select(
         F.col("id").alias("__id"), F.col("text_key").alias("__key"), F.col("n_dropped").alias("__dropped"), F.col("keep").alias("__keep")
     )

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.store import kept_names, stored
+from shoplens.llm.store import beside, stored
 from shoplens.llm.words import blocks, word_bounds, word_hashes
 from shoplens.sources.tables import table_path
 
@@ -265,8 +265,7 @@ def mixed_documents(docs: DataFrame, keep: float = 0.5, evenness: float = 0.7, s
     their group.  A column of ``docs`` called ``mix`` is kept under another name
     (:func:`~shoplens.llm.store.kept_names`).
     """
-    names = kept_names(docs.columns, ["mix"])
-    return mix_shares(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()], packed_shares().alias("mix")), keep, evenness, seed, id_col)
+    return mix_shares(beside(docs, "mix").withColumn("mix", packed_shares()), keep, evenness, seed, id_col)
 
 
 def mix_shares(docs: DataFrame, keep: float = 0.5, evenness: float = 0.7, seed: int = 1, id_col: str = "doc_id") -> DataFrame:

@@ -30,10 +30,12 @@ MARKS = r"[\s,.()\[\]{}<>-]++"
 #: Numbers in a row, as words or numerals; parts may be in brackets or set off by marks or "dot".
 SPELLED = rf"(?ai)(?:\bplus[\s-]++)?\b{NUMBER}(?:{MARKS}(?:dot\b{MARKS})?{NUMBER})+"
 ROUND = str.maketrans("[{<]}>", "((()))")
-BRACKETED = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
-DOT = BRACKETED.format("dot") + r"|\s+dot\s+"
+#: White space is only looked at from where it begins: a long run of it takes no longer than its length.
+SPACE = r"(?<!\s)\s++"
+BRACKETED = rf"(?:{SPACE})?[\[({{{{<]\s*+{{}}\s*+[\])}}}}>]\s*+"
+DOT = BRACKETED.format("dot") + rf"|{SPACE}dot\s++"
 #: "at" alone is an @ only before a name that ends in a top-level domain.
-AT = rf"(?i){BRACKETED.format('at')}|\s+at\s+(?=((?:[a-z0-9-]+(?:{DOT}))+[a-z0-9-]+))"
+AT = rf"(?i){BRACKETED.format('at')}|{SPACE}at\s++(?=((?:[a-z0-9-]+(?:{DOT}))+[a-z0-9-]+))"
 
 
 def plain_identifiers(text: str) -> list[tuple[str, int, int]]:

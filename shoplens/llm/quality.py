@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm.boosted_trees import Trees, fit_trees, tree_scores
+from shoplens.llm.store import beside
 from shoplens.llm.words import SPACES, blocks, window_hashes, word_bounds, word_hashes
 from shoplens.sources.tables import table_path
 
@@ -122,6 +123,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     by boosted trees over its counts, learned from ``labels`` (``id_col``,
     quality); without usable labels they reject nothing.  NULL and empty texts
     fail.  Each row is judged by itself, so repeated rows get the same verdict.
+    A column of ``docs`` called ``judged`` is kept under another name
+    (:func:`~shoplens.llm.store.kept_names`).
     """
     trees, limit = learn_quality(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), labels.select(F.col(id_col).alias("id"), "quality")
@@ -131,7 +134,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     def poor(rows: pa.Array) -> pa.Array:
         return pa.array(tree_scores(trees, rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)))
 
-    judged = docs.withColumn("judged", text_counts(text_col))
+    judged = beside(docs, "judged").withColumn("judged", text_counts(text_col))
     failed = F.expr("judged.n_words < 20 or 100 * judged.n_repeat_words > 30 * judged.n_words")
     judged = judged.withColumn("judged", F.col("judged").withField("base_failed", failed).withField("poor", poor(features("judged"))))
     return judged.withColumn("judged", F.col("judged").withField("kept", ~F.col("judged.base_failed") & (F.col("judged.poor") <= limit)))

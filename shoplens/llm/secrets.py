@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.spans import SPANS, Span, base_spans, count_kind, found_spans, written
+from shoplens.llm.store import beside
 from shoplens.sources.tables import fresh_dir, table_path
 
 #: Changes whenever a pattern below does: texts are then scanned anew.
-RULES = "2"
+RULES = "3"
 KINDS = ["assign", "access", "hex", "private_key", "web_token", "url_password"]
 KEYWORDS = ["password", "passwd", "secret", "token", "apikey", "api_key"]
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-WEB_TOKEN = r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"
+WEB_TOKEN = r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]+"
 URL_PASSWORD = r"(?<=://)[^\s:/@]+:[^\s:/@]+(?=@)"
 
 
@@ -54,9 +55,11 @@ def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text") -> D
     and entered.  The findings are then joined back to all rows with that text.
     Run it again with new versions and only new texts are read through.
 
-    NULL texts count as empty ones.  A run that stops half-way enters nothing.
+    NULL texts count as empty ones; a text is searched in time proportional to its
+    length.  A column of ``versions`` called ``secrets`` is kept under another name
+    (:func:`~shoplens.llm.store.kept_names`).  A run that stops half-way enters nothing.
     """
-    spark = versions.sparkSession
+    versions, spark = beside(versions, "secrets"), versions.sparkSession
     texts = versions.select(F.coalesce(text_col, F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
     entries = spark.read.schema(f"blob string, rules string, secrets {SPANS}")
     once = texts.groupBy("blob").agg(F.first("text").alias("text"))

@@ -36,6 +36,16 @@ def kept_names(columns: list[str], new: list[str]) -> dict[str, str]:
     return names
 
 
+def beside(df: DataFrame, *new: str) -> DataFrame:
+    """``df`` with its columns renamed so that ``new`` ones can be added (:func:`kept_names`)."""
+    return df.select(*[F.col(f"`{c}`").alias(name) for c, name in kept_names(df.columns, [*new]).items()])
+
+
+def without(df: DataFrame, columns: list[str], *new: str) -> DataFrame:
+    """The ``columns`` that a table had before ``new`` ones were added, under their own names."""
+    return df.select(*[F.col(f"`{name}`").alias(c) for c, name in kept_names(columns, [*new]).items()])
+
+
 def only_listed(rows: DataFrame, column: str, listed: DataFrame, key: str, bits: int = 1 << 25) -> DataFrame:
     """Leave out most of the ``rows`` whose ``column`` is not among the ``key`` values of ``listed``.
 

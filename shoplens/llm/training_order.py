@@ -66,7 +66,7 @@ def write_training_order(
 
     Returns a row (slot, shard, byte_offset, n_tokens, sha256) for each sequence;
     ``n_tokens`` leaves out the filling.  NULL arrays are left out, empty ones give
-    an ``end_id`` alone.  A shard is written under a name of its own and
+    an ``end_id`` alone; an id above 65,535 is an error.  A shard is written under a name of its own and
     then renamed, so a repeated task leaves whole files only.
     """
     cut = tokens.mapInArrow(_sequences(encode, end_id, length), "part int, number long, n_tokens int, tokens binary")
@@ -103,6 +103,8 @@ def _sequences(encode: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], end_i
         for lists in encode(rows.column(0) for rows in batches):
             lists = lists.drop_null()
             ids, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+            if ids.max(initial=0) > 65_535:
+                raise ValueError(f"token id {ids.max()} does not fit into 16 bits")
             left = np.concatenate([left, np.insert(ids.astype(np.uint16), ends, end_id)])
             whole = len(left) // length * length
             yield batch(left[:whole], whole)
