@@ -14,13 +14,14 @@ from shoplens.llm.line_dedup import apply_line_bitmaps, repeated_line_bitmaps
 from shoplens.llm.mixing import mixed_documents
 from shoplens.llm.near_texts import near_text_groups
 from shoplens.llm.quality import judge_documents
-from shoplens.llm.store import stored
+from shoplens.llm.store import stored, without
 from shoplens.sources.tables import table_path
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or the trees learned from ``labels``."""
-    return judge_documents(docs, spark.read.parquet(table_path(sf_dir, "labels"))).where("judged.kept").drop("judged")
+    judged = judge_documents(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    return without(judged.where("judged.kept"), docs.columns, "judged")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     kept = apply_line_bitmaps(docs, repeated_line_bitmaps(docs))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return kept.withColumn("n_chars", n_chars).drop("n_dropped")
+    return without(kept.withColumn("n_chars", n_chars), docs.columns, "n_dropped")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the words, evening out sources, languages and topics."""
-    return mixed_documents(docs).where("mix.drawn").drop("mix")
+    return without(mixed_documents(docs).where("mix.drawn"), docs.columns, "mix")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
