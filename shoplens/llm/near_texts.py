@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from shoplens.llm.graph import components
 from shoplens.llm.prefix_tree import similar_sets
-from shoplens.llm.store import stored
+from shoplens.llm.store import only_listed, stored
 from shoplens.llm.words import shingle_sets
 from shoplens.sources.tables import table_path
 
@@ -39,18 +39,16 @@ def near_text_groups(
     How it works, each step a Spark job over all texts:
 
     1. Every text gets a key of its shingle set (equal sets are one from here
-       on) and a prefix of the set in hash order, about a quarter of it: sets
-       that are similar share at least a tenth of a set in these prefixes.
-    2. Shingles found in prefixes of one set only are dropped, and with them
-       all texts that have too few others left.  The rest is linked into
-       families over the rarer of their shared shingles.  Similar texts
-       are always in one family, while most texts are in none.
-    3. Common passages can chain unlike texts into a large family.  Families of
-       more than ``PART_SETS`` sets are formed anew from whole sets, of which
-       similar ones share far more than a passage.
-    4. The families' whole sets are compared with a prefix tree
-       (:func:`~shoplens.llm.prefix_tree.similar_sets`).  A family that is still
-       large is cut into parts that share a pivot; then only sets outside its
+       on) and a prefix of the set in hash order, about a fifth of it: sets
+       that are similar share at least a twentieth of a set in these prefixes.
+       Only sets that share so much with others are candidates.
+    2. The candidates' whole sets are made from their texts.  Shingles found in one set
+       only are dropped, and with them all sets that have too few others left to
+       be similar to any.  The rest is linked into families over the rarer of their shared
+       shingles: similar texts are always in one family, unlike ones seldom.
+    3. The families' whole sets are compared with a prefix tree
+       (:func:`~shoplens.llm.prefix_tree.similar_sets`), up to ``PART_SETS`` in a task.  A larger
+       family is cut into parts that share a pivot; then only sets outside its
        largest component are compared with all its parts.
 
     Keys and shingles are 64-bit hashes: two different sets get one key with a
@@ -63,18 +61,15 @@ def near_text_groups(
     # a set that is similar to one of n shingles has percent * n / 100 of them or more
     common = F.ceil(F.col("n_shingles") * percent / 100 - 1e-9)
     prefixes = signed.where("n_shingles > 0").select("set_key", "n_shingles", F.explode("prefix").alias("shingle"))
-    families = stored(_families(prefixes, F.floor(common / 10)), "near_texts/families")
-    # Spark knows the size of a stored table: it shuffles the texts only where this one is too large to broadcast.
-    families = stored(families.join(sets, "set_key"), "near_texts/members")
-    whole = families.join(texts, F.col("first_id").eqNullSafe(F.col("id")))
-    whole = stored(whole.select("family", "set_key", _shingles(words)("text", "set_key").alias("shingles")), "near_texts/whole")
+    candidates = _sharing(prefixes, F.floor(common / 20)).select("set_key")
+    candidates = stored(candidates.join(sets, "set_key"), "near_texts/candidates")
+    whole = candidates.join(only_listed(texts, "id", candidates, "first_id"), F.col("first_id").eqNullSafe(F.col("id")))
+    whole = stored(whole.select("set_key", _shingles(words)("text", "set_key").alias("shingles")), "near_texts/whole")
     whole = whole.where("shingles is not null")
 
-    large = stored(families.groupBy("family").count().where(F.col("count") > PART_SETS).select("family"), "near_texts/large")
-    loose = whole.join(large, "family", "left_semi").select("set_key", _numbers("shingles").alias("shingles"))
+    loose = whole.select("set_key", _numbers("shingles").alias("shingles"))
     loose = loose.select("set_key", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
-    families = families.join(large, "family", "left_anti").select("set_key", "family").union(_families(loose, common))
-    families = stored(families, "near_texts/families")
+    families = stored(_families(_sharing(loose, common)), "near_texts/families")
     pieces = families.groupBy("family").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
     families = families.join(pieces, "family").withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
     families = stored(families.select("family", "part", "parts", "set_key"), "near_texts/parts")
@@ -113,27 +108,28 @@ def near_text_groups(
     return linked.union(lone).withColumnRenamed("id", id_col)
 
 
-def _families(prefixes: DataFrame, least: Column) -> DataFrame:
-    """Sets that may be similar to another one, as (set_key, family): similar sets are in one family.
+def _sharing(shingles: DataFrame, least: Column) -> DataFrame:
+    """Sets with ``least`` shingles or more that other sets have too, as (set_key, own, least).
 
-    ``prefixes`` has (set_key, n_shingles, shingle); similar sets have ``least`` of a set's rows in common.
+    ``shingles`` has (set_key, n_shingles, shingle); ``own`` is the list of the shared ones, the rarest first.
     """
     shared = (
-        prefixes.groupBy("shingle")
+        shingles.groupBy("shingle")
         .agg(F.count("*").alias("texts"), F.min("set_key").alias("one"), F.max("set_key").alias("two"))
         .where("one <> two")
         .select("shingle", "texts")
     )
-    least = F.greatest(F.lit(1), least).cast("int")
-    kept = (
-        prefixes.join(shared, "shingle")
-        .groupBy("set_key")
-        .agg(F.first("n_shingles").alias("n_shingles"), F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("own"))
-        .withColumn("rarer", F.size("own") - least + 1)
-        .where("rarer > 0")
-        .select("set_key", F.explode(F.slice("own.shingle", 1, F.col("rarer"))).alias("shingle"))
-    )
-    kept = stored(kept, "near_texts/shared")
+    own = shingles.join(shared, "shingle").groupBy("set_key")
+    own = own.agg(F.first("n_shingles").alias("n_shingles"), F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("own"))
+    own = own.withColumn("least", F.greatest(F.lit(1), least).cast("int"))
+    return own.where(F.size("own") >= F.col("least")).select("set_key", "own", "least")
+
+
+def _families(sharing: DataFrame) -> DataFrame:
+    """Sets that may be similar to another one, as (set_key, family): similar sets are in one family."""
+    # of the shingles that two similar sets have in common, one at least is among the rarer ones of both
+    rarer = F.slice("own.shingle", 1, F.size("own") - F.col("least") + 1)
+    kept = stored(sharing.select("set_key", F.explode(rarer).alias("shingle")), "near_texts/shared")
     hubs = kept.groupBy("shingle").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last")).where("hub <> last")
     edges = kept.join(hubs, "shingle").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
     return components(edges).toDF("set_key", "family")
@@ -151,7 +147,7 @@ def _signature(words: int, percent: int):
             n = len(s)
             sizes.append(n)
             keys.append(_key(s.tobytes()))
-            prefixes.append(s[: n - -(-percent * n // 100) + max(1, n // 10)].view(np.int64) if n else s.view(np.int64))
+            prefixes.append(s[: n - -(-percent * n // 100) + max(1, n // 20)].view(np.int64) if n else s.view(np.int64))
         ends = np.cumsum([0, *map(len, prefixes)])
         values = pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes]))
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
