@@ -1,12 +1,14 @@
 """Continuous, all-or-nothing application of incoming order sends.
 
-Order headers are read as a stream; each micro-batch brings new sends, whose
-lines and stock changes are looked up by (batch_id, received_at).  The sends
-of a micro-batch are decided in (received_at, batch_id) order against the
+A send has three parts: an order header, lines and stock changes, which share
+batch_id and received_at.  Each part arrives whole, in one file, but the parts may
+arrive at different times.  All three tables are read as streams; a header
+is held until its send has lines and stock changes too.  The sends that a
+micro-batch completes are decided in (received_at, batch_id) order against the
 stored tables plus everything applied by earlier micro-batches, with the
-same rules and engine as the batch job.
+same rules and engine as the batch job.  :func:`waiting_sends` lists what is held.
 
-Per micro-batch ``epoch``, the job writes the outcomes and the applied
+Per micro-batch ``epoch``, the job writes the new headers, the outcomes and the applied
 changes (new orders, new lines, per-product stock deltas) to
 ``<folder>/<table>/epoch=<epoch>``, overwriting that epoch only.  A replayed
 micro-batch therefore rewrites the same rows, earlier epochs are never
@@ -25,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.pricing import as_date
 from shoplens.operators import changes as X
+from shoplens.operators.quality import union_all
 from shoplens.plans.changes import (
     AS_OF,
     SEND,
@@ -54,6 +57,25 @@ _ITEMS_DDL = (
 )
 
 
+_HEADERS_DDL = f"{_ORDERS_DDL}, batch_id bigint, received_at timestamp_ntz"
+_OUTCOMES_DDL = "batch_id bigint, received_at timestamp_ntz, applied boolean, n_lines bigint"
+
+
+def waiting_sends(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Sends of which a part has arrived but that are not decided, with the parts they have.
+
+    Returns (batch_id, received_at, has_order, n_lines, n_changes).
+    """
+    parts = {"orders": "incoming_orders", "lines": "incoming_order_items", "changes": "stock_adjustments"}
+    rows = [read_table(spark, data_dir, table).select(*SEND, F.lit(part).alias("part")) for part, table in parts.items()]
+    counts = union_all(rows).groupBy(*SEND).agg(
+        (F.count_if(F.col("part") == "orders") > 0).alias("has_order"),
+        F.count_if(F.col("part") == "lines").alias("n_lines"),
+        F.count_if(F.col("part") == "changes").alias("n_changes"),
+    )
+    return counts.join(_epochs_before(spark, f"{out_dir}/outcomes", 1 << 62, _OUTCOMES_DDL), SEND, "left_anti")
+
+
 def current_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Stored tables plus every change applied by the stream so far."""
     big = 1 << 62
@@ -83,6 +105,8 @@ def order_change_stream_apply(
     """Apply incoming order sends continuously as they arrive, each wholly or
     not at all; returns every decided send with its micro-batch epoch.
 
+    A send is decided once its header, lines and stock changes have all arrived.
+
     Without ``trigger_every`` the stream processes what has arrived and
     stops; with it (for example ``"1 minute"``) it keeps running on that
     trigger, and the outcomes so far are returned once the sends present at
@@ -101,7 +125,13 @@ def order_change_stream_apply(
         stored_orders = read_table(session, data_dir, "shop_orders")
         stored_items = read_table(session, data_dir, "shop_order_items")
         products = read_table(session, data_dir, "shop_products")
-        headers = X.fill_omitted(batch, {"status": S.DEFAULTS["shop_orders"]["status"], "order_date": as_of_date})
+        batch.where("is_order").drop("is_order").write.mode("overwrite").parquet(f"{base}/headers/epoch={epoch}")
+        held = _epochs_before(session, f"{base}/headers", epoch + 1, _HEADERS_DDL)
+        held = held.join(_epochs_before(session, f"{base}/outcomes", epoch, _OUTCOMES_DDL), SEND, "left_anti")
+        whole = held.join(lines_all, SEND, "left_semi").join(adjustments_all, SEND, "left_semi")
+        whole.write.mode("overwrite").parquet(f"{base}/whole/epoch={epoch}")
+        whole = session.read.schema(whole.schema).parquet(f"{base}/whole/epoch={epoch}")
+        headers = X.fill_omitted(whole, {"status": S.DEFAULTS["shop_orders"]["status"], "order_date": as_of_date})
         keys = headers.select(*SEND).distinct()
         lines = lines_all.join(keys, SEND, "left_semi")
         adjustments = adjustments_all.join(keys, SEND, "left_semi")
@@ -132,9 +162,13 @@ def order_change_stream_apply(
             F.sum("qty_change").cast("bigint").alias("delta")
         ).write.mode("overwrite").parquet(f"{base}/stock_delta/epoch={epoch}")
 
+    # lines and stock changes only tell that there is something new to look at
+    arrivals = stream_table(spark, data_dir, "incoming_orders", max_files_per_trigger).withColumn("is_order", F.lit(True))
+    for table in ("incoming_order_items", "stock_adjustments"):
+        part = stream_table(spark, data_dir, table, max_files_per_trigger).select(*SEND, F.lit(False).alias("is_order"))
+        arrivals = arrivals.unionByName(part, allowMissingColumns=True)
     writer = (
-        stream_table(spark, data_dir, "incoming_orders", max_files_per_trigger)
-        .writeStream.option("checkpointLocation", f"{base}/checkpoint")
+        arrivals.writeStream.option("checkpointLocation", f"{base}/checkpoint")
         .queryName("shoplens_" + re.sub(r"[^0-9A-Za-z]+", "_", base)[-80:])
         .foreachBatch(apply_epoch)
     )
