@@ -2,7 +2,7 @@
 mixing, tokenising and scanning, as Spark jobs over document tables.
 
 Functions of this package travel to the executors inside the jobs that use
-them, so executors need numpy, pandas and pyarrow but no copy of the package.
+them, so executors need the libraries that it imports but no copy of the package.
 """
 
 import sys
