@@ -16,6 +16,7 @@ from shoplens.plans import arrivals, baskets, customers, exports
 CASES = {
     "products_bought_together": (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "late_send_report": (arrivals.late_send_report, arrivals.LATE_SEND_REPORT_SQL),
+    "customer_value_segments": (customers.customer_value_segments, customers.CUSTOMER_VALUE_SEGMENTS_SQL),
     "customer_cohort_retention": (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
 }
 
