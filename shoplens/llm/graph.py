@@ -15,8 +15,8 @@ def components(edges: DataFrame) -> DataFrame:
     Each pass hangs the larger neighbours of every node onto its smallest one
     (first over all neighbours, then over smaller ones), until only stars
     around the smallest nodes remain.  A pass keeps at most the number of edges
-    and combines them before the shuffle, so a node with very many neighbours
-    is no single task's work.
+    and finds smallest neighbours before the shuffle; the joins by node rely on
+    adaptive execution to split a node with very many neighbours.
     """
     links = (
         edges.where("a <> b")
