@@ -13,14 +13,16 @@ import argparse
 import inspect
 import sys
 
-from shoplens.plans import arrivals, baskets, changes, customers, exports, listings, quality, reports, tables, valid_tables
+from shoplens.plans import accounts, arrivals, baskets, changes, customers, exports, known_ids, listings, quality, reports, sales, tables
+from shoplens.plans import valid_tables
 from shoplens.streaming import incoming, orders
 
 
 def jobs() -> dict:
     """Every job of the package: public functions taking (spark, data_dir)."""
     found = {}
-    for module in (reports, baskets, customers, arrivals, quality, valid_tables, listings, exports, changes, tables, incoming, orders):
+    modules = [reports, sales, baskets, customers, accounts, arrivals, known_ids, quality, valid_tables, listings, exports, changes, tables, incoming, orders]
+    for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -56,6 +56,19 @@ def parse_decimal_text(c: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(T.DoubleType()))
 
 
+def comparable_decimal(c: str | Column) -> Column:
+    """Text to decimal(38,18) under the rule of :func:`parse_decimal_text`, for exact comparison with prices.
+
+    Numbers too long for that type keep their order to every decimal(20,17): those of 20 digits
+    or more before the point become the largest or smallest of the type, and digits beyond
+    the 17th after it only leave a trace in the 18th.
+    """
+    t = F.trim(col_of(c))
+    cut = F.regexp_replace(t, r"(?<head>\.[0-9]{17})[0-9]*[1-9][0-9]*$", "${head}1")
+    cut = F.regexp_replace(cut, r"^(?<sign>[+-]?)0*[1-9][0-9]{19,}", "${sign}" + "9" * 20)
+    return F.when(t.rlike(DECIMAL_PATTERN), cut.try_cast(T.DecimalType(38, 18)))
+
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"

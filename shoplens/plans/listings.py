@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.text import MISSING_TOKENS, parse_decimal_text
+from shoplens.functions.text import MISSING_TOKENS, comparable_decimal, parse_decimal_text
 from shoplens.operators import cleaning as C
 from shoplens.operators import relational as R
 from shoplens.sources.csv import read_csv, write_csv
@@ -300,3 +300,54 @@ SELECT category, COUNT(*) AS n_lines, COUNT(priced) AS n_priced,
        AVG((priced - final_price) / priced * 100) AS avg_discount_pct
 FROM q GROUP BY category
 """
+
+# ------------------------------------------------------------ catalogue
+
+
+def listing_catalogue_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the listing prices of each catalogue product, per currency, with its catalogue price.
+
+    Repeated lines count once.  The lines that match no stored product are written to
+    ``unmatched``.  Lines are counted per product, currency and price before they meet the catalogue, so a
+    product with very many lines is not the work of one task.
+    """
+    out_dir = out_dir or fresh_dir(spark, "listing_catalogue_prices")
+    number = F.regexp_extract(F.trim("product_id"), r"^(0|[1-9][0-9]*)(\.0)?\z", 1).try_cast("bigint")
+    lines = listings(spark, data_dir).withColumn("_id", number)
+    price = F.when((F.count("*") == F.count("unit_price")) & (F.min("unit_price") == F.max("unit_price")), F.min("unit_price"))
+    catalogue = read_table(spark, data_dir, "shop_products").groupBy(F.col("product_id").alias("_id")).agg(price.alias("catalogue_price"))
+
+    numbered = lines.where("_id is not null").join(catalogue, "_id", "left_anti")
+    lines.where("_id is null").unionByName(numbered).drop("_id").write.parquet(f"{out_dir}/unmatched")
+
+    distinct = C.drop_duplicates(lines.where("_id is not null"), ORDER_KEY)
+    offers = distinct.groupBy("_id", "currency", "final_price").agg(F.count("*").alias("_n")).join(catalogue, "_id")
+    offers = offers.select("*", parse_decimal_text("final_price").alias("_price"), comparable_decimal("final_price").alias("_exact"))
+
+    def lines_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+    compared = offers.groupBy(F.col("_id").alias("product_id"), "currency", "catalogue_price").agg(
+        F.sum("_n").alias("n_lines"),
+        lines_where(F.col("_price").isNotNull()).alias("n_priced"),
+        lines_where(F.col("_exact") < F.col("catalogue_price")).alias("n_below"),
+        lines_where(F.col("_exact") > F.col("catalogue_price")).alias("n_above"),
+        F.min("_price").alias("lowest_price"),
+        F.max("_price").alias("highest_price"),
+    )
+    return compared.withColumns({c: F.when(F.col("catalogue_price").isNotNull(), F.col(c)) for c in ("n_below", "n_above")})
+
+
+LISTING_CATALOGUE_PRICES_SQL = f"""
+WITH line AS (
+  SELECT DISTINCT {", ".join(_TEXT_COLUMNS)}, {_CLEAN_PRICE_SQL} AS price, TRY_CAST(trim(final_price, ' ') AS DECIMAL(38, 10)) AS exact,
+         TRY_CAST(regexp_extract(trim(product_id, ' '), '^(0|[1-9][0-9]*)(\\.0)?$', 1) AS BIGINT) AS id
+  FROM product_listings),
+product AS (SELECT product_id AS id, CASE WHEN COUNT(*) = COUNT(unit_price) AND MIN(unit_price) = MAX(unit_price) THEN MIN(unit_price) END AS c
+            FROM shop_products GROUP BY ALL)
+SELECT id AS product_id, currency, c AS catalogue_price, COUNT(*) AS n_lines, COUNT(price) AS n_priced,
+       CASE WHEN c IS NOT NULL THEN COUNT(*) FILTER (WHERE price IS NOT NULL AND exact < c) END AS n_below,
+       CASE WHEN c IS NOT NULL THEN COUNT(*) FILTER (WHERE price IS NOT NULL AND exact > c) END AS n_above,
+       MIN(price) AS lowest_price, MAX(price) AS highest_price
+FROM line JOIN product USING (id) GROUP BY id, currency, c
+"""

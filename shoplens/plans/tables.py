@@ -5,13 +5,14 @@ that lets status and date filters skip data.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.pricing import as_date
 from shoplens.operators.relational import table_row_counts
-from shoplens.sources.schemas import NAMESPACE_NAMES, ORDERS
+from shoplens.sources.schemas import CUSTOMERS, NAMESPACE_NAMES, ORDERS
 from shoplens.sources.tables import fresh_dir, read_table, run_dir
 
 
@@ -86,6 +87,50 @@ def orders_clustered_write(
     return wanted.select(*ORDERS.fieldNames())
 
 
+def tiled_write(df: DataFrame, path: str, first: str, second: str, spread_by: str, n_files: int) -> None:
+    """Write ``df`` to about ``n_files`` files so that a filter on ``first`` or on ``second`` alone reads few of them.
+
+    The values of ``first`` are cut into strips of about equally many rows, as many as the square root of the
+    number of files, and each strip is cut along ``second``.  So a file covers a narrow range of both columns, and its Parquet
+    statistics rule it out for most filters on either.  One value with very many rows
+    is a strip of its own with more files; ``spread_by`` splits rows that are equal in both.
+    """
+    cuts = df.select(first, second, spread_by).repartitionByRange(math.isqrt(n_files), first, second, spread_by)
+    cuts = cuts.withColumn("_part", F.spark_partition_id()).groupBy("_part").agg(F.min(first).alias("start"))
+    starts = sorted(r.start for r in cuts.select("start").where("start is not null").distinct().collect())
+    reached = [F.when(F.col(first) >= F.lit(start), 1).otherwise(0) for start in starts]
+    strip = sum(reached, F.lit(0)).alias("_strip")
+    tiled = df.select("*", strip).repartitionByRange(n_files, "_strip", second, first, spread_by)
+    tiled.sortWithinPartitions(first, second).drop("_strip").write.mode("overwrite").parquet(path)
+
+
+def customers_two_filter_write(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    city: str = "Gatisol",
+    joined: tuple[dt.date, dt.date] = (dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
+    n_files: int | None = None,
+) -> DataFrame:
+    """Write the customers once, laid out for filters on city and on join date, and read them back with each.
+
+    Returns the customers of ``city`` and those who joined between the two dates, marked by ``filter_name``.
+    Without ``n_files`` there is one file per shuffle partition, 64 at least.
+    """
+    out_dir = out_dir or fresh_dir(spark, "customers_two_filter_write")
+    n_files = n_files or max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tiled_write(read_table(spark, data_dir, "shop_customers"), out_dir, "city", "join_date", "customer_id", n_files)
+    stored = spark.read.schema(CUSTOMERS).parquet(out_dir)
+    filters = {"city": F.col("city") == city, "join_date": F.col("join_date").between(*joined)}
+    found = [stored.where(wanted).select(F.lit(name).alias("filter_name"), "*") for name, wanted in filters.items()]
+    return found[0].unionByName(found[1])
+
+
+CUSTOMERS_TWO_FILTER_WRITE_SQL = """
+SELECT 'city' AS filter_name, * FROM shop_customers WHERE city = 'Gatisol'
+UNION ALL SELECT 'join_date', * FROM shop_customers WHERE join_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+"""
+
 ORDERS_CLUSTERED_WRITE_SQL = (
     "SELECT * FROM shop_orders WHERE status = 'Delivered' AND order_date >= DATE '2025-01-01'"
 )
