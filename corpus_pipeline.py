@@ -14,8 +14,8 @@ from shoplens.llm.line_dedup import apply_line_bitmaps, repeated_line_bitmaps
 from shoplens.llm.mixing import mixed_documents
 from shoplens.llm.near_texts import near_text_groups
 from shoplens.llm.quality import judge_documents
-from shoplens.llm.store import stored, without
-from shoplens.sources.tables import table_path
+from shoplens.llm.store import without
+from shoplens.sources.tables import stored, table_path
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
