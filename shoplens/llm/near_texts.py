@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.graph import components
 from shoplens.llm.prefix_tree import similar_sets
-from shoplens.llm.store import only_listed, stored
+from shoplens.llm.store import only_listed
 from shoplens.llm.words import shingle_sets
-from shoplens.sources.tables import table_path
+from shoplens.operators.graph import components
+from shoplens.sources.tables import stored, table_path
 
 SIGNATURE = "n_shingles long, set_key long, prefix array<long>"
 #: Sets that one task compares with each other; larger families are cut.

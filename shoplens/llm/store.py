@@ -1,23 +1,10 @@
-"""Intermediate tables in the session's shared folder."""
+"""Columns beside those of a caller's table, and rows that can match one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.sources.tables import fresh_dir
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as a table below ``spark.checkpoint.dir`` and read it back.
-
-    Later steps start from the table, so a lost executor never repeats what
-    came before, and every reader sees the same rows.
-    """
-    path = fresh_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def kept_names(columns: list[str], new: list[str]) -> dict[str, str]:
     """The names of a table's ``columns`` once ``new`` ones are added to it.

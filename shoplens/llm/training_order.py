@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.bpe import encoded_arrays, read_vocabulary
-from shoplens.llm.store import stored
 from shoplens.llm.words import mix
-from shoplens.sources.tables import fresh_dir, table_path
+from shoplens.sources.tables import fresh_dir, stored, table_path
 
 WRITTEN = "slot long, shard long, byte_offset long, n_tokens int, sha256 string"
 
