@@ -130,7 +130,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
 
 
 def encoded_arrays(
-    texts: Iterable[pa.Array], vocabulary: Vocabulary, block_bytes: int = 8 << 20, known_words: int = 400_000
+    texts: Iterable[pa.Array], vocabulary: Vocabulary, block_bytes: int = 4 << 20, known_words: int = 400_000
 ) -> Iterator[pa.ListArray]:
     """Token ids of the texts in ``texts``, in their order; NULL and empty texts have none.
 
@@ -199,7 +199,7 @@ def decoded_array(ids: pa.ListArray, tokens: pa.StringArray) -> pa.StringArray:
     return pa.concat_arrays(parts)
 
 
-def token_ids(vocabulary: Vocabulary, text: str = "text", block_bytes: int = 8 << 20) -> Column:
+def token_ids(vocabulary: Vocabulary, text: str = "text", block_bytes: int = 4 << 20) -> Column:
     """Token ids of a text column as array<int>; NULL and empty texts have none."""
 
     @F.arrow_udf("array<int>")
@@ -224,7 +224,7 @@ def decoded_text(vocabulary: Vocabulary, ids: str = "token_ids") -> Column:
     return decode(ids)
 
 
-def round_trip(vocabulary: Vocabulary, text: str = "text", block_bytes: int = 8 << 20) -> Column:
+def round_trip(vocabulary: Vocabulary, text: str = "text", block_bytes: int = 4 << 20) -> Column:
     """``token_ids`` of a text column and the text ``decoded`` from them, as a struct.
 
     One Python worker does both, so the ids are handed over once.
@@ -240,11 +240,14 @@ def round_trip(vocabulary: Vocabulary, text: str = "text", block_bytes: int = 8
     return encode_and_decode(text)
 
 
-def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The chosen stretches of ``values``, one after the other."""
-    size = sizes[chosen]
-    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    return values[np.repeat(starts[chosen], size) + within]
+def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+    """The chosen stretches of ``values``, one after the other; places are worked out for ``at_once`` stretches, as they take more room than the values."""
+    parts = [values[:0]]
+    for first in range(0, len(chosen), at_once):
+        some = chosen[first : first + at_once]
+        size = sizes[some]
+        parts.append(values[np.arange(size.sum()) + np.repeat(starts[some] - np.cumsum(size) + size, size)])
+    return np.concatenate(parts)
 
 
 def _numbering() -> dict[str, int]:
