@@ -32,11 +32,14 @@ def typo_pairs(values: DataFrame, column: str) -> DataFrame:
     Every text is listed under itself and under each text that is left when one of
     its characters is deleted.  Two texts one error apart always share an entry, and an entry holds only texts
     of nearly the same spelling, however common their beginnings or ends are.  What shares an entry is then compared.
+
+    There are as many entries as characters, far more than Spark expects of the texts' size.  So it is told to
+    merge them, as it would otherwise send all of them to every task.
     """
     whole = f"transform(sequence(0, char_length({column})), i -> concat(left({column}, i - 1), substr({column}, i + 1)))"
     entries = f"array_distinct(transform({whole}, t -> xxhash64(t)))"
     listed = values.select(column).distinct().select(F.col(column).alias("a"), F.explode(F.expr(entries)).alias("entry"))
-    met = listed.join(listed.withColumnRenamed("a", "b"), "entry").where("a < b")
+    met = listed.hint("merge").join(listed.withColumnRenamed("a", "b"), "entry").where("a < b")
     return met.where(one_typo_apart("a", "b")).select("a", "b").distinct()
 
 

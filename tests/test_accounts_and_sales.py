@@ -55,6 +55,12 @@ def test_typo_pairs_equal_brute_force(spark):
     assert sorted(rows_of(accounts.typo_pairs(frame, "t"))) == sorted(pairs_of(texts))
 
 
+def test_entries_of_typo_pairs_are_not_broadcast(spark):
+    pairs = accounts.typo_pairs(spark.range(100).selectExpr("concat('made-up-text-', id) as t"), "t")
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_email_typo_pairs(spark, folder):
     users = defaultdict(set)
