@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm.prefix_tree import similar_sets
-from shoplens.llm.store import only_listed
 from shoplens.llm.words import shingle_sets
 from shoplens.operators.graph import components
+from shoplens.operators.relational import only_listed
 from shoplens.sources.tables import stored, table_path
 
 SIGNATURE = "n_shingles long, set_key long, prefix array<long>"

@@ -1,4 +1,4 @@
-"""Columns beside those of a caller's table, and rows that can match one."""
+"""Columns beside those of a caller's table."""
 
 from __future__ import annotations
 
@@ -31,21 +31,3 @@ def beside(df: DataFrame, *new: str) -> DataFrame:
 def without(df: DataFrame, columns: list[str], *new: str) -> DataFrame:
     """The ``columns`` that a table had before ``new`` ones were added, under their own names."""
     return df.select(*[F.col(f"`{name}`").alias(c) for c, name in kept_names(columns, [*new]).items()])
-
-
-def only_listed(rows: DataFrame, column: str, listed: DataFrame, key: str, bits: int = 1 << 25) -> DataFrame:
-    """Leave out most of the ``rows`` whose ``column`` is not among the ``key`` values of ``listed``.
-
-    For use before a join, so that only rows which can match are shuffled.  The values set
-    bits in a map of ``bits``, which is sent to all tasks as a table of 64 bits a row: half a million rows
-    at most, however many values there are.  More values let more other rows
-    pass, but a listed one is never left out.
-    """
-
-    def bit(name: str):
-        return F.pmod(F.xxhash64(name), F.lit(bits))
-
-    marked = listed.select(bit(key).alias("bit")).groupBy(F.shiftright("bit", 6).alias("__word"))
-    marked = marked.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("__mask"))
-    found = rows.withColumn("__bit", bit(column)).withColumn("__word", F.shiftright("__bit", 6)).join(F.broadcast(marked), "__word")
-    return found.where("shiftright(__mask, int(__bit % 64)) & 1 = 1").drop("__bit", "__word", "__mask")

@@ -7,13 +7,16 @@ their references, each against the valid keys of the ones before.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import quality as Q
+from shoplens.operators.relational import only_listed
 from shoplens.plans.quality import SHOP, value_rule_flags
 from shoplens.sources import schemas as S
-from shoplens.sources.tables import fresh_dir, read_table, table_path
+from shoplens.sources.tables import fresh_dir, read_table, stored, table_path
 
 #: Reasons for which a row is rejected by itself, and the rule behind each.
 ROW_REASONS = {"required": "required", "range": "range", "status": "status_domain", "length": "length"}
@@ -23,31 +26,26 @@ def checked_keys(rows: DataFrame, table: str, parents: dict[str, DataFrame]) ->
     """One row per key of ``table``: the key, ``row`` (its only version, if it has one) and the sorted ``reasons``.
 
     ``parents`` has the valid keys for each column that refers to another table.
-    Repeated rows are combined before the shuffle, so a key may be repeated at will.
+    Rows and the faults found in joins are added up by key together, in one shuffle.
+    Repeated rows are combined before it, so a key may be repeated at will.
     """
     key, columns = S.PRIMARY_KEYS[table], S.SCHEMAS[table].fieldNames()
     flags = value_rule_flags(table)
-    broken = {
-        reason: F.max(F.greatest(F.lit(False), F.lit(False), *[c for (r, _), c in flags.items() if r == rule]))
-        for reason, rule in ROW_REASONS.items()
-    }
-    keyed = rows.groupBy(key).agg(
-        F.min(F.struct(*columns)).alias("row"), F.max(F.struct(*columns)).alias("other"), *[c.alias(r) for r, c in broken.items()]
-    )
-    own = {"versions": F.col("row") != F.col("other"), "required": F.col("required") | F.col(key).isNull()}
-    own |= {r: F.col(r) for r in ROW_REASONS if r not in own}
-    found = [Q.check_unique(rows, table, key, "email").select(F.col("key_value").alias("_key"), F.lit("email").alias("reason"))] if "email" in columns else []
+    broken = {reason: F.greatest(F.lit(False), F.lit(False), *[c for (r, _), c in flags.items() if r == rule]) for reason, rule in ROW_REASONS.items()}
+    found = [rows.select(F.col(key).alias("key_value"), F.struct(*columns).alias("row"), *[c.alias(r) for r, c in broken.items()])]
+    if "email" in columns:
+        found.append(Q.check_unique(rows, table, key, "email").select("key_value", F.lit(True).alias("email")))
     for column, valid in parents.items():
-        refs = rows.select(F.col(key).alias("_key"), column).where(F.col(column).isNotNull())
-        orphans = refs.join(valid.toDF(column), column, "left_anti")
-        found.append(orphans.select("_key", F.lit("parent").alias("reason")))
-    reasons = F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in own.items()]))
-    if not found:
-        return keyed.select(F.col(key).alias("key_value"), "row", F.array_sort(reasons).alias("reasons"))
-    more = Q.union_all(found).groupBy("_key").agg(F.collect_set("reason").alias("more"))
-    joined = keyed.join(more, F.col(key).eqNullSafe(F.col("_key")), "left")
-    every = F.concat(reasons, F.coalesce("more", F.array().cast("array<string>")))
-    return joined.select(F.col(key).alias("key_value"), "row", F.array_sort(every).alias("reasons"))
+        # orphans are looked for among the distinct references, which are far fewer than the rows
+        refs = rows.select(column).where(F.col(column).isNotNull()).distinct()
+        orphans = stored(refs.join(valid.toDF(column), column, "left_anti"), "valid_tables/orphans")
+        lost = only_listed(rows.select(F.col(key).alias("key_value"), column), column, orphans, column).join(orphans, column)
+        found.append(lost.select("key_value", F.lit(True).alias("parent")))
+    marked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    reasons = [r for r in marked.columns if r not in ("key_value", "row")]
+    keyed = marked.groupBy("key_value").agg(F.min("row").alias("row"), F.max("row").alias("other"), *[F.max(r).alias(r) for r in reasons])
+    given = {r: F.col(r) for r in reasons} | {"versions": F.col("row") != F.col("other"), "required": F.col("required") | F.col("key_value").isNull()}
+    return keyed.select("key_value", "row", F.array_compact(F.array(*[F.when(given[r], F.lit(r)) for r in sorted(given)])).alias("reasons"))
 
 
 def build_valid_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -70,7 +68,8 @@ def build_valid_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
         checked = spark.read.schema(checked.schema).parquet(f"{out_dir}/checked/{table}")
         checked.where(F.size("reasons") == 0).select("row.*").write.parquet(table_path(out_dir, table))
         faulty = checked.where(F.size("reasons") > 0).select("key_value", "reasons")
-        rows = tables[table].join(faulty, F.col(S.PRIMARY_KEYS[table]).eqNullSafe(F.col("key_value"))).drop("key_value")
+        rows = only_listed(tables[table], S.PRIMARY_KEYS[table], faulty, "key_value")
+        rows = rows.join(faulty, F.col(S.PRIMARY_KEYS[table]).eqNullSafe(F.col("key_value"))).drop("key_value")
         rows.write.parquet(table_path(f"{out_dir}/quarantine", table))
         rejected.append(faulty.select(F.lit(table).alias("table_name"), "key_value", "reasons"))
     return Q.union_all(rejected)

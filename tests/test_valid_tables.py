@@ -10,8 +10,9 @@ import pytest
 from shop_data import data_dir, rows_of
 
 from shoplens.plans import quality as Q
-from shoplens.plans.valid_tables import build_valid_tables, shop_valid_tables_build
+from shoplens.plans.valid_tables import build_valid_tables, checked_keys, shop_valid_tables_build
 from shoplens.sources import schemas as S
+from shoplens.sources.tables import read_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -58,3 +59,10 @@ def test_a_rejected_customer_takes_orders_and_lines_along(spark, tmp_path):
     tables = {t: spark.createDataFrame(rows, S.SCHEMAS[t]) for t, rows in data.items()}
     found = rows_of(build_valid_tables(tables, str(tmp_path)))
     assert found == [("shop_customers", 2, ("required",)), ("shop_orders", 20, ("parent",)), ("shop_order_items", 200, ("parent",))]
+
+
+def test_checked_rows_are_not_joined_after_they_are_combined(spark, sf0001):
+    orders, customers = (read_table(spark, sf0001, t) for t in ("shop_orders", "shop_customers"))
+    checked = checked_keys(orders, "shop_orders", {"customer_id": customers.select("customer_id").distinct()})
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join")
