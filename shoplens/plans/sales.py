@@ -31,6 +31,29 @@ def with_subtotals(sales: DataFrame) -> DataFrame:
     )
 
 
+def buyer_subtotals(bought: DataFrame) -> DataFrame:
+    """Result rows with their ``n_customers`` from (customer_id, category, month, states, measures).
+
+    A customer's rows are added up for each subset of category and month first.  This needs no
+    shuffle, as the join with their states has brought them together.
+    """
+    cuts = [
+        F.struct(F.lit(",".join(names)).alias("cut"), *[(F.col(d) if d in names else F.lit(None).cast(bought.schema[d].dataType)).alias(d) for d in DIMENSIONS[1:]])
+        for names in SUBSETS
+        if "state" not in names
+    ]
+    sums = [F.sum(m).alias(m) for m in MEASURES]
+    buyers = bought.select("customer_id", "states", *MEASURES, F.inline(F.array(*cuts)))
+    buyers = buyers.groupBy("customer_id", "states", "cut", *DIMENSIONS[1:]).agg(*sums)
+    with_state = F.when(F.col("cut") == "", "state").otherwise(F.concat(F.lit("state,"), "cut"))
+    both = F.array(
+        F.struct(F.col("cut").alias("grouped_by"), F.array(F.lit(None).cast("string")).alias("in_states")),
+        F.struct(with_state.alias("grouped_by"), F.col("states").alias("in_states")),
+    )
+    rows = buyers.select(*DIMENSIONS[1:], *MEASURES, F.inline(both)).withColumn("state", F.explode("in_states"))
+    return rows.groupBy("grouped_by", *DIMENSIONS).agg(*sums, F.count("*").alias("n_customers"))
+
+
 def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by customer state, product category and order month, with every subtotal and the number of buyers.
 
@@ -40,12 +63,13 @@ def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are added up per order and product, then per customer, category and month, before the
     customers are joined and subtotals are formed: a customer or order with a large part of all lines is
     small by then.  Only sales whose order or product has several versions are followed one by one.
+    Copies of a line meet where its order and product are added up, so lines are shuffled once for both.
     """
     customers, products, orders, items = (
         read_table(spark, data_dir, t) for t in ("shop_customers", "shop_products", "shop_orders", "shop_order_items")
     )
     amount = F.col("quantity") * F.col("unit_price") * (100 - F.coalesce("discount_pct", F.lit(0).cast("decimal(5,2)")))
-    lines = items.dropDuplicates(["item_id", "order_id", "product_id"]).groupBy("order_id", "product_id")
+    lines = items.repartition("order_id", "product_id").dropDuplicates(["item_id", "order_id", "product_id"]).groupBy("order_id", "product_id")
     lines = lines.agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("units"), F.sum(amount).alias("net"))
     # One-field structs keep NULL, which is a value here, in the collected sets.
     placed = orders.groupBy("order_id").agg(F.collect_set(F.struct("customer_id", F.trunc("order_date", "month").alias("month"))).alias("placed"))
@@ -57,19 +81,14 @@ def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = sales.select("*", F.inline("placed")).select("*", F.inline("kinds")).drop("placed", "kinds")
 
     keys = ["grouped_by", *DIMENSIONS]
-    plain = sales.where("not several").groupBy("customer_id", "category", "month").agg(*[F.sum(m).alias(m) for m in MEASURES])
-    plain = with_subtotals(plain.join(homes, "customer_id")).select(*keys, "customer_id", *MEASURES)
+    bought = sales.groupBy("customer_id", "category", "month").agg(*[F.sum(F.when(~F.col("several"), F.col(m))).alias(m) for m in MEASURES])
     followed = with_subtotals(sales.where("several").join(homes, "customer_id"))
-    once = followed.dropDuplicates([*keys, "order_id", "product_id"]).withColumn("customer_id", F.lit(None).cast("bigint"))
-    buyers = followed.select(*keys, "customer_id", *[F.lit(0).cast(plain.schema[m].dataType).alias(m) for m in MEASURES])
-
-    rows = plain.unionByName(once.select(plain.columns)).unionByName(buyers)
-    per_buyer = rows.groupBy(*keys, "customer_id").agg(*[F.sum(m).alias(m) for m in MEASURES])
-    return per_buyer.groupBy(*keys).agg(
+    once = followed.dropDuplicates([*keys, "order_id", "product_id"]).select(*keys, *MEASURES, F.lit(0).cast("bigint").alias("n_customers"))
+    return buyer_subtotals(bought.join(homes, "customer_id")).unionByName(once).groupBy(*keys).agg(
         F.sum("n_lines").alias("n_lines"),
         F.sum("units").alias("units"),
         (F.sum("net").cast("double") / 100).alias("net"),
-        F.count("customer_id").alias("n_customers"),
+        F.sum("n_customers").alias("n_customers"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import unicodedata
 from collections import defaultdict
 
@@ -177,3 +178,9 @@ def test_each_filter_alone_skips_most_files(spark, sf001, tmp_path):
     assert n > 40
     assert files.where("'Gatisol' between min_city and max_city").count() < n / 3
     assert files.where("max_join_date >= '2024-01-01' and min_join_date <= '2024-12-31'").count() < n / 2
+
+
+def test_subtotals_are_not_shuffled_per_customer(spark):
+    plan = sales.sales_subtotals(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not [k for k in keys if "grouped_by" in k and "customer_id" in k]
