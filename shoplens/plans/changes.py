@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.pricing import as_date
 from shoplens.functions.text import with_fold_key
 from shoplens.operators import changes as X
+from shoplens.operators.relational import only_listed
 from shoplens.sources import schemas as S
 from shoplens.sources.tables import fresh_dir, input_fingerprint, is_complete, literal_rows, read_table, run_dir
 
@@ -116,9 +117,9 @@ FROM shop_products
 
 
 def _stored_among(stored: DataFrame, key: str, sent: DataFrame) -> DataFrame:
-    """Distinct values of ``stored.key`` that also occur in ``sent.key``."""
+    """Distinct values of ``stored.key`` that also occur in ``sent.key``; most others are left out before the shuffle."""
     wanted = sent.select(key).where(F.col(key).isNotNull()).distinct()
-    return stored.select(key).join(wanted, key, "left_semi").distinct()
+    return only_listed(stored.select(key), key, wanted, key).join(wanted, key).distinct()
 
 
 class OrderSends:
@@ -152,9 +153,7 @@ class OrderSends:
         )
         self.send_orders = self.keys.join(self.orders, SEND, "left")
         # Stored keys are narrowed to those the sends mention before any
-        # de-duplication: a semi-join against the (small) set of sent keys,
-        # which adaptive execution broadcasts when its runtime size allows,
-        # so the large stored tables are scanned and filtered, not shuffled.
+        # shuffle, so the large stored tables are scanned and filtered.
         self.stored_customers = _stored_among(customers, "customer_id", self.orders)
         self.stored_orders = _stored_among(orders, "order_id", self.orders)
         self.stored_items = _stored_among(items, "item_id", self.lines)
