@@ -170,6 +170,18 @@ def stock_rulings(
     return with_stock.select(*unit, ruling.alias("ruling"))
 
 
+def contested_claims(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The claims on keys that two or more units claim; all others are surely free."""
+    per_key = claims.groupBy(*key).agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
+    return claims.join(per_key.where(F.col("_first") != F.col("_last")), list(key), "left_semi")
+
+
+def scarce_stock(changes: DataFrame, stock: DataFrame) -> DataFrame:
+    """The rows of ``stock`` that would fall below 0 if all decreases applied and no increase did."""
+    worst = changes.groupBy("product_id").agg(F.sum(F.least(F.col("change"), F.lit(0))).alias("_worst"))
+    return stock.join(worst, "product_id").where(F.col("stock") + F.col("_worst") < 0).select(*stock.columns)
+
+
 def decide_in_order(
     spark: SparkSession,
     units: DataFrame,
@@ -197,16 +209,19 @@ def decide_in_order(
         # Pin the inputs of the rounds once, so every round (and a resumed
         # run) reads the same small files instead of re-deriving them.  All
         # key claims go into one table tagged by kind, so each round needs a
-        # single key aggregation.
+        # single key aggregation.  What passes however the rounds go (keys
+        # that one unit claims, products with stock for every decrease) is
+        # left out, so the rounds only shuffle what they have to decide.
         tagged = [
             claims.select(*unit, "seq", F.lit(str(i)).alias("kind"), F.col(key).cast("string").alias("key"))
             for i, (claims, key) in enumerate(key_claims)
         ]
         if tagged:
-            Q.union_all(tagged).write.mode("overwrite").parquet(f"{work_dir}/claims")
+            contested_claims(Q.union_all(tagged), ["kind", "key"]).write.mode("overwrite").parquet(f"{work_dir}/claims")
         if stock_changes is not None:
-            stock_changes.write.mode("overwrite").parquet(f"{work_dir}/stock_changes")
-            stock.write.mode("overwrite").parquet(f"{work_dir}/stock")
+            scarce_stock(stock_changes, stock).write.mode("overwrite").parquet(f"{work_dir}/stock")
+            scarce = spark.read.parquet(f"{work_dir}/stock").select("product_id")
+            stock_changes.join(scarce, "product_id", "left_semi").write.mode("overwrite").parquet(f"{work_dir}/stock_changes")
         initial = units.select(
             *unit, "seq", F.when(F.col("ok"), F.lit(OPEN)).otherwise(F.lit(FAILED)).alias("state")
         )

@@ -222,3 +222,15 @@ def test_time_bucket_is_monotone(spark):
         got = [r[0] for r in df.select(X.time_bucket("ts", width)).collect()]
         assert got == sorted(got)
         assert got[0] == int((stamps[0] - dt.datetime(1970, 1, 1)).total_seconds()) // width
+
+
+def test_rounds_read_only_what_can_fail(spark, tmp_path):
+    """Made-up units: 1 and 2 claim one key, and only product 1 can run out."""
+    units = spark.sql("select id as unit, id as seq, true as ok from range(1, 4)")
+    claims = spark.sql("select * from values (1L, 1L, 7L), (2L, 2L, 7L), (3L, 3L, 8L) t(unit, seq, k)")
+    changes = spark.sql("select *, 0L as bucket from values (1L, 1L, 1L, -5L), (2L, 2L, 2L, -1L), (3L, 3L, 1L, -6L) t(unit, seq, product_id, change)")
+    stock = spark.sql("select * from values (1L, 10L), (2L, 10L) t(product_id, stock)")
+    decided = X.decide_in_order(spark, units, ["unit"], [(claims, "k")], changes, stock, str(tmp_path))
+    assert sorted(rows_of(decided)) == [(1, 1, True), (2, 2, False), (3, 3, False)]
+    assert {r.unit for r in spark.read.parquet(f"{tmp_path}/claims").collect()} == {1, 2}
+    assert {r.product_id for r in spark.read.parquet(f"{tmp_path}/stock_changes").collect()} == {1}
