@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,17 +63,18 @@ def near_text_groups(
     prefixes = signed.where("n_shingles > 0").select("set_key", "n_shingles", F.explode("prefix").alias("shingle"))
     candidates = _sharing(prefixes, F.floor(common / 20)).select("set_key")
     candidates = stored(candidates.join(sets, "set_key"), "near_texts/candidates")
-    whole = candidates.join(only_listed(texts, "id", candidates, "first_id"), F.col("first_id").eqNullSafe(F.col("id")))
-    whole = stored(whole.select("set_key", _shingles(words)("text", "set_key").alias("shingles")), "near_texts/whole")
-    whole = whole.where("shingles is not null")
+    # a few other texts pass these two filters; they only make more sets candidates, so no text is shuffled to leave them out
+    whole = only_listed(texts, "id", candidates, "first_id").select("id", F.inline(F.array(_shingles(words)("text"))))
+    whole = stored(only_listed(whole, "set_key", candidates, "set_key").select("id", "set_key", "shingles"), "near_texts/whole")
 
     loose = whole.select("set_key", _numbers("shingles").alias("shingles"))
     loose = loose.select("set_key", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
     families = stored(_families(_sharing(loose, common)), "near_texts/families")
     pieces = families.groupBy("family").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
     families = families.join(pieces, "family").withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
-    families = stored(families.select("family", "part", "parts", "set_key"), "near_texts/parts")
-    whole = families.join(whole.select("set_key", "shingles"), "set_key").select(*families.columns, "shingles")
+    families = stored(families.join(sets, "set_key").select("family", "part", "parts", "set_key", "first_id"), "near_texts/parts")
+    whole = only_listed(only_listed(whole, "set_key", families, "set_key"), "id", families, "first_id")
+    whole = families.join(whole, "set_key").where("first_id <=> id").select("family", "part", "parts", "set_key", "shingles")
 
     def compared(members: DataFrame) -> DataFrame:
         """Links among the rows of each (family, part, other)."""
@@ -113,13 +114,10 @@ def _sharing(shingles: DataFrame, least: Column) -> DataFrame:
 
     ``shingles`` has (set_key, n_shingles, shingle); ``own`` is the list of the shared ones, the rarest first.
     """
-    shared = (
-        shingles.groupBy("shingle")
-        .agg(F.count("*").alias("texts"), F.min("set_key").alias("one"), F.max("set_key").alias("two"))
-        .where("one <> two")
-        .select("shingle", "texts")
-    )
-    own = shingles.join(shared, "shingle").groupBy("set_key")
+    # one window instead of counting and joining: the shingles, by far the most rows here, are shuffled once
+    alike = Window.partitionBy("shingle")
+    ends = {"texts": F.count("*").over(alike), "one": F.min("set_key").over(alike), "two": F.max("set_key").over(alike)}
+    own = shingles.withColumns(ends).where("one <> two").groupBy("set_key")
     own = own.agg(F.first("n_shingles").alias("n_shingles"), F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("own"))
     own = own.withColumn("least", F.greatest(F.lit(1), least).cast("int"))
     return own.where(F.size("own") >= F.col("least")).select("set_key", "own", "least")
@@ -157,11 +155,10 @@ def _signature(words: int, percent: int):
 
 
 def _shingles(words: int):
-    @F.arrow_udf("binary")
-    def shingles(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        """The texts' sets; NULL where another text has the same id."""
-        sets = (s.tobytes() for s in shingle_sets(texts, words))
-        return pa.array([s if _key(s) == key else None for s, key in zip(sets, keys.to_pylist())], pa.binary())
+    @F.arrow_udf("set_key long, shingles binary")
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = [s.tobytes() for s in shingle_sets(texts, words)]
+        return pa.StructArray.from_arrays([pa.array(map(_key, sets), pa.int64()), pa.array(sets, pa.binary())], ["set_key", "shingles"])
 
     return shingles
 

@@ -73,6 +73,12 @@ def test_near_texts_equal_all_pairs(spark, docs, monkeypatch, part_sets):
     assert collections.Counter(map(tuple, got)) == want
 
 
+def test_shingles_are_shuffled_once(docs):
+    shingles = docs.select(F.col("doc_id").alias("set_key"), F.lit(2).alias("n_shingles"), F.explode(F.array(F.length("text").cast("long"), F.lit(1).cast("long"))).alias("shingle"))
+    plan = near_texts._sharing(shingles, F.lit(1))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(shingle", plan)) == 1
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert near_texts.near_text_groups(none).count() == 0
