@@ -191,6 +191,19 @@ def full_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return _padded(matched, fields).unionByName(_padded(left_only, fields)).unionByName(_padded(right_only, fields))
 
 
+def _marked(rows: DataFrame, column: str, listed: DataFrame, key: str, bits: int, how: str) -> DataFrame:
+    """``rows`` with ``__marked``: whether the bit of ``column`` is set by a ``key`` value of ``listed``."""
+
+    def bit(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(bits))
+
+    marked = listed.select(bit(key).alias("bit")).groupBy(F.shiftright("bit", 6).alias("__word"))
+    marked = marked.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("__mask"))
+    found = rows.withColumn("__bit", bit(column)).withColumn("__word", F.shiftright("__bit", 6)).join(F.broadcast(marked), "__word", how)
+    found = found.withColumn("__marked", F.expr("shiftright(coalesce(__mask, 0L), int(__bit % 64)) & 1 = 1"))
+    return found.drop("__bit", "__word", "__mask")
+
+
 def only_listed(rows: DataFrame, column: str, listed: DataFrame, key: str, bits: int = 1 << 25) -> DataFrame:
     """Leave out most of the ``rows`` whose ``column`` is not among the ``key`` values of ``listed``.
 
@@ -200,11 +213,17 @@ def only_listed(rows: DataFrame, column: str, listed: DataFrame, key: str, bits:
     pass, but a listed one is never left out.  Follow it with an inner join: Spark moves a semi-join
     ahead of it.
     """
+    return _marked(rows, column, listed, key, bits, "inner").where("__marked").drop("__marked")
 
-    def bit(name: str):
-        return F.pmod(F.xxhash64(name), F.lit(bits))
 
-    marked = listed.select(bit(key).alias("bit")).groupBy(F.shiftright("bit", 6).alias("__word"))
-    marked = marked.agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("__mask"))
-    found = rows.withColumn("__bit", bit(column)).withColumn("__word", F.shiftright("__bit", 6)).join(F.broadcast(marked), "__word")
-    return found.where("shiftright(__mask, int(__bit % 64)) & 1 = 1").drop("__bit", "__word", "__mask")
+def without_listed(rows: DataFrame, column: str, listed: DataFrame, bits: int = 1 << 25) -> DataFrame:
+    """The ``rows`` whose ``column`` is not among the values of the same column in ``listed``; NULL is never listed.
+
+    The result of an anti-join, for wide rows of which most stay: only those
+    that the map of :func:`only_listed` cannot tell from listed ones are shuffled.
+    """
+    known = listed.select(column).distinct()
+    clear = _marked(rows, column, known, column, bits, "left").where("not __marked").select(rows.columns)
+    # an outer join, as Spark moves an anti-join ahead of the filter
+    doubtful = only_listed(rows, column, known, column, bits).join(known.withColumn("__listed", F.lit(True)), column, "left")
+    return clear.union(doubtful.where("__listed is null").select(rows.columns))

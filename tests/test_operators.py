@@ -231,3 +231,14 @@ def test_checked_insert_customer_default_and_width(spark, shop):
     table, violations = X.checked_insert(shop, "shop_customers", long_row)
     assert table.count() == 2
     assert [(r.rule, r.column_name) for r in violations.collect()] == [("length", "first_name")]
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 25])
+def test_without_listed_is_an_anti_join(spark, bits):
+    from shoplens.operators import relational as R
+
+    rows = spark.range(200).selectExpr("if(id % 50 = 0, null, id % 150) AS id", "id AS n")
+    listed = spark.range(0, 300, 7).union(spark.range(0, 30, 7)).union(spark.sql("SELECT CAST(null AS bigint)"))
+    want = sorted(n for n in range(200) if n % 50 == 0 or n % 150 % 7)
+    assert sorted(r.n for r in R.without_listed(rows, "id", listed, bits).collect()) == want
+    assert R.without_listed(rows, "id", listed.where("false")).count() == 200
