@@ -74,7 +74,7 @@ def test_near_texts_equal_all_pairs(spark, docs, monkeypatch, part_sets):
 
 
 def test_shingles_are_shuffled_once(docs):
-    shingles = docs.select(F.col("doc_id").alias("set_key"), F.lit(2).alias("n_shingles"), F.explode(F.array(F.length("text").cast("long"), F.lit(1).cast("long"))).alias("shingle"))
+    shingles = docs.selectExpr("doc_id AS set_key", "2 AS n_shingles", "explode(array(length(text), 1)) AS shingle")
     plan = near_texts._sharing(shingles, F.lit(1))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(shingle", plan)) == 1
 
