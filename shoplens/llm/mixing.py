@@ -283,7 +283,8 @@ def mix_shares(docs: DataFrame, keep: float = 0.5, evenness: float = 0.7, seed:
         targets[column] = sums.join(F.broadcast(total)).select(column, F.coalesce(share, F.lit(0.0)).alias("tokens"))
     drawn = rake(cells, targets).select(*[F.col(c).alias(f"__{c}") for c in GROUPS], F.col("probability").alias("__probability"))
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(2**53)) / F.lit(float(2**53))
-    placed = docs.withColumn("__own", topic_of(topics, "mix.shares", _group("lang")))
+    # never NULL: else the join would first filter by it, and find every topic twice, in a Python worker each
+    placed = docs.withColumn("__own", F.coalesce(topic_of(topics, "mix.shares", _group("lang")), F.lit(0)))
     met = (_group("source") == F.col("__source")) & (_group("lang") == F.col("__lang")) & (F.col("__own") == F.col("__topic"))
     mix = F.struct(F.col("__topic").alias("topic"), "mix.n_words", F.col("__probability").alias("probability"), (chance < F.col("__probability")).alias("drawn"))
     return placed.join(drawn, met).select(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"], mix.alias("mix"))

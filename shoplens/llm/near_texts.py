@@ -67,9 +67,7 @@ def near_text_groups(
     whole = only_listed(texts, "id", candidates, "first_id").select("id", F.inline(F.array(_shingles(words)("text"))))
     whole = stored(only_listed(whole, "set_key", candidates, "set_key").select("id", "set_key", "shingles"), "near_texts/whole")
 
-    loose = whole.select("set_key", _numbers("shingles").alias("shingles"))
-    loose = loose.select("set_key", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
-    families = stored(_families(_sharing(loose, common)), "near_texts/families")
+    families = stored(_families(_sharing(_single_shingles(whole), common)), "near_texts/families")
     pieces = families.groupBy("family").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
     families = families.join(pieces, "family").withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
     families = stored(families.join(sets, "set_key").select("family", "part", "parts", "set_key", "first_id"), "near_texts/parts")
@@ -109,6 +107,12 @@ def near_text_groups(
     return linked.union(lone).withColumnRenamed("id", id_col)
 
 
+def _single_shingles(whole: DataFrame) -> DataFrame:
+    """Packed sets as rows of (set_key, n_shingles, shingle)."""
+    # exploded where it is made: Spark would unpack a named array twice, first to filter by its size, in a Python worker each
+    return whole.select("set_key", (F.length("shingles") / 8).cast("int").alias("n_shingles"), F.explode(_numbers("shingles")).alias("shingle"))
+
+
 def _sharing(shingles: DataFrame, least: Column) -> DataFrame:
     """Sets with ``least`` shingles or more that other sets have too, as (set_key, own, least).
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def text_counts(text: str = "text"):
 
 @F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS + MORE_COUNTS]))
 def _counts(texts: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array(c) for c in _counted(texts).T.copy()], COUNTS + MORE_COUNTS)
+
+
+def _counted(texts: pa.Array) -> np.ndarray:
+    """The counts of each text, a column for each of ``COUNTS`` and ``MORE_COUNTS``."""
     kinds = np.zeros((5, 256), bool)  # bytes that begin a character in a word; symbols; capitals; digits; marks
     kinds[0] = (np.arange(256) & 0xC0) != 0x80
     kinds[0, list(SPACES)] = False
@@ -65,7 +71,7 @@ def _counts(texts: pa.Array) -> pa.Array:
                 b - a, chars[i], symbols[i], len(full) - len(set(full)), _repeated(windows[a : max(a, b - 7)]),
                 len(np.unique(words[a:b])), upper[i], digits[i], marks[i], len(full),
             )
-    return pa.StructArray.from_arrays([pa.array(c) for c in out.T.copy()], COUNTS + MORE_COUNTS)
+    return out
 
 
 def _repeated(windows: np.ndarray) -> int:
@@ -81,15 +87,11 @@ def _repeated(windows: np.ndarray) -> int:
     return int(np.count_nonzero(edges.cumsum()))
 
 
-def features(counts: str):
-    """The trees' features as an array column, from a struct column of counts."""
-    chars = f"greatest(1, {counts}.word_chars)"
-    named = {c: f"greatest(1, {counts}.{c})" if c in ("n_words", "n_lines") else f"{counts}.{c}" for c in COUNTS + MORE_COUNTS}
-    parts = []
-    for feature in FEATURES:
-        words = [named.get(w, chars if w == "chars" else w) for w in feature.replace("(", "( ").replace(")", " )").split()]
-        parts.append("cast(" + " ".join(words) + " as double)")
-    return F.expr(f"array({', '.join(parts)})")
+def features(counts: np.ndarray) -> np.ndarray:
+    """The trees' features, a column each, from rows of counts."""
+    named = pd.DataFrame(counts, columns=COUNTS + MORE_COUNTS)
+    named = named.assign(chars=named["word_chars"].clip(lower=1), n_words=named["n_words"].clip(lower=1), n_lines=named["n_lines"].clip(lower=1))
+    return np.column_stack([named.eval(feature, engine="python").to_numpy(float) for feature in FEATURES])
 
 
 def learn_quality(
@@ -105,9 +107,9 @@ def learn_quality(
     """
     known = labels.where("id is not null and quality is not null").groupBy("id").agg(F.min("quality").alias("quality"))
     drawn = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(sample_rows))
-    counts = docs.join(drawn, "id").select("id", "quality", text_counts("text").alias("counts"))
-    rows = counts.select("id", "quality", features("counts").alias("features")).toPandas().sort_values("id")
-    x = np.array(rows["features"].tolist(), float).reshape(-1, len(FEATURES))
+    rows = docs.join(drawn, "id").select("id", "quality", text_counts("text").alias("counts")).select("id", "quality", "counts.*").toPandas()
+    rows = rows.sort_values("id")
+    x = features(rows[COUNTS + MORE_COUNTS].to_numpy(np.int64))
     poor = (rows["quality"].to_numpy() == 0).astype(float)
     held = np.arange(len(x)) % 5 == 0
     trees = fit_trees(x[~held], poor[~held], np.array(list(FEATURES.values())))
@@ -130,13 +132,16 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), labels.select(F.col(id_col).alias("id"), "quality")
     )
 
-    @F.arrow_udf("double")
-    def poor(rows: pa.Array) -> pa.Array:
-        return pa.array(tree_scores(trees, rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)))
+    # one function counts and scores: two would take a Python worker each for every task
+    @F.arrow_udf(", ".join([*(f"{c} long" for c in COUNTS + MORE_COUNTS), "poor double"]))
+    def scored(texts: pa.Array) -> pa.Array:
+        counts = _counted(texts)
+        return pa.StructArray.from_arrays([*map(pa.array, counts.T.copy()), pa.array(tree_scores(trees, features(counts)))], [*COUNTS, *MORE_COUNTS, "poor"])
 
-    judged = beside(docs, "judged").withColumn("judged", text_counts(text_col))
+    judged = beside(docs, "judged").withColumn("judged", scored(text_col))
     failed = F.expr("judged.n_words < 20 or 100 * judged.n_repeat_words > 30 * judged.n_words")
-    judged = judged.withColumn("judged", F.col("judged").withField("base_failed", failed).withField("poor", poor(features("judged"))))
+    fields = [*(f"judged.{c}" for c in COUNTS + MORE_COUNTS), failed.alias("base_failed"), "judged.poor"]
+    judged = judged.withColumn("judged", F.struct(*fields))
     return judged.withColumn("judged", F.col("judged").withField("kept", ~F.col("judged.base_failed") & (F.col("judged.poor") <= limit)))
 
 

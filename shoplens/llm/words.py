@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-BLOCK_BYTES = 2 << 20
+#: Hashing takes about 40 bytes for each byte of a block, in every Python worker.
+BLOCK_BYTES = 1 << 19
 
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -79,6 +79,18 @@ def test_shingles_are_shuffled_once(docs):
     assert len(re.findall(r"Exchange hashpartitioning\(shingle", plan)) == 1
 
 
+def test_tasks_take_one_python_worker(spark, docs):
+    """Spark gives each Python step of a task a worker of its own, and all of them hold memory at once."""
+    sets = spark.createDataFrame([(5, bytes(range(24)))], "set_key long, shingles binary")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    mixed = mixed_documents(docs.withColumns({"lang": F.lit("en"), "source": F.lit("s")}))
+    for df in (near_texts._single_shingles(sets), judge_documents(docs, labels).where("judged.kept").drop("judged"), mixed.where("mix.drawn")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall("ArrowEvalPython", plan)) == 1
+    want = [(5, 3, int.from_bytes(bytes(range(i, i + 8)), "little")) for i in (0, 8, 16)]
+    assert [tuple(r) for r in near_texts._single_shingles(sets).collect()] == want
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert near_texts.near_text_groups(none).count() == 0
